@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table this library will ever broadcast by hint.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast for ``df`` only after proving it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Larger tables are returned
+    unhinted and joined by shuffle (or broadcast later by AQE if their runtime
+    size turns out to be small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
