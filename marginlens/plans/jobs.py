@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import fact as fact_ops
-from marginlens.operators import reports
-from marginlens.sources.tables import read_input
+from marginlens.operators import quality, reconcile, reports
+from marginlens.sources.tables import read_input, read_inputs
 
 
 def _inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -132,3 +132,47 @@ def account_margin_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_invoiced_accounts_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_invoiced_accounts_per_month(read_input(spark, folder, "invoices"))
+
+
+# Integrity checks
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(read_inputs(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_keys(read_inputs(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(read_inputs(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(read_inputs(spark, folder))
+
+
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validation_summary(read_inputs(spark, folder))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_invalid_rows(read_inputs(spark, folder))
+
+
+# Reconciliation
+
+
+def reconcile_fact_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.reconcile_fact_revenue(read_input(spark, folder, "invoices"), fact(spark, folder))
+
+
+def unbilled_support_months(spark: SparkSession, folder: str) -> DataFrame:
+    support, invoices = _inputs(spark, folder, "support_costs", "invoices")
+    return reconcile.unbilled_support_months(support, invoices)
+
+
+def multi_subscription_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    subs, plans = _inputs(spark, folder, "subscriptions", "plans")
+    return reconcile.multi_subscription_accounts(subs, plans)
