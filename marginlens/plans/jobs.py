@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import fact as fact_ops
 from marginlens.operators import quality, reconcile, reports
+from marginlens.plans import pipeline
+from marginlens.session import work_folder
+from marginlens.sources.store import TableStore
 from marginlens.sources.tables import read_input, read_inputs
 
 
@@ -176,3 +179,37 @@ def unbilled_support_months(spark: SparkSession, folder: str) -> DataFrame:
 def multi_subscription_accounts(spark: SparkSession, folder: str) -> DataFrame:
     subs, plans = _inputs(spark, folder, "subscriptions", "plans")
     return reconcile.multi_subscription_accounts(subs, plans)
+
+
+# Stored tables
+
+
+def scratch_store(spark: SparkSession) -> TableStore:
+    """A new, empty table store under the session's shared checkpoint folder."""
+    return TableStore(spark, work_folder(spark, "store"))
+
+
+def _store_fact(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    invoices, support, subs, plans = _inputs(
+        spark, folder, "invoices", "support_costs", "subscriptions", "plans"
+    )
+    return pipeline.store_profitability_fact(store, invoices, support, subs, plans)
+
+
+def store_profitability_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and store the two-place fact in a new store; returns the stored table."""
+    return _store_fact(spark, folder, scratch_store(spark))
+
+
+def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact, export it as header CSV and return it read back from the files."""
+    store = scratch_store(spark)
+    _store_fact(spark, folder, store)
+    return pipeline.export_fact_csv(store, work_folder(spark, "fact-csv"))
+
+
+def run_profitability_reports(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Store the fact, then refresh all eleven report tables from it."""
+    store = scratch_store(spark)
+    _store_fact(spark, folder, store)
+    return pipeline.run_profitability_reports(store, as_of)
