@@ -15,9 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import fact as fact_ops
-from marginlens.operators import quality, reconcile, reports
+from marginlens.operators import models, quality, reconcile, reports
 from marginlens.plans import pipeline
-from marginlens.session import work_folder
+from marginlens.session import materialize, work_folder
 from marginlens.sources.store import TableStore
 from marginlens.sources.tables import read_input, read_inputs
 
@@ -213,3 +213,87 @@ def run_profitability_reports(spark: SparkSession, folder: str, as_of: dt.date |
     store = scratch_store(spark)
     _store_fact(spark, folder, store)
     return pipeline.run_profitability_reports(store, as_of)
+
+
+# Training and evaluation
+
+
+def training_set(spark: SparkSession, folder: str) -> DataFrame:
+    return models.training_data(fact(spark, folder), read_input(spark, folder, "usage_metrics"))
+
+
+def training_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set, also registered as the view ``ml_account_training_data``."""
+    training = training_set(spark, folder)
+    models.register_training_view(training)
+    return training
+
+
+def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
+    return models.prepare_features(training_set(spark, folder))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    return models.stratified_split(prepare_features(spark, folder))
+
+
+def _split(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(stratified_split(spark, folder))
+
+
+def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the logistic model fitted on every labelled row."""
+    features = materialize(prepare_features(spark, folder))
+    return models.coefficients(models.fit_logistic(features), spark)
+
+
+def predict_deterioration(spark: SparkSession, folder: str) -> DataFrame:
+    """Every training row scored by the logistic model fitted on the labelled rows."""
+    training = materialize(training_set(spark, folder))
+    model = models.fit_logistic(models.prepare_features(training))
+    return models.predict_deterioration(model, training)
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report for the rule 'deteriorating when the month's margin is negative'."""
+    features = prepare_features(spark, folder)
+    predictions = features.withColumn("prediction", (features["margin"] < 0).cast("int"))
+    return models.classification_report(predictions)
+
+
+def _forest(spark: SparkSession, folder: str):
+    split = _split(spark, folder)
+    train = split.where(split["split"] == "train").drop("split")
+    test = split.where(split["split"] == "test").drop("split")
+    return models.fit_forest(train), test
+
+
+def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest predictions for the held-out rows."""
+    model, test = _forest(spark, folder)
+    return models.predict_forest(model, test)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    model, _ = _forest(spark, folder)
+    return models.feature_importance(model, spark)
+
+
+def train_evaluate_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the logistic model on the train rows and report on the held-out rows."""
+    split = _split(spark, folder)
+    train = split.where(split["split"] == "train").drop("split")
+    test = split.where(split["split"] == "test").drop("split")
+    model = models.fit_logistic(train)
+    return models.classification_report(models.predict_logistic(model, test))
+
+
+def train_evaluate_forest_with_ranking(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The forest's held-out report and its feature importance ranking."""
+    model, test = _forest(spark, folder)
+    report = models.classification_report(models.predict_forest(model, test))
+    return report, models.feature_importance(model, spark)
+
+
+def train_evaluate_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return train_evaluate_forest_with_ranking(spark, folder)[0]

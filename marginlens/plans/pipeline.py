@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marginlens.operators import fact as fact_ops
 from marginlens.operators import quality, reports
 from marginlens.schemas import FACT_TABLE, INPUT_SCHEMAS, INPUT_TABLES
-from marginlens.session import checkpoint_root
+from marginlens.session import materialize
 from marginlens.sources.csv import read_csv, write_csv
 from marginlens.sources.store import TableStore, replace_partitions
 
@@ -39,12 +39,6 @@ class ValidationFailed(ValueError):
         self.violations = violations
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage by writing ``df`` to the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def require_storable(profitability: DataFrame) -> None:
     """Raise unless the exact fact has rows, no NULL account and no overflow."""
     problems = fact_ops.fact_conformance(profitability).groupBy("rule").count().collect()
@@ -56,7 +50,7 @@ def require_storable(profitability: DataFrame) -> None:
 
 
 def _storable_fact(invoices, support_costs, subscriptions, plans) -> DataFrame:
-    exact = _materialize(fact_ops.account_profitability(invoices, support_costs, subscriptions, plans))
+    exact = materialize(fact_ops.account_profitability(invoices, support_costs, subscriptions, plans))
     require_storable(exact)
     return fact_ops.stored_fact(exact)
 
@@ -114,7 +108,7 @@ def append_invoices(store: TableStore, batch: DataFrame, accounts: DataFrame | N
     """
     stored = store.read("invoices")
     parents = accounts if accounts is not None else store.read("accounts")
-    batch = _materialize(batch)
+    batch = materialize(batch)
     ids = stored.select("invoice_id").unionByName(batch.select("invoice_id"))
     repeated = (
         ids.where(F.col("invoice_id").isNotNull())
@@ -169,7 +163,7 @@ def merge_invoice_batch(
     keys = [F.col("i.account_id").eqNullSafe(F.col("t.account_id")), F.col("i.billing_month") == F.col("t.month")]
     touched_invoices = invoices.alias("i").join(touched.alias("t"), keys, "left_semi")
     revenue = fact_ops.monthly_revenue(touched_invoices)
-    exact = _materialize(fact_ops.profitability_from_revenue(revenue, support_costs, subscriptions, plans))
+    exact = materialize(fact_ops.profitability_from_revenue(revenue, support_costs, subscriptions, plans))
     require_storable(exact)
     fresh = fact_ops.stored_fact(exact)
 
@@ -178,7 +172,7 @@ def merge_invoice_batch(
     kept = current.join(months, "month", "left_semi").join(
         fresh.select("account_id", "month"), ["account_id", "month"], "left_anti"
     )
-    replacement = _materialize(kept.unionByName(fresh))
+    replacement = materialize(kept.unionByName(fresh))
     replace_partitions(replacement, store.partitioned_path(FACT_TABLE))
     store.refresh_count(FACT_TABLE)
     return store.read(FACT_TABLE)

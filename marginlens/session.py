@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "marginlens", master: str | None = None, **conf: str) -> SparkSession:
@@ -59,3 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to the shared checkpoint folder.
+
+    Used before iterative work (model fitting) and before overwriting a table
+    that ``df`` was read from.  The files survive executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
