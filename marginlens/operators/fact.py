@@ -90,16 +90,15 @@ def monthly_discounts(invoices: DataFrame, subscriptions: DataFrame, plans: Data
     )
 
 
-def profitability_from_revenue(
-    revenue: DataFrame, support_costs: DataFrame, subscriptions: DataFrame, plans: DataFrame
-) -> DataFrame:
-    """Exact profitability rows for the given account-month revenue rows."""
-    support = monthly_support(support_costs)
-    discounts = account_discounts(subscriptions, plans).select(
-        "account_id", F.col("discount_per_month").alias("discount")
-    )
+def profitability_with(revenue: DataFrame, support: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Exact profitability rows for account-month ``revenue`` rows.
+
+    ``support`` is :func:`monthly_support` output and ``discounts`` is
+    :func:`account_discounts` output.
+    """
+    discount_by_account = discounts.select("account_id", F.col("discount_per_month").alias("discount"))
     joined = revenue.join(support, ["account_id", "month"], "left").join(
-        discounts, "account_id", "left"
+        discount_by_account, "account_id", "left"
     )
     support_cost = F.coalesce(F.col("support_cost"), F.lit(0).cast("decimal(20,2)"))
     discount = F.coalesce(F.col("discount"), F.lit(0).cast("decimal(22,4)"))
@@ -115,6 +114,15 @@ def profitability_from_revenue(
     )
 
 
+def profitability_from_revenue(
+    revenue: DataFrame, support_costs: DataFrame, subscriptions: DataFrame, plans: DataFrame
+) -> DataFrame:
+    """Exact profitability rows for the given account-month revenue rows."""
+    return profitability_with(
+        revenue, monthly_support(support_costs), account_discounts(subscriptions, plans)
+    )
+
+
 def account_profitability(
     invoices: DataFrame, support_costs: DataFrame, subscriptions: DataFrame, plans: DataFrame
 ) -> DataFrame:

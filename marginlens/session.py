@@ -27,6 +27,7 @@ def build_session(app: str = "marginlens", master: str | None = None, **conf: st
         "spark.sql.ansi.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     for key, value in {**defaults, **conf}.items():
         builder = builder.config(key.replace("__", "."), value)
