@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import fact as fact_ops
-from marginlens.operators import models, quality, reconcile, reports
+from marginlens.operators import billing, models, quality, reconcile, reports
 from marginlens.plans import pipeline
 from marginlens.session import materialize, work_folder
 from marginlens.sources.store import TableStore
@@ -297,3 +297,20 @@ def train_evaluate_forest_with_ranking(spark: SparkSession, folder: str) -> tupl
 
 def train_evaluate_forest(spark: SparkSession, folder: str) -> DataFrame:
     return train_evaluate_forest_with_ranking(spark, folder)[0]
+
+
+# Billing expectations
+
+
+def expand_months(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.expand_months(read_input(spark, folder, "subscriptions"))
+
+
+def bill_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    subs, plans = _inputs(spark, folder, "subscriptions", "plans")
+    return billing.bill_subscriptions(subs, plans)
+
+
+def billing_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    invoices, subs, plans = _inputs(spark, folder, "invoices", "subscriptions", "plans")
+    return billing.billing_leakage(invoices, subs, plans)
