@@ -15,7 +15,7 @@ invoices or subscriptions never fan rows out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.joins import small_side
@@ -155,16 +155,22 @@ def stored_fact(profitability: DataFrame) -> DataFrame:
     )
 
 
+def conformance_rules() -> list[tuple[str, Column]]:
+    """Each storage rule of the exact fact with the condition that breaks it."""
+    rules = [("null_key", F.col("account_id").isNull())]
+    for column, limit in STORED_LIMITS.items():
+        rounded = F.abs(F.round(F.col(column).cast("decimal(38,4)"), 2))
+        rules.append((f"overflow:{column}", rounded >= F.lit(limit)))
+    return rules
+
+
 def fact_conformance(profitability: DataFrame) -> DataFrame:
     """Rows of the exact fact that cannot be stored, one per broken rule.
 
     Rules: ``null_key`` for a NULL account, and ``overflow:<column>`` where the
     value rounded to 2 places reaches the limit of its stored type.
     """
-    checks = [F.when(F.col("account_id").isNull(), F.lit("null_key"))]
-    for column, limit in STORED_LIMITS.items():
-        rounded = F.abs(F.round(F.col(column).cast("decimal(38,4)"), 2))
-        checks.append(F.when(rounded >= F.lit(limit), F.lit(f"overflow:{column}")))
+    checks = [F.when(broken, F.lit(rule)) for rule, broken in conformance_rules()]
     return (
         profitability.select("account_id", "month", F.explode(F.array(*checks)).alias("rule"))
         .where(F.col("rule").isNotNull())

@@ -36,12 +36,14 @@ TRAINING_VIEW = "ml_account_training_data"
 # ranges form ordered buckets so exact ranks need no single-task window.
 SPLIT_BUCKET_BITS = 12
 
-# Random forest defaults and its fixed input layout (partition count and row
-# order are part of what makes the bootstrap draws reproducible).
+# Random forest defaults and its input layout (partition count and row order
+# are part of what makes the bootstrap draws reproducible): at least
+# FOREST_MIN_PARTITIONS, one more per FOREST_ROWS_PER_PARTITION rows.
 FOREST_TREES = 200
 FOREST_DEPTH = 6
 FOREST_FEATURES_PER_SPLIT = "2"
-FOREST_PARTITIONS = 16
+FOREST_MIN_PARTITIONS = 16
+FOREST_ROWS_PER_PARTITION = 1_000_000
 
 
 def training_data(fact: DataFrame, usage_metrics: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -200,8 +202,14 @@ def predict_deterioration(model: LogisticRegressionModel, training: DataFrame) -
     return predict_logistic(model, features, keep=TRACE + ("deteriorating_label",))
 
 
-def forest_layout(df: DataFrame, partitions: int = FOREST_PARTITIONS) -> DataFrame:
-    """Fix partitioning and row order so the forest's draws do not depend on the input layout."""
+def forest_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Fix partitioning and row order so the forest's draws do not depend on the input layout.
+
+    The partition count follows from the row count, so the same rows always get
+    the same layout while large inputs still spread over the cluster.
+    """
+    if partitions is None:
+        partitions = max(FOREST_MIN_PARTITIONS, df.count() // FOREST_ROWS_PER_PARTITION + 1)
     return df.repartition(partitions, *TRACE).sortWithinPartitions(*df.columns)
 
 

@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.functions.pruning import isin_filter
 from marginlens.operators import fact as fact_ops
 from marginlens.operators import quality, reports
 from marginlens.schemas import FACT_TABLE, INPUT_SCHEMAS, INPUT_TABLES
@@ -40,13 +41,19 @@ class ValidationFailed(ValueError):
 
 
 def require_storable(profitability: DataFrame) -> None:
-    """Raise unless the exact fact has rows, no NULL account and no overflow."""
-    problems = fact_ops.fact_conformance(profitability).groupBy("rule").count().collect()
-    violations = [f"{FACT_TABLE}.{r['rule']}: {r['count']}" for r in problems]
-    if profitability.isEmpty():
+    """Raise unless the exact fact has rows, no NULL account and no overflow.
+
+    One aggregate pass counts the rows and every broken rule.
+    """
+    rules = fact_ops.conformance_rules()
+    counts = profitability.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(broken).alias(rule) for rule, broken in rules]
+    ).first()
+    violations = [f"{FACT_TABLE}.{rule}: {counts[rule]}" for rule, _ in rules if counts[rule]]
+    if counts["_rows"] == 0:
         violations.append(f"{FACT_TABLE}.empty: 0 rows")
     if violations:
-        raise ValidationFailed("storing the profitability fact", sorted(violations))
+        raise ValidationFailed("storing the profitability fact", violations)
 
 
 def _storable_fact(invoices, support_costs, subscriptions, plans) -> DataFrame:
@@ -159,15 +166,17 @@ def merge_invoice_batch(
     touched account-month are rewritten, so rerunning the merge gives the same
     table.  Returns the stored fact.
     """
+    batch = materialize(batch)
     touched = batch.select("account_id", F.col("billing_month").alias("month")).distinct()
     keys = [F.col("i.account_id").eqNullSafe(F.col("t.account_id")), F.col("i.billing_month") == F.col("t.month")]
-    touched_invoices = invoices.alias("i").join(touched.alias("t"), keys, "left_semi")
+    dates = isin_filter(batch, "billing_month")
+    touched_invoices = invoices.where(dates).alias("i").join(touched.alias("t"), keys, "left_semi")
     revenue = fact_ops.monthly_revenue(touched_invoices)
     exact = materialize(fact_ops.profitability_from_revenue(revenue, support_costs, subscriptions, plans))
     require_storable(exact)
     fresh = fact_ops.stored_fact(exact)
 
-    current = store.read(FACT_TABLE)
+    current = store.read(FACT_TABLE).where(isin_filter(batch, "billing_month", "month"))
     months = fresh.select("month").distinct()
     kept = current.join(months, "month", "left_semi").join(
         fresh.select("account_id", "month"), ["account_id", "month"], "left_anti"
