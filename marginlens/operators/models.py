@@ -35,6 +35,8 @@ TRAINING_VIEW = "ml_account_training_data"
 # Stratified split: rows are ordered inside each class by a seeded hash; hash
 # ranges form ordered buckets so exact ranks need no single-task window.
 SPLIT_BUCKET_BITS = 12
+# Identical rows are ranked once; groups larger than this expand in chunks.
+SPLIT_CHUNK = 100_000
 
 # Random forest defaults and its input layout (partition count and row order
 # are part of what makes the bootstrap draws reproducible): at least
@@ -111,14 +113,15 @@ def stratified_split(features: DataFrame, test_size=0.25, seed: int = 42, label:
     shared as floor(t × n_c / n) per class plus one each to the largest
     remainders (ties to the smaller label).  Inside a class, rows go to test in
     the order of a seeded hash of their values, so the split is the same for
-    any partitioning or row order.  Ranks come from per-bucket counts (a small
-    table) plus a row number inside each hash bucket, computed in parallel.
+    any partitioning or row order.
+
+    Identical rows are first collapsed to one row with a count, so even a row
+    repeated a huge number of times is ranked as one entry.  Ranks come from
+    per-bucket counts (a small table) plus running counts inside each hash
+    bucket; each collapsed row then sends its first ``quota − start`` copies to
+    test and expands back to its original multiplicity.
     """
     columns = features.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    keyed = features.withColumn("_h", h).withColumn(
-        "_b", F.shiftright(F.col("_h"), 64 - SPLIT_BUCKET_BITS)
-    )
     class_counts = {r[label]: r["count"] for r in features.groupBy(label).count().collect()}
     if not class_counts:
         return features.withColumn("split", F.lit(None).cast("string"))
@@ -127,18 +130,57 @@ def stratified_split(features: DataFrame, test_size=0.25, seed: int = 42, label:
     for c in sorted(quotas):
         quota = F.when(F.col(label) == F.lit(c), F.lit(quotas[c])).otherwise(quota)
 
-    bucket_counts = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    distinct = features.groupBy(*columns).agg(F.count(F.lit(1)).alias("_k"))
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
+    keyed = distinct.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - SPLIT_BUCKET_BITS))
+    bucket_counts = keyed.groupBy(label, "_b").agg(F.sum("_k").alias("_n"))
     offsets = bucket_counts.withColumn(
         "_offset",
         F.sum("_n").over(Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
     ).select(label, "_b", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(label, "_b").orderBy("_h", *columns)
-    ranked = keyed.join(F.broadcast(offsets), [label, "_b"]).withColumn(
-        "_rank", F.col("_offset") + F.row_number().over(within) - 1
+    before = (
+        Window.partitionBy(label, "_b")
+        .orderBy("_h", *columns)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return ranked.select(
-        *columns, F.when(F.col("_rank") < quota, F.lit("test")).otherwise(F.lit("train")).alias("split")
+    ranked = keyed.join(F.broadcast(offsets), [label, "_b"]).withColumn(
+        "_start", F.col("_offset") + F.coalesce(F.sum("_k").over(before), F.lit(0))
     )
+    to_test = F.least(F.greatest(quota - F.col("_start"), F.lit(0)), F.col("_k"))
+    ranked = ranked.withColumn("_test", to_test).select(*columns, "_h", "_k", "_test")
+    return _expand_copies(ranked, columns)
+
+
+def _copies(count: Column, tests: Column) -> Column:
+    """``tests`` copies tagged 'test' then the rest 'train', as an array (bounded by the caller)."""
+    return F.explode(
+        F.concat(
+            F.array_repeat(F.lit("test"), tests.cast("int")),
+            F.array_repeat(F.lit("train"), (count - tests).cast("int")),
+        )
+    ).alias("split")
+
+
+def _expand_copies(ranked: DataFrame, columns: list[str]) -> DataFrame:
+    """Give every collapsed row back its multiplicity, in bounded pieces.
+
+    Rows repeated up to SPLIT_CHUNK times expand where they are.  Larger groups
+    are cut into chunks of SPLIT_CHUNK copies, spread over tasks by a shuffle,
+    and expanded there, so no task or array ever holds a whole hot group.
+    """
+    chunk = F.lit(SPLIT_CHUNK)
+    small = ranked.where(F.col("_k") <= chunk).select(*columns, _copies(F.col("_k"), F.col("_test")))
+    big = ranked.where(F.col("_k") > chunk)
+    pieces = big.withColumn(
+        "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_k") - 1) / chunk).cast("long")))
+    ).withColumn("_lo", F.col("_c") * chunk)
+    pieces = pieces.withColumns(
+        {
+            "_size": F.least(F.col("_k") - F.col("_lo"), chunk),
+            "_ct": F.least(F.greatest(F.col("_test") - F.col("_lo"), F.lit(0)), F.least(F.col("_k") - F.col("_lo"), chunk)),
+        }
+    ).repartition("_h", "_c")
+    return small.unionByName(pieces.select(*columns, _copies(F.col("_size"), F.col("_ct"))))
 
 
 def _assembled(df: DataFrame) -> DataFrame:

@@ -378,3 +378,86 @@ def approx_invoiced_accounts_per_month(invoices: DataFrame, rsd: float = 0.01) -
         .groupBy(F.trunc("billing_month", "month").alias("month"))
         .agg(F.approx_count_distinct("account_id", rsd).alias("accounts"))
     )
+
+
+# Bands of monthly active users: (label, lowest count, highest count or None).
+USAGE_BANDS = (
+    ("0", 0, 0),
+    ("1-9", 1, 9),
+    ("10-49", 10, 49),
+    ("50-199", 50, 199),
+    ("200+", 200, None),
+)
+
+
+def account_lifetime(fact: DataFrame) -> DataFrame:
+    """Per account: first and last billing date, months billed and lifetime value.
+
+    ``active_months`` counts distinct calendar months with a fact row;
+    ``avg_monthly_revenue`` is total revenue over those months, to the cent.
+    """
+    per_account = fact.groupBy("account_id").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count_distinct(F.trunc("month", "month")).alias("active_months"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("profit").alias("total_profit"),
+    )
+    return per_account.withColumn(
+        "avg_monthly_revenue",
+        F.round(F.try_divide(F.col("total_revenue"), F.col("active_months")), 2).cast("decimal(22,2)"),
+    )
+
+
+def cohort_profitability(fact: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Revenue, profit and margin by signup-year cohort and billing year.
+
+    Fact rows are reduced to one row per account and billing year before the
+    join, so the join and the final grouping see accounts, not invoices.  A
+    NULL signup date forms its own cohort; accounts unknown to ``accounts`` are
+    left out.
+    """
+    per_year = fact.groupBy("account_id", F.year("month").alias("billing_year")).agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
+    )
+    cohorts = accounts.select("account_id", F.year("signup_date").alias("signup_year"))
+    return (
+        per_year.join(cohorts, "account_id")
+        .groupBy("signup_year", "billing_year")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"),
+            F.sum("profit").cast("decimal(22,2)").alias("total_profit"),
+        )
+        .withColumn("profit_margin", ratio("total_profit", "total_revenue"))
+    )
+
+
+def usage_band(active_users: Column) -> Column:
+    band = F.lit(None).cast("string")
+    for label, low, high in reversed(USAGE_BANDS):
+        inside = active_users >= low if high is None else active_users.between(low, high)
+        band = F.when(inside, F.lit(label)).otherwise(band)
+    return F.when(active_users.isNull(), F.lit("unknown")).otherwise(band)
+
+
+def usage_margin_bands(fact: DataFrame, usage_metrics: DataFrame) -> DataFrame:
+    """Account-months, revenue, profit and margin by band of monthly active users.
+
+    Each account-month takes the largest ``active_users`` among its usage rows
+    (a corrected or repeated row counts once); a month without usage, or with
+    only NULL counts, is 'unknown'.  Negative counts fall in no band (NULL).
+    """
+    users = usage_metrics.groupBy("account_id", F.col("usage_month").alias("month")).agg(
+        F.max("active_users").alias("active_users")
+    )
+    return (
+        fact.join(users, ["account_id", "month"], "left")
+        .groupBy(usage_band(F.col("active_users")).alias("usage_band"))
+        .agg(
+            F.count(F.lit(1)).alias("account_months"),
+            F.sum("revenue").alias("total_revenue"),
+            F.sum("profit").alias("total_profit"),
+        )
+        .withColumn("profit_margin", ratio("total_profit", "total_revenue"))
+    )

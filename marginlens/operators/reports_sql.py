@@ -194,3 +194,57 @@ SELECT month, accounts, total_revenue, total_support_cost, total_discount, total
        {ratio_sql('total_profit', 'total_revenue')} AS margin, low_margin_accounts
 FROM t
 """
+
+def _per_unit_cents(amount: str, count: str) -> str:
+    """amount / count rounded half away from zero to cents, on exact integers."""
+    cents = f"CAST(({amount}) * 100 AS HUGEINT)"
+    units = f"sign({cents}) * ((2 * abs({cents}) + ({count})) // nullif(2 * ({count}), 0))"
+    return f"CAST(CAST({units} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(22,2))"
+
+
+ACCOUNT_LIFETIME_SQL = f"""
+SELECT account_id, min(month) AS first_month, max(month) AS last_month,
+       count(DISTINCT date_trunc('month', month)) AS active_months,
+       CAST(sum(revenue) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(sum(profit) AS DECIMAL(22,2)) AS total_profit,
+       {_per_unit_cents('sum(revenue)', "count(DISTINCT date_trunc('month', month))")} AS avg_monthly_revenue
+FROM {_F} f GROUP BY account_id
+"""
+
+COHORT_PROFITABILITY_SQL = f"""
+WITH y AS (
+  SELECT account_id, year(month) AS billing_year, sum(revenue) AS revenue, sum(profit) AS profit
+  FROM {_F} f GROUP BY ALL
+), t AS (
+  SELECT year(a.signup_date) AS signup_year, y.billing_year, count(*) AS accounts,
+         CAST(sum(y.revenue) AS DECIMAL(22,2)) AS total_revenue,
+         CAST(sum(y.profit) AS DECIMAL(22,2)) AS total_profit
+  FROM y JOIN accounts a ON y.account_id = a.account_id
+  GROUP BY ALL
+)
+SELECT signup_year, billing_year, accounts, total_revenue, total_profit,
+       {ratio_sql('total_profit', 'total_revenue')} AS profit_margin
+FROM t
+"""
+
+USAGE_MARGIN_BANDS_SQL = f"""
+WITH u AS (
+  SELECT account_id, usage_month, max(active_users) AS active_users
+  FROM usage_metrics GROUP BY ALL
+), t AS (
+  SELECT CASE WHEN u.active_users IS NULL THEN 'unknown'
+              WHEN u.active_users = 0 THEN '0'
+              WHEN u.active_users BETWEEN 1 AND 9 THEN '1-9'
+              WHEN u.active_users BETWEEN 10 AND 49 THEN '10-49'
+              WHEN u.active_users BETWEEN 50 AND 199 THEN '50-199'
+              WHEN u.active_users >= 200 THEN '200+' END AS usage_band,
+         count(*) AS account_months,
+         CAST(sum(f.revenue) AS DECIMAL(22,2)) AS total_revenue,
+         CAST(sum(f.profit) AS DECIMAL(22,2)) AS total_profit
+  FROM {_F} f LEFT JOIN u ON f.account_id = u.account_id AND f.month = u.usage_month
+  GROUP BY ALL
+)
+SELECT usage_band, account_months, total_revenue, total_profit,
+       {ratio_sql('total_profit', 'total_revenue')} AS profit_margin
+FROM t
+"""

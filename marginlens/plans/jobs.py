@@ -137,6 +137,18 @@ def approx_invoiced_accounts_per_month(spark: SparkSession, folder: str) -> Data
     return reports.approx_invoiced_accounts_per_month(read_input(spark, folder, "invoices"))
 
 
+def account_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.account_lifetime(fact(spark, folder))
+
+
+def cohort_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cohort_profitability(fact(spark, folder), read_input(spark, folder, "accounts"))
+
+
+def usage_margin_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.usage_margin_bands(fact(spark, folder), read_input(spark, folder, "usage_metrics"))
+
+
 # Integrity checks
 
 

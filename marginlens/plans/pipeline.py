@@ -40,10 +40,10 @@ class ValidationFailed(ValueError):
         self.violations = violations
 
 
-def require_storable(profitability: DataFrame) -> None:
+def require_storable(profitability: DataFrame) -> int:
     """Raise unless the exact fact has rows, no NULL account and no overflow.
 
-    One aggregate pass counts the rows and every broken rule.
+    One aggregate pass counts the rows and every broken rule; returns the row count.
     """
     rules = fact_ops.conformance_rules()
     counts = profitability.agg(
@@ -54,12 +54,13 @@ def require_storable(profitability: DataFrame) -> None:
         violations.append(f"{FACT_TABLE}.empty: 0 rows")
     if violations:
         raise ValidationFailed("storing the profitability fact", violations)
+    return counts["_rows"]
 
 
-def _storable_fact(invoices, support_costs, subscriptions, plans) -> DataFrame:
+def _storable_fact(invoices, support_costs, subscriptions, plans) -> tuple[DataFrame, int]:
     exact = materialize(fact_ops.account_profitability(invoices, support_costs, subscriptions, plans))
-    require_storable(exact)
-    return fact_ops.stored_fact(exact)
+    rows = require_storable(exact)
+    return fact_ops.stored_fact(exact), rows
 
 
 def store_profitability_fact(
@@ -74,8 +75,8 @@ def store_profitability_fact(
     Fails, keeping the previous table, on an empty result, a NULL account or a
     value that overflows its two-place type.  Returns the stored table.
     """
-    fact = _storable_fact(invoices, support_costs, subscriptions, plans)
-    store.replace({FACT_TABLE: fact})
+    fact, rows = _storable_fact(invoices, support_costs, subscriptions, plans)
+    store.replace({FACT_TABLE: fact}, rows={FACT_TABLE: rows})
     return store.read(FACT_TABLE)
 
 
@@ -100,8 +101,10 @@ def full_refresh(spark: SparkSession, csv_paths: dict[str, str], store: TableSto
         staged[table] = store.stage(table, read_csv(spark, table, csv_paths[table]))
     loaded = {t: spark.read.schema(INPUT_SCHEMAS[t]).parquet(*staged[t]["paths"]) for t in INPUT_TABLES}
     validate(loaded, "full refresh")
-    fact = _storable_fact(loaded["invoices"], loaded["support_costs"], loaded["subscriptions"], loaded["plans"])
-    staged[FACT_TABLE] = store.stage(FACT_TABLE, fact)
+    fact, rows = _storable_fact(
+        loaded["invoices"], loaded["support_costs"], loaded["subscriptions"], loaded["plans"]
+    )
+    staged[FACT_TABLE] = store.stage(FACT_TABLE, fact, rows)
     store.commit(staged)
     return store.row_counts()
 

@@ -93,9 +93,12 @@ class TableStore:
 
     # writing
 
-    def stage(self, table: str, df: DataFrame) -> dict:
-        """Write a new, not yet committed version of ``table``; returns its entry."""
-        path, rows = self._write_version(table, df)
+    def stage(self, table: str, df: DataFrame, rows: int | None = None) -> dict:
+        """Write a new, not yet committed version of ``table``; returns its entry.
+
+        ``rows``, when the caller already knows it, saves counting the new files.
+        """
+        path, rows = self._write_version(table, df, rows)
         return {"paths": [path], "rows": rows}
 
     def commit(self, staged: dict[str, dict]) -> None:
@@ -103,7 +106,7 @@ class TableStore:
         number, current = self.manifest()
         self._publish(number + 1, {**current, **staged})
 
-    def _write_version(self, table: str, df: DataFrame) -> tuple[str, int]:
+    def _write_version(self, table: str, df: DataFrame, rows: int | None = None) -> tuple[str, int]:
         path = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
         if table in PARTITIONING:
             clustered(df, PARTITIONING[table]).write.mode("errorifexists").partitionBy(
@@ -111,8 +114,9 @@ class TableStore:
             ).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
-        # Parquet row counts come from file footers: no data is scanned.
-        rows = self.spark.read.parquet(path).count()
+        if rows is None:
+            # Parquet row counts come from file footers: no data is scanned.
+            rows = self.spark.read.parquet(path).count()
         return path, rows
 
     def _publish(self, number: int, entries: dict[str, dict]) -> None:
@@ -124,17 +128,18 @@ class TableStore:
             .json(f"{self.root}/_commits/commit={number}")
         )
 
-    def replace(self, frames: dict[str, DataFrame]) -> dict[str, int]:
+    def replace(self, frames: dict[str, DataFrame], rows: dict[str, int] | None = None) -> dict[str, int]:
         """Write new versions of the given tables and commit them together.
 
-        Tables not in ``frames`` keep their current version.  Returns the row
-        count of every table written.
+        Tables not in ``frames`` keep their current version.  ``rows`` may give
+        known row counts.  Returns the row count of every table written.
         """
         number, current = self.manifest()
+        known = rows or {}
         written = {}
         for table, df in frames.items():
-            path, rows = self._write_version(table, df)
-            written[table] = {"paths": [path], "rows": rows}
+            path, count = self._write_version(table, df, known.get(table))
+            written[table] = {"paths": [path], "rows": count}
         self._publish(number + 1, {**current, **written})
         return {t: v["rows"] for t, v in written.items()}
 
@@ -163,15 +168,13 @@ class TableStore:
 
 
 def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Range-partition rows by the partition columns (then account) before a partitioned write.
+    """Group rows by the partition columns before a partitioned write.
 
-    Each task then holds a contiguous run of partitions, so the write makes
-    about one file per task and partition boundary instead of one per task and
-    partition; ranges are sampled by row count, so a large partition is split
-    across tasks.
+    The REBALANCE hint hash-partitions by those columns and lets adaptive
+    execution split oversized partitions and merge small ones, so each table
+    partition gets a few well-sized files instead of one per task.
     """
-    order = list(partition_by) + (["account_id"] if "account_id" in df.columns else [])
-    return df.repartitionByRange(*order)
+    return df.hint("rebalance", *partition_by)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("month",)) -> None:

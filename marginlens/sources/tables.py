@@ -51,3 +51,30 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def read_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All six inputs, keyed by table name."""
     return {t: read_input(spark, folder, t) for t in INPUT_TABLES}
+
+
+def read_table(
+    spark: SparkSession,
+    table_or_query: str,
+    source=None,
+    jdbc_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a stored table, a Parquet path, a SQL query or a database table.
+
+    - ``source`` a :class:`~marginlens.sources.store.TableStore`: its committed table.
+    - ``jdbc_options`` given: ``table_or_query`` is a table name or a
+      parenthesised query read over JDBC; pass ``partitionColumn``,
+      ``lowerBound``, ``upperBound`` and ``numPartitions`` to read in parallel.
+    - ``table_or_query`` starting with SELECT or WITH: run with ``spark.sql``.
+    - otherwise ``source`` is a folder holding ``<table_or_query>.parquet``, or
+      ``table_or_query`` is itself a Parquet path.
+    """
+    if source is not None and hasattr(source, "read"):
+        return source.read(table_or_query)
+    if jdbc_options is not None:
+        return spark.read.format("jdbc").options(dbtable=table_or_query, **jdbc_options).load()
+    if table_or_query.lstrip().upper().startswith(("SELECT", "WITH")):
+        return spark.sql(table_or_query)
+    if source is not None:
+        return read_input(spark, source, table_or_query)
+    return spark.read.parquet(table_or_query)

@@ -31,6 +31,9 @@ CASES = [
     ("account_scorecard", reports_sql.ACCOUNT_SCORECARD_SQL, False),
     ("segment_profitability", reports_sql.SEGMENT_PROFITABILITY_SQL, False),
     ("monthly_portfolio_summary", reports_sql.MONTHLY_PORTFOLIO_SUMMARY_SQL, False),
+    ("account_lifetime", reports_sql.ACCOUNT_LIFETIME_SQL, False),
+    ("cohort_profitability", reports_sql.COHORT_PROFITABILITY_SQL, False),
+    ("usage_margin_bands", reports_sql.USAGE_MARGIN_BANDS_SQL, False),
 ]
 
 

@@ -159,3 +159,40 @@ def test_forest_recovers_a_planted_signal(spark):
     assert ranking[0]["feature"] == "profit"
     accuracy = models.predict_forest(model, df).where(F.col("prediction") == F.col("label")).count() / n
     assert accuracy > 0.9
+
+
+def test_split_of_heavily_repeated_rows(spark, monkeypatch):
+    """One row repeated many times is split exactly and expanded in chunks."""
+    monkeypatch.setattr(models, "SPLIT_CHUNK", 7)
+    row = (1, None, 1.0, 1.0, 1.0, 0.5, 1.0, 1.0, 1)
+    others = [(i, None, float(i), 0.0, 0.0, 0.0, 0.0, 0.0, i % 2) for i in range(2, 30)]
+    df = spark.createDataFrame(
+        [row] * 50 + others,
+        "account_id long, month date, revenue double, profit double, support_cost double, "
+        "margin double, active_users double, api_calls double, label int",
+    )
+    split = models.stratified_split(df)
+    n = df.count()
+    counts = {(r["label"], r["split"]): r["count"] for r in split.groupBy("label", "split").count().collect()}
+    assert split.count() == n
+    assert counts.get((0, "test"), 0) + counts.get((1, "test"), 0) == math.ceil(0.25 * n)
+    ones = 50 + sum(1 for o in others if o[-1] == 1)
+    assert counts[(1, "test")] - (math.ceil(0.25 * n) * ones) // n in (0, 1)
+    assert split.drop("split").exceptAll(df).count() == 0 and df.exceptAll(split.drop("split")).count() == 0
+
+
+def test_report_agrees_with_mllib_evaluator(spark, features):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    predictions = features.withColumn("prediction", (F.col("margin") < 0).cast("double")).withColumn(
+        "label", F.col("label").cast("double")
+    )
+    ours = {r["row_name"]: r for r in models.classification_report(predictions).collect()}
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    assert ours["accuracy"]["f1"] == pytest.approx(evaluator.evaluate(predictions, {evaluator.metricName: "accuracy"}))
+    assert ours["weighted avg"]["precision"] == pytest.approx(
+        evaluator.evaluate(predictions, {evaluator.metricName: "weightedPrecision"})
+    )
+    assert ours["weighted avg"]["recall"] == pytest.approx(
+        evaluator.evaluate(predictions, {evaluator.metricName: "weightedRecall"})
+    )

@@ -92,3 +92,13 @@ def test_planted_faults(spark):
     assert summary[("usage_metrics", "foreign_key:account_id")] == 0
     quarantined = quality.quarantine_invalid_rows(tables)
     assert quarantined.where((F.col("table_name") == "invoices") & (F.col("rule") == "primary_key")).count() == 2
+
+
+def test_read_table_routes(spark, sf0001):
+    from marginlens.sources.tables import read_table
+
+    by_folder = read_table(spark, "plans", sf0001)
+    by_path = read_table(spark, f"{sf0001}/plans.parquet")
+    by_folder.createOrReplaceTempView("plans_view")
+    by_query = read_table(spark, "SELECT * FROM plans_view")
+    assert by_folder.count() == by_path.count() == by_query.count() > 0
