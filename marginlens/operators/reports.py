@@ -145,10 +145,10 @@ def account_periods(fact: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFra
 
     ``has_recent`` is true when the account has a row on or after the cutoff.
     """
-    cutoff = recent_cutoff(fact, lookback)
-    recent = F.col("month") >= cutoff
-    historical = F.col("month") < cutoff
-    return fact.groupBy("account_id").agg(
+    flagged = fact.withColumn("_recent", F.col("month") >= recent_cutoff(fact, lookback))
+    recent = F.col("_recent")
+    historical = ~F.col("_recent")
+    return flagged.groupBy("account_id").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
         F.sum(F.when(recent, F.col("revenue"))).alias("recent_revenue"),
@@ -195,11 +195,16 @@ def deterioration_label(recent_margin: Column, historical_margin: Column, drop=D
 
 
 def recent_performance(fact: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
-    """Revenue, profit and margin over the recent months, per account with recent rows."""
+    """Revenue, profit and margin over the recent months, per account with recent rows.
+
+    Only recent rows are read: on the month-partitioned stored fact the cutoff
+    becomes a partition filter, so older months are never scanned.
+    """
     return (
-        _with_margins(account_periods(fact, lookback))
-        .where(F.col("has_recent"))
-        .select(*RECENT_COLUMNS)
+        fact.where(F.col("month") >= recent_cutoff(fact, lookback))
+        .groupBy("account_id")
+        .agg(F.sum("revenue").alias("recent_revenue"), F.sum("profit").alias("recent_profit"))
+        .withColumn("recent_margin", ratio("recent_profit", "recent_revenue"))
     )
 
 
@@ -239,12 +244,8 @@ def margin_trend(fact: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
 def recent_status(fact: DataFrame, watch_margin=WATCH_MARGIN, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
     """Urgent Risk, Watch Closely or Healthy by recent margin, per recently active account."""
     return (
-        _with_margins(account_periods(fact, lookback))
-        .where(F.col("has_recent"))
-        .select(
-            *RECENT_COLUMNS,
-            margin_status(F.col("recent_margin"), watch_margin).alias("recent_status"),
-        )
+        recent_performance(fact, lookback)
+        .withColumn("recent_status", margin_status(F.col("recent_margin"), watch_margin))
         .orderBy(F.col("recent_margin").asc_nulls_last(), F.col("account_id").asc())
     )
 
