@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import ratio
+from marginlens.session import materialize
 from marginlens.operators.reports import deterioration_labels
 
 FEATURES = ("revenue", "profit", "support_cost", "margin", "active_users", "api_calls")
@@ -122,7 +123,16 @@ def stratified_split(features: DataFrame, test_size=0.25, seed: int = 42, label:
     test and expands back to its original multiplicity.
     """
     columns = features.columns
-    class_counts = {r[label]: r["count"] for r in features.groupBy(label).count().collect()}
+    distinct = features.groupBy(*columns).agg(F.count(F.lit(1)).alias("_k"))
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
+    # The collapsed rows are read three times below; write them once.
+    keyed = materialize(
+        distinct.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - SPLIT_BUCKET_BITS))
+    )
+    bucket_counts = keyed.groupBy(label, "_b").agg(F.sum("_k").alias("_n"))
+    class_counts = {
+        r[label]: r["n"] for r in bucket_counts.groupBy(label).agg(F.sum("_n").alias("n")).collect()
+    }
     if not class_counts:
         return features.withColumn("split", F.lit(None).cast("string"))
     quotas = _largest_remainder(class_counts, test_size)
@@ -130,10 +140,6 @@ def stratified_split(features: DataFrame, test_size=0.25, seed: int = 42, label:
     for c in sorted(quotas):
         quota = F.when(F.col(label) == F.lit(c), F.lit(quotas[c])).otherwise(quota)
 
-    distinct = features.groupBy(*columns).agg(F.count(F.lit(1)).alias("_k"))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
-    keyed = distinct.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - SPLIT_BUCKET_BITS))
-    bucket_counts = keyed.groupBy(label, "_b").agg(F.sum("_k").alias("_n"))
     offsets = bucket_counts.withColumn(
         "_offset",
         F.sum("_n").over(Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),

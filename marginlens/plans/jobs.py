@@ -231,7 +231,9 @@ def run_profitability_reports(spark: SparkSession, folder: str, as_of: dt.date |
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
-    return models.training_data(fact(spark, folder), read_input(spark, folder, "usage_metrics"))
+    """Training rows from the fact, which is written once because rows and labels both read it."""
+    stored = materialize(fact(spark, folder))
+    return models.training_data(stored, read_input(spark, folder, "usage_metrics"))
 
 
 def training_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +252,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
+    """The split, written once: models fit and score from these files."""
     return materialize(stratified_split(spark, folder))
 
 
