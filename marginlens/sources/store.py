@@ -6,7 +6,8 @@ Layout under ``root``::
     _commits/commit=<n>/part-*.json  one row per stored table: table_name, paths, rows
 
 A write puts new table versions in fresh folders that nobody reads yet, and
-then appends commit ``n + 1`` naming the current folders of every table.  The
+then appends commit ``n + 1`` naming the current folders of every table.
+Readers list the commit folders and read only the latest commit file.  The
 commit is a single small file published by Spark's output committer, so a job
 stopped at any point leaves readers on either the previous commit or the new
 one, never a mix.  Old versions stay on disk for rollback.  A store has one
@@ -35,7 +36,6 @@ _COMMIT_FIELDS = [
     T.StructField("rows", T.LongType()),
 ]
 _COMMIT_SCHEMA = T.StructType(_COMMIT_FIELDS)
-_COMMIT_LOG_SCHEMA = T.StructType(_COMMIT_FIELDS + [T.StructField("commit", T.LongType())])
 
 
 class TableStore:
@@ -47,26 +47,29 @@ class TableStore:
 
     # reading
 
-    def _commits(self) -> DataFrame | None:
+    def _latest_commit(self) -> int:
+        """The highest published commit number, from a listing of the commit folders.
+
+        Only file names are listed (the partition column of the commit folders);
+        no commit file is opened.
+        """
         try:
-            return (
-                self.spark.read.schema(_COMMIT_LOG_SCHEMA)
-                .json(f"{self.root}/_commits")
+            listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(
+                f"{self.root}/_commits"
             )
+            latest = listing.select(F.max("commit")).first()[0]
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
+                return 0
             raise
+        return int(latest) if latest is not None else 0
 
     def manifest(self) -> tuple[int, dict[str, dict]]:
         """The latest commit number and, per table, its paths and row count."""
-        commits = self._commits()
-        if commits is None:
-            return 0, {}
-        latest = commits.agg(F.max("commit")).first()[0]
-        if latest is None:
+        latest = self._latest_commit()
+        if latest == 0:
             return 0, {}
-        rows = commits.where(F.col("commit") == latest).collect()
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/commit={latest}").collect()
         return latest, {r["table_name"]: {"paths": list(r["paths"]), "rows": r["rows"]} for r in rows}
 
     def tables(self) -> list[str]:
@@ -120,11 +123,13 @@ class TableStore:
         return path, rows
 
     def _publish(self, number: int, entries: dict[str, dict]) -> None:
+        # Commit ``number`` follows the latest published one, so its folder can
+        # only hold leftovers of an interrupted, never-published attempt.
         data = [(t, v["paths"], v["rows"]) for t, v in sorted(entries.items())]
         (
             self.spark.createDataFrame(data, _COMMIT_SCHEMA)
             .coalesce(1)
-            .write.mode("errorifexists")
+            .write.mode("overwrite")
             .json(f"{self.root}/_commits/commit={number}")
         )
 

@@ -239,3 +239,16 @@ def test_report_refresh_commits_eleven_tables(spark, scratch, sf001):
     assert counts["top_accounts"] == 10
     for name in pipeline.REPORT_NAMES:
         assert store.read(name).count() == counts[name]
+
+
+def test_store_recovers_from_an_unpublished_commit(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store = TableStore(spark, root)
+    tables = clean_tables(spark)
+    store.replace({"plans": tables["plans"]})
+    # Leftovers of a commit attempt that stopped before publishing its file.
+    os.makedirs(os.path.join(root, "_commits", "commit=2", "_temporary", "0"))
+    assert store.manifest()[0] == 1
+    store.replace({"accounts": tables["accounts"]})
+    assert store.manifest()[0] == 2
+    assert set(store.tables()) == {"plans", "accounts"}
