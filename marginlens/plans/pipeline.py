@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.functions.pruning import isin_filter
+from marginlens.functions.pruning import bounded_values, values_filter
 from marginlens.operators import fact as fact_ops
 from marginlens.operators import quality, reports
 from marginlens.schemas import FACT_TABLE, INPUT_SCHEMAS, INPUT_TABLES
@@ -172,14 +172,16 @@ def merge_invoice_batch(
     batch = materialize(batch)
     touched = batch.select("account_id", F.col("billing_month").alias("month")).distinct()
     keys = [F.col("i.account_id").eqNullSafe(F.col("t.account_id")), F.col("i.billing_month") == F.col("t.month")]
-    dates = isin_filter(batch, "billing_month")
-    touched_invoices = invoices.where(dates).alias("i").join(touched.alias("t"), keys, "left_semi")
+    dates = bounded_values(batch, "billing_month")
+    touched_invoices = (
+        invoices.where(values_filter(dates, "billing_month")).alias("i").join(touched.alias("t"), keys, "left_semi")
+    )
     revenue = fact_ops.monthly_revenue(touched_invoices)
     exact = materialize(fact_ops.profitability_from_revenue(revenue, support_costs, subscriptions, plans))
     require_storable(exact)
     fresh = fact_ops.stored_fact(exact)
 
-    current = store.read(FACT_TABLE).where(isin_filter(batch, "billing_month", "month"))
+    current = store.read(FACT_TABLE).where(values_filter(dates, "month"))
     months = fresh.select("month").distinct()
     kept = current.join(months, "month", "left_semi").join(
         fresh.select("account_id", "month"), ["account_id", "month"], "left_anti"
