@@ -310,8 +310,14 @@ def train_evaluate_forest_with_ranking(spark: SparkSession, folder: str) -> tupl
     return report, models.feature_importance(model, spark)
 
 
+FOREST_RANKING_VIEW = "forest_feature_importance"
+
+
 def train_evaluate_forest(spark: SparkSession, folder: str) -> DataFrame:
-    return train_evaluate_forest_with_ranking(spark, folder)[0]
+    """The forest's held-out report; its feature ranking is registered as a view alongside."""
+    report, ranking = train_evaluate_forest_with_ranking(spark, folder)
+    ranking.createOrReplaceTempView(FOREST_RANKING_VIEW)
+    return report
 
 
 # Billing expectations

@@ -106,7 +106,7 @@ def full_refresh(spark: SparkSession, csv_paths: dict[str, str], store: TableSto
     )
     staged[FACT_TABLE] = store.stage(FACT_TABLE, fact, rows)
     store.commit(staged)
-    return store.row_counts()
+    return store.row_counts().where(F.col("table_name").isin(*INPUT_TABLES, FACT_TABLE))
 
 
 def append_invoices(store: TableStore, batch: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
