@@ -18,6 +18,7 @@ stopped run leaves the previously stored tables exactly as they were:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,20 @@ from pyspark.sql import functions as F
 from marginlens.functions.pruning import bounded_values, values_filter
 from marginlens.operators import fact as fact_ops
 from marginlens.operators import quality, reports
-from marginlens.schemas import FACT_TABLE, INPUT_SCHEMAS, INPUT_TABLES
+from marginlens.schemas import (
+    DOMAINS,
+    FACT_TABLE,
+    FOREIGN_KEYS,
+    INPUT_SCHEMAS,
+    INPUT_TABLES,
+    PRIMARY_KEYS,
+    REQUIRED_COLUMNS,
+    domain_violation,
+)
 from marginlens.session import materialize
 from marginlens.sources.csv import read_csv, write_csv
 from marginlens.sources.store import TableStore, replace_partitions
+from marginlens.sources.tables import conform
 
 
 class ValidationFailed(ValueError):
@@ -109,47 +120,62 @@ def full_refresh(spark: SparkSession, csv_paths: dict[str, str], store: TableSto
     return store.row_counts().where(F.col("table_name").isin(*INPUT_TABLES, FACT_TABLE))
 
 
-def append_invoices(store: TableStore, batch: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
-    """Append a batch of invoices, refusing all of it if any rule would break.
+def append_table(
+    store: TableStore, table: str, batch: DataFrame, parents: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Append a batch to a stored input table, refusing all of it if any rule would break.
 
-    Rules: no invoice id twice over stored and new rows together; every
-    non-NULL account exists; no NULL billing date or amount.  Returns the
-    stored invoices table after the job.
+    The table's declared rules are checked with the batch in place: its key
+    over stored and new rows together, its required columns and value domains
+    in the batch, and its references against the parent tables (the stored
+    ones unless ``parents`` gives them).  Returns the stored table after the job.
     """
-    stored = store.read("invoices")
-    parents = accounts if accounts is not None else store.read("accounts")
-    batch = materialize(batch)
-    ids = stored.select("invoice_id").unionByName(batch.select("invoice_id"))
+    stored = store.read(table)
+    batch = materialize(conform(batch, table))
+    key = list(PRIMARY_KEYS[table])
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
     repeated = (
-        ids.where(F.col("invoice_id").isNotNull())
-        .groupBy("invoice_id")
+        stored.select(*key)
+        .unionByName(batch.select(*key))
+        .where(complete)
+        .groupBy(*key)
         .count()
         .where(F.col("count") > 1)
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))
         .first()["n"]
     )
-    orphans = (
-        batch.where(F.col("account_id").isNotNull())
-        .join(parents.select("account_id"), "account_id", "left_anti")
-        .count()
-    )
-    nulls = batch.agg(
-        F.count_if(F.col("billing_month").isNull()).alias("billing_month"),
-        F.count_if(F.col("amount_billed").isNull()).alias("amount_billed"),
-        F.count_if(F.col("invoice_id").isNull()).alias("invoice_id"),
-    ).first()
-    counts = {
-        "invoices.primary_key": repeated,
-        "invoices.foreign_key:account_id": orphans,
-        "invoices.not_null:billing_month": nulls["billing_month"],
-        "invoices.not_null:amount_billed": nulls["amount_billed"],
-        "invoices.not_null:invoice_id": nulls["invoice_id"],
-    }
+    counts = {f"{table}.primary_key": repeated}
+    row_rules = [(f"{table}.not_null:{c}", F.col(c).isNull()) for t, c in REQUIRED_COLUMNS if t == table]
+    row_rules += [(f"{table}.domain:{c}", domain_violation(c, r)) for t, c, r in DOMAINS if t == table]
+    if row_rules:
+        found = batch.agg(*[F.count_if(cond).alias(name) for name, cond in row_rules]).first()
+        counts.update({name: found[name] for name, _ in row_rules})
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        if child != table:
+            continue
+        parent_rows = (parents or {}).get(parent)
+        if parent_rows is None:
+            parent_rows = store.read(parent)
+        counts[f"{table}.foreign_key:{column}"] = (
+            batch.where(F.col(column).isNotNull())
+            .join(parent_rows.select(F.col(parent_column).alias(column)), column, "left_anti")
+            .count()
+        )
     broken = [f"{rule}: {n}" for rule, n in counts.items() if n]
     if broken:
-        raise ValidationFailed("invoice batch", broken)
-    store.append("invoices", batch)
-    return store.read("invoices")
+        raise ValidationFailed(f"{table} batch", broken)
+    store.append(table, batch)
+    return store.read(table)
+
+
+def append_invoices(store: TableStore, batch: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Append a batch of invoices, refusing all of it if any rule would break.
+
+    Rules: no invoice id twice over stored and new rows together; every
+    non-NULL account exists; no NULL id, billing date or amount.  Returns the
+    stored invoices table after the job.
+    """
+    return append_table(store, "invoices", batch, None if accounts is None else {"accounts": accounts})
 
 
 def merge_invoice_batch(

@@ -252,3 +252,24 @@ def test_store_recovers_from_an_unpublished_commit(spark, scratch):
     store.replace({"accounts": tables["accounts"]})
     assert store.manifest()[0] == 2
     assert set(store.tables()) == {"plans", "accounts"}
+
+
+def test_append_table_checks_any_input(spark, scratch):
+    tables = clean_tables(spark)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    store.replace({t: tables[t] for t in ("accounts", "plans", "subscriptions")})
+    good = spark.createDataFrame([(20, 3, 2, D("5.00"), None, None, "active")], SUBSCRIPTIONS)
+    assert pipeline.append_table(store, "subscriptions", good).count() == 4
+    bad = spark.createDataFrame(
+        [(10, 1, 1, D("5.00"), None, None, "active"), (21, 8, 7, D("100.01"), None, None, "Active")], SUBSCRIPTIONS
+    )
+    with pytest.raises(pipeline.ValidationFailed) as failure:
+        pipeline.append_table(store, "subscriptions", bad)
+    assert set(failure.value.violations) == {
+        "subscriptions.primary_key: 1",
+        "subscriptions.domain:discount_pct: 1",
+        "subscriptions.domain:status: 1",
+        "subscriptions.foreign_key:account_id: 1",
+        "subscriptions.foreign_key:plan_id: 1",
+    }
+    assert store.read("subscriptions").count() == 4
