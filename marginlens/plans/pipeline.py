@@ -18,6 +18,7 @@ stopped run leaves the previously stored tables exactly as they were:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -51,6 +52,17 @@ class ValidationFailed(ValueError):
         self.violations = violations
 
 
+# Table versions written at the same time by one pipeline (each is its own Spark job).
+CONCURRENT_WRITES = 4
+
+
+def stage_all(store: TableStore, frames: dict[str, DataFrame]) -> dict[str, dict]:
+    """Stage several new table versions concurrently; nothing is committed."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(store.stage, name, df) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def require_storable(profitability: DataFrame) -> int:
     """Raise unless the exact fact has rows, no NULL account and no overflow.
 
@@ -107,9 +119,7 @@ def full_refresh(spark: SparkSession, csv_paths: dict[str, str], store: TableSto
     together.  Any failure raises and leaves the store unchanged.  Returns
     ``(table_name, rows)`` of the stored tables.
     """
-    staged = {}
-    for table in INPUT_TABLES:
-        staged[table] = store.stage(table, read_csv(spark, table, csv_paths[table]))
+    staged = stage_all(store, {t: read_csv(spark, t, csv_paths[t]) for t in INPUT_TABLES})
     loaded = {t: spark.read.schema(INPUT_SCHEMAS[t]).parquet(*staged[t]["paths"]) for t in INPUT_TABLES}
     validate(loaded, "full refresh")
     fact, rows = _storable_fact(
@@ -254,13 +264,14 @@ def run_profitability_reports(store: TableStore, as_of: dt.date | None = None) -
     """Refresh the eleven report tables from one read of the stored fact.
 
     The fact is read once and kept (spilling to disk if needed) while the
-    reports are written; all eleven are committed together, replacing the
-    previous ones.  Returns ``(report, rows)``.
+    reports are written concurrently; all eleven are committed together,
+    replacing the previous ones.  Returns ``(report, rows)``.
     """
     fact = store.read(FACT_TABLE).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = store.replace(build_reports(fact, as_of))
+        staged = stage_all(store, build_reports(fact, as_of))
     finally:
         fact.unpersist()
-    data = [(name, written[name]) for name in REPORT_NAMES]
+    store.commit(staged)
+    data = [(name, staged[name]["rows"]) for name in REPORT_NAMES]
     return store.spark.createDataFrame(data, "report string, rows bigint")
