@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import dec, ratio
+from marginlens.operators.fact import priced_subscriptions
 
 LOOKBACK_MONTHS = 3
 TOP_K = 10
@@ -462,3 +463,27 @@ def usage_margin_bands(fact: DataFrame, usage_metrics: DataFrame) -> DataFrame:
         )
         .withColumn("profit_margin", ratio("total_profit", "total_revenue"))
     )
+
+
+def plan_profitability(fact: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """All-time revenue, profit and margin of the accounts on each plan.
+
+    An account belongs to a plan when it holds at least one priced subscription
+    on it, whatever the dates or status; an account on several plans counts
+    under each, so plan totals may add up to more than the portfolio.  The
+    fact is reduced to one row per account before the join.
+    """
+    members = priced_subscriptions(subscriptions, plans).select("plan_id", "account_id").distinct()
+    per_account = fact.groupBy("account_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
+    )
+    return (
+        members.join(per_account, "account_id")
+        .groupBy("plan_id")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"),
+            F.sum("profit").cast("decimal(22,2)").alias("total_profit"),
+        )
+        .withColumn("profit_margin", ratio("total_profit", "total_revenue"))
+    )

@@ -248,3 +248,22 @@ SELECT usage_band, account_months, total_revenue, total_profit,
        {ratio_sql('total_profit', 'total_revenue')} AS profit_margin
 FROM t
 """
+
+PLAN_PROFITABILITY_SQL = f"""
+WITH members AS (
+  SELECT DISTINCT s.plan_id, s.account_id
+  FROM subscriptions s JOIN plans p ON s.plan_id = p.plan_id
+  WHERE s.account_id IS NOT NULL
+), per_account AS (
+  SELECT account_id, sum(revenue) AS revenue, sum(profit) AS profit FROM {_F} f GROUP BY account_id
+), t AS (
+  SELECT m.plan_id, count(*) AS accounts,
+         CAST(sum(a.revenue) AS DECIMAL(22,2)) AS total_revenue,
+         CAST(sum(a.profit) AS DECIMAL(22,2)) AS total_profit
+  FROM members m JOIN per_account a ON m.account_id = a.account_id
+  GROUP BY m.plan_id
+)
+SELECT plan_id, accounts, total_revenue, total_profit,
+       {ratio_sql('total_profit', 'total_revenue')} AS profit_margin
+FROM t
+"""

@@ -145,6 +145,11 @@ def cohort_profitability(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_profitability(fact(spark, folder), read_input(spark, folder, "accounts"))
 
 
+def plan_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    subs, plans = _inputs(spark, folder, "subscriptions", "plans")
+    return reports.plan_profitability(fact(spark, folder), subs, plans)
+
+
 def usage_margin_bands(spark: SparkSession, folder: str) -> DataFrame:
     return reports.usage_margin_bands(fact(spark, folder), read_input(spark, folder, "usage_metrics"))
 

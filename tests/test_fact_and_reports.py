@@ -34,6 +34,7 @@ CASES = [
     ("account_lifetime", reports_sql.ACCOUNT_LIFETIME_SQL, False),
     ("cohort_profitability", reports_sql.COHORT_PROFITABILITY_SQL, False),
     ("usage_margin_bands", reports_sql.USAGE_MARGIN_BANDS_SQL, False),
+    ("plan_profitability", reports_sql.PLAN_PROFITABILITY_SQL, False),
 ]
 
 

@@ -30,6 +30,7 @@ REPORT_JOBS = [
     "account_lifetime",
     "cohort_profitability",
     "usage_margin_bands",
+    "plan_profitability",
     "validation_summary",
     "quarantine_invalid_rows",
     "reconcile_fact_revenue",
