@@ -5,6 +5,8 @@
   discount, with an optional normal noise and a floor.
 - :func:`billing_leakage` compares billed invoices per calendar month with the
   expected bills of the subscriptions in force.
+- :func:`billing_drift` finds runs of consecutive months billed away from the
+  price list.
 
 Random draws come from a hash of (seed, column tag, subscription, month), so
 they do not change with partitioning or row order.
@@ -15,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.joins import small_side
@@ -151,3 +153,46 @@ def billing_leakage(
         billed_v.alias("billed"),
         (billed_v - expected_v).cast("decimal(23,2)").alias("gap"),
     )
+
+
+DRIFT_TOLERANCE = "0.10"
+DRIFT_MIN_MONTHS = 3
+
+
+def billing_drift(
+    invoices: DataFrame,
+    subscriptions: DataFrame,
+    plans: DataFrame,
+    tolerance=DRIFT_TOLERANCE,
+    min_months: int = DRIFT_MIN_MONTHS,
+    start: dt.date = PERIOD_START,
+    end: dt.date = PERIOD_END,
+) -> DataFrame:
+    """Runs of consecutive calendar months where billing departs from the price list.
+
+    A month drifts when its expected amount is positive and
+    |billed − expected| > tolerance × expected (from :func:`billing_leakage`).
+    One row per account and maximal run of at least ``min_months`` drifting
+    months: first and last month, length and the summed gap.  The window that
+    finds runs is partitioned by account and sees at most one row per month.
+    """
+    leakage = billing_leakage(invoices, subscriptions, plans, start, end)
+    drifting = leakage.where(
+        (F.col("expected") > 0)
+        & F.col("billed").isNotNull()
+        & (F.abs(F.col("gap")) > F.col("expected") * dec(tolerance))
+    )
+    index = F.year("month") * 12 + F.month("month")
+    order = Window.partitionBy("account_id").orderBy("month")
+    runs = drifting.withColumn("_run", index - F.row_number().over(order))
+    return (
+        runs.groupBy("account_id", "_run")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count(F.lit(1)).alias("months"),
+            F.sum("gap").cast("decimal(23,2)").alias("total_gap"),
+        )
+        .where(F.col("months") >= min_months)
+        .drop("_run")
+    )

@@ -340,3 +340,8 @@ def bill_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 def billing_leakage(spark: SparkSession, folder: str) -> DataFrame:
     invoices, subs, plans = _inputs(spark, folder, "invoices", "subscriptions", "plans")
     return billing.billing_leakage(invoices, subs, plans)
+
+
+def billing_drift(spark: SparkSession, folder: str) -> DataFrame:
+    invoices, subs, plans = _inputs(spark, folder, "invoices", "subscriptions", "plans")
+    return billing.billing_drift(invoices, subs, plans)

@@ -17,6 +17,7 @@ CASES = [
     ("expand_months", billing_sql.EXPAND_MONTHS_SQL),
     ("bill_subscriptions", billing_sql.BILL_SUBSCRIPTIONS_SQL),
     ("billing_leakage", billing_sql.BILLING_LEAKAGE_SQL),
+    ("billing_drift", billing_sql.BILLING_DRIFT_SQL),
 ]
 
 

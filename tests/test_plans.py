@@ -35,6 +35,7 @@ REPORT_JOBS = [
     "quarantine_invalid_rows",
     "reconcile_fact_revenue",
     "billing_leakage",
+    "billing_drift",
     "training_data",
     "prepare_features",
     "stratified_split",
