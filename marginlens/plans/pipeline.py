@@ -217,14 +217,16 @@ def merge_invoice_batch(
     require_storable(exact)
     fresh = fact_ops.stored_fact(exact)
 
+    _, manifest = store.manifest()
     current = store.read(FACT_TABLE).where(values_filter(dates, "month"))
     months = fresh.select("month").distinct()
-    kept = current.join(months, "month", "left_semi").join(
-        fresh.select("account_id", "month"), ["account_id", "month"], "left_anti"
-    )
+    touched_before = current.join(months, "month", "left_semi")
+    kept = touched_before.join(fresh.select("account_id", "month"), ["account_id", "month"], "left_anti")
     replacement = materialize(kept.unionByName(fresh))
+    # The new row count follows from the touched months alone, before they are replaced.
+    rows = manifest[FACT_TABLE]["rows"] - touched_before.count() + replacement.count()
     replace_partitions(replacement, store.partitioned_path(FACT_TABLE))
-    store.refresh_count(FACT_TABLE)
+    store.set_count(FACT_TABLE, rows)
     return store.read(FACT_TABLE)
 
 

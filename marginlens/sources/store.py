@@ -161,10 +161,9 @@ class TableStore:
         )
         return rows
 
-    def refresh_count(self, table: str) -> None:
-        """Record the current row count of ``table`` after an in-place partition replace."""
+    def set_count(self, table: str, rows: int) -> None:
+        """Record the row count of ``table`` after an in-place partition replace."""
         number, current = self.manifest()
-        rows = self.read(table).count()
         self._publish(number + 1, {**current, table: {**current[table], "rows": rows}})
 
     def partitioned_path(self, table: str) -> str:

@@ -273,3 +273,16 @@ def test_append_table_checks_any_input(spark, scratch):
         "subscriptions.foreign_key:plan_id: 1",
     }
     assert store.read("subscriptions").count() == 4
+
+
+def test_merge_keeps_the_recorded_row_count(spark, scratch):
+    tables = clean_tables(spark)
+    rest = (tables["support_costs"], tables["subscriptions"], tables["plans"])
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    old = tables["invoices"].where(F.col("billing_month") == JAN)
+    pipeline.store_profitability_fact(store, old, *rest)
+    batch = spark.createDataFrame([(300, 1, JAN, D("5.00")), (301, 3, FEB, D("9.00"))], INVOICES)
+    everything = old.unionByName(batch)
+    merged = pipeline.merge_invoice_batch(store, everything, batch, *rest)
+    recorded = {r["table_name"]: r["rows"] for r in store.row_counts().collect()}[FACT_TABLE]
+    assert recorded == merged.count() == 3
