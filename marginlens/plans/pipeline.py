@@ -222,9 +222,10 @@ def merge_invoice_batch(
     months = fresh.select("month").distinct()
     touched_before = current.join(months, "month", "left_semi")
     kept = touched_before.join(fresh.select("account_id", "month"), ["account_id", "month"], "left_anti")
-    replacement = materialize(kept.unionByName(fresh))
+    replacement = kept.unionByName(fresh)
     # The new row count follows from the touched months alone, before they are replaced.
     rows = manifest[FACT_TABLE]["rows"] - touched_before.count() + replacement.count()
+    # Partitions are swapped at job commit, after the old files have been read.
     replace_partitions(replacement, store.partitioned_path(FACT_TABLE))
     store.set_count(FACT_TABLE, rows)
     return store.read(FACT_TABLE)

@@ -184,8 +184,9 @@ def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("month",)) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for.
 
-    ``df`` must not read from ``path`` itself; stage it first.  Rerunning with
-    the same rows gives the same table.
+    ``df`` may read the partitions it replaces: new files go to a staging
+    folder and each partition is swapped in at job commit, after all reads.
+    Rerunning with the same rows gives the same table.
     """
     (
         clustered(df, partition_by)
