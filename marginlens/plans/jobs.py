@@ -27,6 +27,7 @@ def _inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
 
 
 def profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact profitability fact built from the inputs."""
     invoices, support, subs, plans = _inputs(
         spark, folder, "invoices", "support_costs", "subscriptions", "plans"
     )
@@ -42,23 +43,28 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed revenue per account and exact billing date."""
     return fact_ops.monthly_revenue(read_input(spark, folder, "invoices"))
 
 
 def monthly_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Support cost per account and support month."""
     return fact_ops.monthly_support(read_input(spark, folder, "support_costs"))
 
 
 def monthly_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """List-price discount charged against every invoiced account-month."""
     invoices, subs, plans = _inputs(spark, folder, "invoices", "subscriptions", "plans")
     return fact_ops.monthly_discounts(invoices, subs, plans)
 
 
 def account_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact revenue, support, discount, profit and margin per invoiced account-month."""
     return profitability(spark, folder)
 
 
 def check_fact_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows that cannot be stored: NULL account or a value overflowing its two-place type."""
     return fact_ops.fact_conformance(profitability(spark, folder))
 
 
@@ -66,91 +72,113 @@ def check_fact_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time revenue, profit and margin per account."""
     return reports.account_totals(fact(spark, folder))
 
 
 def top_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with the highest total profit."""
     return reports.top_accounts(fact(spark, folder))
 
 
 def bottom_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with the lowest total profit."""
     return reports.bottom_accounts(fact(spark, folder))
 
 
 def margin_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with above-average revenue but a margin below ten percent."""
     return reports.margin_leakage(fact(spark, folder))
 
 
 def support_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts with the highest support cost per unit of revenue."""
     return reports.support_pressure(fact(spark, folder))
 
 
 def low_margin_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account-month whose stored margin is below five percent."""
     return reports.low_margin_months(fact(spark, folder))
 
 
 def account_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account sorted into Grow, Maintain or Fix or Exit."""
     return reports.account_strategy(fact(spark, folder))
 
 
 def recent_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit and margin per account over the latest months."""
     return reports.recent_performance(fact(spark, folder))
 
 
 def historical_performance(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Revenue, profit and margin before three months ahead of ``as_of`` (default today)."""
     return reports.historical_performance(fact(spark, folder), as_of)
 
 
 def margin_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent against historical margin for every recently active account."""
     return reports.margin_trend(fact(spark, folder))
 
 
 def recent_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Urgent Risk, Watch Closely or Healthy by recent margin."""
     return reports.recent_status(fact(spark, folder))
 
 
 def deterioration_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The deterioration label of every recently active account."""
     return reports.deterioration_labels(fact(spark, folder))
 
 
 def lapsed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts billed in the past but not in the latest months."""
     return reports.lapsed_accounts(fact(spark, folder))
 
 
 def account_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer with totals, strategy, trend, status and label."""
     return reports.account_scorecard(fact(spark, folder), read_input(spark, folder, "accounts"))
 
 
 def segment_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time revenue, profit and margin by region and industry."""
     return reports.segment_profitability(fact(spark, folder), read_input(spark, folder, "accounts"))
 
 
 def monthly_portfolio_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Portfolio totals per billing date, with the count of low-margin accounts."""
     return reports.monthly_portfolio_summary(fact(spark, folder))
 
 
 def account_margin_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of the all-time account margin."""
     return reports.account_margin_quantiles(fact(spark, folder))
 
 
 def approx_invoiced_accounts_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct invoiced accounts per calendar month."""
     return reports.approx_invoiced_accounts_per_month(read_input(spark, folder, "invoices"))
 
 
 def account_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last billing date, months billed and lifetime value per account."""
     return reports.account_lifetime(fact(spark, folder))
 
 
 def cohort_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit and margin by signup-year cohort and billing year."""
     return reports.cohort_profitability(fact(spark, folder), read_input(spark, folder, "accounts"))
 
 
 def plan_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time revenue, profit and margin of the accounts on each plan."""
     subs, plans = _inputs(spark, folder, "subscriptions", "plans")
     return reports.plan_profitability(fact(spark, folder), subs, plans)
 
 
 def usage_margin_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit and margin of account-months by band of active users."""
     return reports.usage_margin_bands(fact(spark, folder), read_input(spark, folder, "usage_metrics"))
 
 
@@ -158,26 +186,32 @@ def usage_margin_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of every required input column."""
     return quality.check_not_null(read_inputs(spark, folder))
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated key values in each input."""
     return quality.check_primary_keys(read_inputs(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose account or plan reference has no parent."""
     return quality.check_foreign_keys(read_inputs(spark, folder))
 
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the allowed sets and ranges."""
     return quality.check_domains(read_inputs(spark, folder))
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input rule with its violation count: the gate before a reload writes."""
     return quality.validation_summary(read_inputs(spark, folder))
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input row that breaks a rule, with the rule."""
     return quality.quarantine_invalid_rows(read_inputs(spark, folder))
 
 
@@ -185,15 +219,18 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_fact_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact revenue against invoiced revenue per billing date."""
     return reconcile.reconcile_fact_revenue(read_input(spark, folder, "invoices"), fact(spark, folder))
 
 
 def unbilled_support_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Support incurred in account-months without an invoice."""
     support, invoices = _inputs(spark, folder, "support_costs", "invoices")
     return reconcile.unbilled_support_months(support, invoices)
 
 
 def multi_subscription_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose several priced subscriptions each add a discount."""
     subs, plans = _inputs(spark, folder, "subscriptions", "plans")
     return reconcile.multi_subscription_accounts(subs, plans)
 
@@ -249,10 +286,12 @@ def training_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled training rows as six numeric features and a label."""
     return models.prepare_features(training_set(spark, folder))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows tagged train or test with exact class-proportional sizes."""
     return models.stratified_split(prepare_features(spark, folder))
 
 
@@ -295,6 +334,7 @@ def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The six features ranked by the forest's impurity importance."""
     model, _ = _forest(spark, folder)
     return models.feature_importance(model, spark)
 
@@ -329,19 +369,23 @@ def train_evaluate_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expand_months(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per subscription and month start of the billing period."""
     return billing.expand_months(read_input(spark, folder, "subscriptions"))
 
 
 def bill_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices the price list implies for every priced subscription-month."""
     subs, plans = _inputs(spark, folder, "subscriptions", "plans")
     return billing.bill_subscriptions(subs, plans)
 
 
 def billing_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed against expected per account and calendar month."""
     invoices, subs, plans = _inputs(spark, folder, "invoices", "subscriptions", "plans")
     return billing.billing_leakage(invoices, subs, plans)
 
 
 def billing_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive months billed away from the price list."""
     invoices, subs, plans = _inputs(spark, folder, "invoices", "subscriptions", "plans")
     return billing.billing_drift(invoices, subs, plans)
