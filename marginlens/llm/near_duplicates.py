@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marginlens.llm.components import components
 from marginlens.llm.native import free_name
-from marginlens.llm.shared_keys import repeated
+from marginlens.llm.shared_keys import Entries, repeated
 from marginlens.llm.word_hashes import hashed_words, mixed, windows
 from marginlens.session import materialize
 
@@ -100,10 +100,10 @@ def _signed(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, f"id {kind}, key long, n_shingles long, content long, signatures binary")
 
 
-def _entries(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _entries(batch: pa.RecordBatch) -> Iterator[Entries]:
     for owner, signed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
         keys = np.frombuffer(signed, dtype=np.uint64)
-        yield keys, np.full(len(keys), owner), np.zeros(len(keys), dtype=np.int32)
+        yield keys, np.full(len(keys), owner), np.zeros(len(keys), dtype=np.int32), np.ones(len(keys), dtype=bool)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -9,6 +9,7 @@ from marginlens.llm import (
     byte_pairs,
     near_duplicates,
     quality_rules,
+    repeated_passages,
     source_mix,
     subword_lm,
     surrogates,
@@ -33,6 +34,12 @@ def _remainder(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages that recur anywhere are gone."""
+    done = repeated_passages.remove_repeated(_table(spark, folder, "documents"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, learnt from nine tenths of them."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "lang", (_remainder(10) != 0).alias("trains"))

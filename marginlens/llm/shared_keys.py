@@ -17,42 +17,42 @@ ENTRIES = 1 << 21
 #: A bucket for each shuffle partition, times this, evens out their sizes.
 BUCKETS_PER_PARTITION = 4
 
-#: State of an entry: the only one of its key in its task, the first of several, or a later one.
-ALONE, FIRST, LATER = 0, 1, 2
+#: What is known of an entry: its key was met before, it only travels on, it only answers.
+MET, PASSING, SILENT = 1, 2, 4
 _FIELDS = {"keys": np.uint64, "owners": np.int64, "places": np.int32, "states": np.uint8}
 
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 def _buckets(spark: SparkSession) -> int:
     return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _messages(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _messages(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, asks: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row a bucket.  Of a key held several times, the first asks and the later ones only travel on."""
     order = np.argsort(keys, kind="stable")
-    keys, owners, places = keys[order], owners[order], places[order]
+    keys, owners, places, asks = keys[order], owners[order], places[order], asks[order]
     new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
     alone = new & np.append(new[1:], True)[: len(keys)]
+    state = (np.where(alone, 0, MET) + np.where(new, 0, PASSING) + np.where(asks, 0, SILENT)).astype(np.uint8)
     to = (keys % np.uint64(buckets)).astype(np.int64)
     # Later entries are known to be repeated, so any bucket will do.
     to = np.where(new, to, np.arange(len(keys)) % buckets)
-    state = np.where(new, np.where(alone, ALONE, FIRST), LATER).astype(np.uint8)
-    order = np.argsort(to, kind="stable")
+    needed = np.flatnonzero(new | asks)
+    order = needed[np.argsort(to[needed], kind="stable")]
     bounds = np.searchsorted(to[order], np.arange(buckets + 1))
     parts = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     held = [i for i, part in enumerate(parts) if len(part)]
     column = lambda values: pa.array([values[parts[i]].tobytes() for i in held], pa.binary())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(held, pa.int32()), *map(column, (keys, owners, places, state))], names=["bucket", *_FIELDS]
-    )
+    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *map(column, (keys, owners, places, state))], names=["bucket", *_FIELDS])
 
 
-def repeated(
-    df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
-) -> DataFrame:
-    """(key, owner, place) of every entry whose key has another entry anywhere.
+def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries]]) -> DataFrame:
+    """(key, owner, place, first) of every asking entry whose key has another entry anywhere.
 
-    ``entries`` turns a batch of ``df`` into arrays of keys (uint64), owners (int64)
-    and places (int32).
+    ``entries`` turns a batch of ``df`` into arrays of keys (uint64), owners (int64),
+    places (int32) and whether each asks (bool) or only answers others.  ``first``
+    is true for at most one entry of a key, and for one if all its entries ask.
     """
     buckets = _buckets(df.sparkSession)
 
@@ -70,14 +70,16 @@ def repeated(
 
     def meet(table: pa.Table) -> pa.Table:
         columns = [np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind) for name, kind in _FIELDS.items()]
-        passing = columns[3] == LATER
+        passing = columns[3] & PASSING > 0
         asked = [column[~passing] for column in columns]
         order = np.argsort(asked[0], kind="stable")
         keys, owners, places, state = (column[order] for column in asked)
-        differs = keys[1:] != keys[:-1]
-        lone = np.append(True, differs)[: len(keys)] & np.append(differs, True)[: len(keys)]
-        keep = ~lone | (state == FIRST)
+        new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        alone = new & np.append(new[1:], True)[: len(keys)]
+        keep = (~alone | (state & MET > 0)) & (state & SILENT == 0)
         joined = lambda i, column: np.append(columns[i][passing], column[keep])
-        return pa.table({"key": joined(0, keys).view(np.int64), "owner": joined(1, owners), "place": joined(2, places)})
+        first = np.append(np.zeros(passing.sum(), dtype=bool), new[keep])
+        return pa.table({"key": joined(0, keys).view(np.int64), "owner": joined(1, owners), "place": joined(2, places), "first": first})
 
-    return df.mapInArrow(send, "bucket int, " + ", ".join(f"{name} binary" for name in _FIELDS)).groupBy("bucket").applyInArrow(meet, "key long, owner long, place int")
+    sent = df.mapInArrow(send, "bucket int, " + ", ".join(f"{name} binary" for name in _FIELDS))
+    return sent.groupBy("bucket").applyInArrow(meet, "key long, owner long, place int, first boolean")
