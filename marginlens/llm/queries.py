@@ -36,8 +36,19 @@ def _remainder(folds: int) -> Column:
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once passages that recur anywhere are gone."""
-    done = repeated_passages.remove_repeated(_table(spark, folder, "documents"))
-    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    documents = _table(spark, folder, "documents")
+    digest = lambda name: (F.octet_length(name).cast("long").alias("size"), F.sha2(name, 256).alias("sha256"))
+    cut = repeated_passages.shortened(documents).select("key", "n_spans", F.struct(*digest("kept")).alias("rest"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = documents.select("doc_id", repeated_passages.row_key().alias("key"), text.alias("text")).select("doc_id", "key", F.struct(*digest("text")).alias("all"))
+    rest = F.coalesce("rest", "all")
+    return rows.join(cut, "key", "left").select(
+        "doc_id",
+        F.col("all.size").alias("n_bytes"),
+        (F.col("all.size") - rest["size"]).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
+        rest["sha256"].alias("kept_sha256"),
+    )
 
 
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm.shared_keys import Entries, repeated
@@ -53,7 +54,8 @@ def sampled(data: np.ndarray, sums: np.ndarray, span: int = SPAN, reach: int = R
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, int]]:
     """(key, bytes, row) of every text long enough to hold a repeated string."""
     for row, (key, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1), strict=True)):
-        data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
+        text = text.as_py() or ""
+        data = np.frombuffer(text.encode() if isinstance(text, str) else zstandard.decompress(text), dtype=np.uint8)
         if len(data) >= SPAN:
             yield key, data, row
 
@@ -111,55 +113,65 @@ def _places(found: DataFrame, **columns: str) -> DataFrame:
     return found.groupBy(F.col("owner").alias("key")).agg(*lists)
 
 
-def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``kept`` (its remaining bytes), n_bytes, n_removed, n_spans.
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with their second column, text, as compressed bytes, which halves what joins move."""
+    pack = zstandard.ZstdCompressor()
+    for batch in batches:
+        texts = [pack.compress((text or "").encode()) for text in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["key", "text"])
 
-    Texts are their UTF-8 bytes, null being empty.  Strings are judged on the input
-    and never span documents; of a passage that recurs, no copy stays.  Repeated rows
-    are copies of each other.  Texts of fewer than SPAN bytes keep all.
-    """
-    spark = documents.sparkSession
-    rows = documents.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
-    texts = rows.select("key", "text")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        folder = work_folder(spark, name)
-        df.write.parquet(folder)
-        return spark.read.parquet(folder)
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the session's shared folder and read back."""
+    folder = work_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """What tells a document's id and text in the results of ``shortened``."""
+    return F.xxhash64(id_col, text_col)
+
 
+def shortened(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(key, kept, n_spans) of the documents that lose bytes: their ``row_key``, the rest, the runs removed."""
+    texts = documents.select(row_key(id_col, text_col).alias("key"), F.col(text_col).cast("string").alias("text"))
     known = _places(repeated(texts, _anchor_entries), known="place")
-    suspects = stored(texts.join(known, "key"), "suspects")
+    suspects = _stored(texts.mapInArrow(_packed, "key long, text binary").join(known, "key"), "suspects")
     whole = _places(repeated(suspects, _stretch_entries), whole="place", first="CASE WHEN first THEN place END")
     none = F.array().cast("array<int>")
     narrowed = suspects.join(whole, "key", "left").select("key", "text", "known", *(F.coalesce(c, none).alias(c) for c in ("whole", "first")))
-    narrowed = stored(narrowed, "narrowed")
+    narrowed = _stored(narrowed, "narrowed")
     single = _places(repeated(narrowed, _string_entries), single="place")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            begins, ends = [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
-            for _, data, row in _texts(batch):
+            keys, rest, runs = [], [], []
+            for key, data, row in _texts(batch):
                 known, whole, alone = (batch.column(i)[row].values.to_numpy() for i in (2, 3, 4))
                 starts = np.union1d(np.flatnonzero(_covered(sampled(data, running(data))[0], known, whole, len(data))), alone)
-                gone = np.diff(_marked(starts, starts + SPAN, len(data)).astype(np.int8), prepend=0, append=0)
-                begins[row], ends[row] = np.flatnonzero(gone == 1), np.flatnonzero(gone == -1)
-            lists = [pa.array(x, pa.list_(pa.int32())) for x in (begins, ends)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], names=["key", "begins", "ends"])
+                gone = _marked(starts, starts + SPAN, len(data))
+                if gone.any():
+                    keys.append(key)
+                    rest.append(data[~gone].tobytes())
+                    runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(rest, pa.binary()), pa.array(runs, pa.int64())], names=["key", "kept", "n_spans"])
 
     settled = narrowed.join(single, "key", "left").select("key", "text", "known", "whole", F.coalesce("single", none).alias("single"))
-    spans = settled.mapInArrow(cut, "key long, begins array<int>, ends array<int>").where(F.size("begins") > 0).dropDuplicates(["key"])
+    return settled.mapInArrow(cut, "key long, kept binary, n_spans long").dropDuplicates(["key"])
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for text, begins, ends in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
-                data = (text or "").encode()
-                kept.append(b"".join(data[a:b] for a, b in zip([0, *(ends or [])], [*(begins or []), len(data)], strict=True)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), *batch.columns[4:]], names=["id", "kept", "n_bytes", "n_spans"])
-
-    kind = documents.schema[id_col].dataType.simpleString()
-    sizes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), F.coalesce(F.size("begins"), F.lit(0)).cast("long").alias("n_spans")
-    joined = rows.join(spans, "key", "left").select("id", "text", "begins", "ends", *sizes)
-    done = joined.mapInArrow(keep, f"id {kind}, kept binary, n_bytes long, n_spans long")
-    return done.select(F.col("id").alias(id_col), "kept", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans")
 
+def remove_repeated(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id, ``kept`` (its remaining bytes), n_bytes, n_removed, n_spans.
+
+    Texts are their UTF-8 bytes, null being empty.  Strings are judged on the input
+    and never span documents; of a passage that recurs, no copy stays.  Repeated rows
+    are copies of each other.  Texts of fewer than SPAN bytes keep all.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
+    rows = documents.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), text.alias("text"))
+    done = rows.join(shortened(documents, id_col, text_col), "key", "left").withColumn("kept", F.coalesce("kept", "text"))
+    size = lambda name: F.octet_length(name).cast("long")
+    return done.select(
+        F.col("id").alias(id_col), "kept", size("text").alias("n_bytes"), (size("text") - size("kept")).alias("n_removed"), F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans")
+    )

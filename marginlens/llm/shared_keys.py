@@ -17,9 +17,9 @@ ENTRIES = 1 << 21
 #: A bucket for each shuffle partition, times this, evens out their sizes.
 BUCKETS_PER_PARTITION = 4
 
-#: What is known of an entry: its key was met before, it only travels on, it only answers.
-MET, PASSING, SILENT = 1, 2, 4
-_FIELDS = {"keys": np.uint64, "owners": np.int64, "places": np.int32, "states": np.uint8}
+#: What is known of an entry: its key was met before, it only travels on.
+MET, PASSING = 1, 2
+_FIELDS = {"keys": np.uint64, "owners": np.int64, "places": np.int32, "states": np.uint8, "answers": np.uint64}
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
@@ -30,21 +30,24 @@ def _buckets(spark: SparkSession) -> int:
 
 def _messages(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, asks: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row a bucket.  Of a key held several times, the first asks and the later ones only travel on."""
-    order = np.argsort(keys, kind="stable")
+    order = np.lexsort((~asks, keys))
     keys, owners, places, asks = keys[order], owners[order], places[order], asks[order]
     new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
     alone = new & np.append(new[1:], True)[: len(keys)]
-    state = (np.where(alone, 0, MET) + np.where(new, 0, PASSING) + np.where(asks, 0, SILENT)).astype(np.uint8)
+    state = (np.where(alone, 0, MET) + np.where(new, 0, PASSING)).astype(np.uint8)
     to = (keys % np.uint64(buckets)).astype(np.int64)
     # Later entries are known to be repeated, so any bucket will do.
     to = np.where(new, to, np.arange(len(keys)) % buckets)
-    needed = np.flatnonzero(new | asks)
-    order = needed[np.argsort(to[needed], kind="stable")]
-    bounds = np.searchsorted(to[order], np.arange(buckets + 1))
-    parts = [order[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    held = [i for i, part in enumerate(parts) if len(part)]
-    column = lambda values: pa.array([values[parts[i]].tobytes() for i in held], pa.binary())
-    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *map(column, (keys, owners, places, state))], names=["bucket", *_FIELDS])
+
+    def parts(chosen: np.ndarray) -> list[np.ndarray]:
+        order = chosen[np.argsort(to[chosen], kind="stable")]
+        return np.split(order, np.searchsorted(to[order], np.arange(1, buckets)))
+
+    asking, silent = parts(np.flatnonzero(asks)), parts(np.flatnonzero(new & ~asks))
+    held = [i for i in range(buckets) if len(asking[i]) or len(silent[i])]
+    column = lambda values, parts: pa.array([values[parts[i]].tobytes() for i in held], pa.binary())
+    columns = [*(column(values, asking) for values in (keys, owners, places, state)), column(keys, silent)]
+    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), *columns], names=["bucket", *_FIELDS])
 
 
 def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries]]) -> DataFrame:
@@ -69,14 +72,14 @@ def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries
             yield from _messages(*map(np.concatenate, zip(*held, strict=True)), buckets)
 
     def meet(table: pa.Table) -> pa.Table:
-        columns = [np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind) for name, kind in _FIELDS.items()]
+        *columns, answers = [np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind) for name, kind in _FIELDS.items()]
         passing = columns[3] & PASSING > 0
         asked = [column[~passing] for column in columns]
         order = np.argsort(asked[0], kind="stable")
         keys, owners, places, state = (column[order] for column in asked)
         new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
         alone = new & np.append(new[1:], True)[: len(keys)]
-        keep = (~alone | (state & MET > 0)) & (state & SILENT == 0)
+        keep = ~alone | (state & MET > 0) | np.isin(keys, answers)
         joined = lambda i, column: np.append(columns[i][passing], column[keep])
         first = np.append(np.zeros(passing.sum(), dtype=bool), new[keep])
         return pa.table({"key": joined(0, keys).view(np.int64), "owner": joined(1, owners), "place": joined(2, places), "first": first})
