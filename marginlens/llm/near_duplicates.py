@@ -36,7 +36,11 @@ PAIRS = np.array(list(combinations(range(PARTS), 2)))
 #: in any one of them with a chance under 0.2, so in all of them under one in a million.
 GROUPS = 9
 #: Hubs of a signature that its other members are compared with in a round.
-HUBS = 3
+HUBS = 6
+#: Bits of a set's sketch.  Two sets agree in a share (1 + similarity) / 2 of them.
+BITS = 128
+#: Standard deviations below the expected agreement at which a pair is not compared in full.
+DEVIATIONS = 5.5
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
@@ -77,6 +81,28 @@ def signatures(items: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
 
 
+_DRAWS = mixed(np.arange(1, BITS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def sketch(items: np.ndarray) -> np.ndarray:
+    """One bit of the least item under each of BITS orders, as 64-bit numbers."""
+    least = np.full(BITS, np.iinfo(np.uint64).max)
+    for start in range(0, len(items), 1024):
+        least = np.minimum(least, (items[start : start + 1024, None] * _DRAWS).min(axis=0))
+    return np.packbits(mixed(least) >> np.uint64(63) > 0).view(np.int64)
+
+
+def _hopeful(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes allow the similarity and whose sketches make it credible."""
+    share = (1 + percent / 100) / 2
+    agreeing = BITS * share - DEVIATIONS * math.sqrt(BITS * share * (1 - share))
+    side = lambda name: sketches.select(F.col("key").alias(name), F.struct("size", "sketch").alias(f"{name}_sketch"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    sizes = F.col("a_sketch.size"), F.col("b_sketch.size")
+    differing = sum(F.bit_count(F.col("a_sketch.sketch")[i].bitwiseXOR(F.col("b_sketch.sketch")[i])) for i in range(BITS // 64))
+    return joined.where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= int(BITS - agreeing))).select("a", "b")
+
+
 def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     return map(shingles, hashed_words([(text or "").encode().lower() for text in texts]))
 
@@ -134,10 +160,11 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = pa.array([x.tobytes() for x in _sets(batch.column(1).to_pylist())], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), items], names=["key", "items"])
+            found = list(_sets(batch.column(1).to_pylist()))
+            columns = [pa.array(list(map(len, found)), pa.int64()), pa.array(list(map(sketch, found)), pa.list_(pa.int64())), pa.array([x.tobytes() for x in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "size", "sketch", "items"])
 
-    sets = materialize(rows.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).mapInArrow(collect_sets, "key long, items binary"))
+    sets = materialize(rows.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).mapInArrow(collect_sets, "key long, size long, sketch array<long>, items binary"))
     links = tested = grouped = None
     turn = 0
     while True:
@@ -152,7 +179,7 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
         met = named.join(hubs.where("open").select("key", F.explode(F.array_distinct("hubs")).alias("hub")), "key").where(F.col("group") != F.col("hub.group"))
         pairs = met.select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct()
         pairs = materialize(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        new = materialize(_similar(pairs, sets, percent))
+        new = materialize(_similar(_hopeful(pairs, sets, percent), sets, percent))
         tested = pairs if tested is None else tested.union(pairs)
         turn += 1
         if new.isEmpty():
