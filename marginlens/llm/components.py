@@ -15,17 +15,17 @@ def components(links: DataFrame) -> DataFrame:
     the distances at least every other round; a table is written between rounds.
     """
     both = lambda df: df.union(df.select("b", "a")).toDF("a", "b")
-    edges = materialize(links.select("a", "b").where("a <> b").distinct())
+    state = lambda df: df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    before = state(edges)
     while True:
         # Greater neighbours of a node move to its least neighbour or itself, then lesser ones do.
         near = both(edges)
         least = near.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        down = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        down = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         best = down.groupBy("a").agg(F.min("b").alias("least"))
         met = down.join(best, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(best)
-        small = materialize(met.where("a <> b").distinct())
-        same = small.count() == edges.count() and small.exceptAll(edges.select(F.greatest("a", "b"), F.least("a", "b"))).isEmpty()
-        edges = small
-        if same:
-            break
-    return edges.toDF("node", "component").union(edges.select("b", "b").distinct())
+        edges = materialize(met.where("a <> b").distinct())
+        if (after := state(edges)) == before:
+            return edges.toDF("node", "component").union(edges.select("b", "b").distinct())
+        before = after

@@ -165,7 +165,7 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "size", "sketch", "items"])
 
     sets = materialize(rows.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).mapInArrow(collect_sets, "key long, size long, sketch array<long>, items binary"))
-    links = tested = grouped = None
+    links = grouped = None
     turn = 0
     while True:
         named = members.withColumn("group", F.col("owner"))
@@ -178,9 +178,7 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
         )
         met = named.join(hubs.where("open").select("key", F.explode(F.array_distinct("hubs")).alias("hub")), "key").where(F.col("group") != F.col("hub.group"))
         pairs = met.select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct()
-        pairs = materialize(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         new = materialize(_similar(_hopeful(pairs, sets, percent), sets, percent))
-        tested = pairs if tested is None else tested.union(pairs)
         turn += 1
         if new.isEmpty():
             break
