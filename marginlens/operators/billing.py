@@ -20,7 +20,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.functions.joins import small_side
 from marginlens.functions.money import dec
 
 PERIOD_START = dt.date(2022, 1, 1)
@@ -74,7 +73,7 @@ def bill_subscriptions(
     ``invoice_id`` is subscription_id × months + month index, unique and stable.
     Columns named in ``keep`` are carried from the subscriptions.
     """
-    prices = small_side(plans.select("plan_id", "base_price"))
+    prices = plans.select("plan_id", "base_price")
     priced = _with_months(
         subscriptions.join(prices, "plan_id"),
         start,
@@ -170,16 +169,15 @@ def billing_drift(
 ) -> DataFrame:
     """Runs of consecutive calendar months where billing departs from the price list.
 
-    A month drifts when its expected amount is positive and
-    |billed − expected| > tolerance × expected (from :func:`billing_leakage`).
+    A month drifts when |billed − expected| > tolerance × expected (from
+    :func:`billing_leakage`), so any billing where none was expected counts.
     One row per account and maximal run of at least ``min_months`` drifting
     months: first and last month, length and the summed gap.  The window that
     finds runs is partitioned by account and sees at most one row per month.
     """
     leakage = billing_leakage(invoices, subscriptions, plans, start, end)
     drifting = leakage.where(
-        (F.col("expected") > 0)
-        & F.col("billed").isNotNull()
+        F.col("billed").isNotNull()
         & (F.abs(F.col("gap")) > F.col("expected") * dec(tolerance))
     )
     index = F.year("month") * 12 + F.month("month")

@@ -58,7 +58,7 @@ d AS (
   SELECT *, year(month) * 12 + month(month)
             - row_number() OVER (PARTITION BY account_id ORDER BY month) AS run
   FROM l
-  WHERE expected > 0 AND billed IS NOT NULL AND abs(gap) > expected * 0.10
+  WHERE billed IS NOT NULL AND abs(gap) > expected * 0.10
 )
 SELECT account_id, min(month) AS first_month, max(month) AS last_month, count(*) AS months,
        CAST(sum(gap) AS DECIMAL(23,2)) AS total_gap

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.joins import small_side
 from marginlens.functions.money import dec, ratio
 
 PROFITABILITY_COLUMNS = (
@@ -61,7 +60,7 @@ def monthly_support(support_costs: DataFrame) -> DataFrame:
 
 def priced_subscriptions(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Subscriptions with an account and a plan found in the price list, with its price."""
-    prices = small_side(plans.select("plan_id", "base_price"))
+    prices = plans.select("plan_id", "base_price")
     return subscriptions.where(F.col("account_id").isNotNull()).join(prices, "plan_id")
 
 

@@ -36,17 +36,15 @@ TRAINING_VIEW = "ml_account_training_data"
 # Stratified split: rows are ordered inside each class by a seeded hash; hash
 # ranges form ordered buckets so exact ranks need no single-task window.
 SPLIT_BUCKET_BITS = 12
-# Identical rows are ranked once; groups larger than this expand in chunks.
+# Identical rows are ranked once and expand in chunks of this many copies.
 SPLIT_CHUNK = 100_000
 
 # Random forest defaults and its input layout (partition count and row order
-# are part of what makes the bootstrap draws reproducible): at least
-# FOREST_MIN_PARTITIONS, one more per FOREST_ROWS_PER_PARTITION rows.
+# are part of what makes the bootstrap draws reproducible).
 FOREST_TREES = 200
 FOREST_DEPTH = 6
 FOREST_FEATURES_PER_SPLIT = "2"
-FOREST_MIN_PARTITIONS = 16
-FOREST_ROWS_PER_PARTITION = 1_000_000
+FOREST_PARTITIONS = 16
 
 
 def training_data(fact: DataFrame, usage_metrics: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -170,14 +168,12 @@ def _copies(count: Column, tests: Column) -> Column:
 def _expand_copies(ranked: DataFrame, columns: list[str]) -> DataFrame:
     """Give every collapsed row back its multiplicity, in bounded pieces.
 
-    Rows repeated up to SPLIT_CHUNK times expand where they are.  Larger groups
-    are cut into chunks of SPLIT_CHUNK copies, spread over tasks by a shuffle,
-    and expanded there, so no task or array ever holds a whole hot group.
+    Every row is cut into chunks of at most SPLIT_CHUNK copies, spread over tasks
+    by a shuffle and expanded there, so no task or array ever holds a whole hot
+    group.
     """
     chunk = F.lit(SPLIT_CHUNK)
-    small = ranked.where(F.col("_k") <= chunk).select(*columns, _copies(F.col("_k"), F.col("_test")))
-    big = ranked.where(F.col("_k") > chunk)
-    pieces = big.withColumn(
+    pieces = ranked.withColumn(
         "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_k") - 1) / chunk).cast("long")))
     ).withColumn("_lo", F.col("_c") * chunk)
     pieces = pieces.withColumns(
@@ -186,7 +182,7 @@ def _expand_copies(ranked: DataFrame, columns: list[str]) -> DataFrame:
             "_ct": F.least(F.greatest(F.col("_test") - F.col("_lo"), F.lit(0)), F.least(F.col("_k") - F.col("_lo"), chunk)),
         }
     ).repartition("_h", "_c")
-    return small.unionByName(pieces.select(*columns, _copies(F.col("_size"), F.col("_ct"))))
+    return pieces.select(*columns, _copies(F.col("_size"), F.col("_ct")))
 
 
 def _assembled(df: DataFrame) -> DataFrame:
@@ -250,19 +246,20 @@ def predict_deterioration(model: LogisticRegressionModel, training: DataFrame) -
     return predict_logistic(model, features, keep=TRACE + ("deteriorating_label",))
 
 
-def forest_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def forest_layout(df: DataFrame, partitions: int = FOREST_PARTITIONS) -> DataFrame:
     """Fix partitioning and row order so the forest's draws do not depend on the input layout.
 
-    The partition count follows from the row count, so the same rows always get
-    the same layout while large inputs still spread over the cluster.
+    The same rows always get the same layout under one partition count.
     """
-    if partitions is None:
-        partitions = max(FOREST_MIN_PARTITIONS, df.count() // FOREST_ROWS_PER_PARTITION + 1)
     return df.repartition(partitions, *TRACE).sortWithinPartitions(*df.columns)
 
 
-def fit_forest(train: DataFrame, seed: int = 42) -> RandomForestClassificationModel:
-    """200 Gini trees of depth ≤ 6 on bootstrap samples, 2 candidate features per split."""
+def fit_forest(train: DataFrame, seed: int = 42, partitions: int = FOREST_PARTITIONS) -> RandomForestClassificationModel:
+    """200 Gini trees of depth ≤ 6 on bootstrap samples, 2 candidate features per split.
+
+    The bootstrap draws depend on ``seed`` and ``partitions``; raise the latter for
+    training sets that need more tasks, and keep it to repeat a model.
+    """
     require_two_classes(train)
     rf = RandomForestClassifier(
         featuresCol="features",
@@ -275,7 +272,7 @@ def fit_forest(train: DataFrame, seed: int = 42) -> RandomForestClassificationMo
         subsamplingRate=1.0,
         seed=seed,
     )
-    return rf.fit(_assembled(forest_layout(train)))
+    return rf.fit(_assembled(forest_layout(train, partitions)))
 
 
 def predict_forest(model: RandomForestClassificationModel, features: DataFrame) -> DataFrame:

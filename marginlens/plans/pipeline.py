@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.functions.pruning import bounded_values, values_filter
+from marginlens.functions.pruning import range_filter
 from marginlens.operators import fact as fact_ops
 from marginlens.operators import quality, reports
 from marginlens.schemas import (
@@ -40,7 +40,7 @@ from marginlens.schemas import (
 )
 from marginlens.session import materialize
 from marginlens.sources.csv import read_csv, write_csv
-from marginlens.sources.store import TableStore, replace_partitions
+from marginlens.sources.store import TableStore
 from marginlens.sources.tables import conform
 
 
@@ -63,8 +63,8 @@ def stage_all(store: TableStore, frames: dict[str, DataFrame]) -> dict[str, dict
         return {name: future.result() for name, future in futures.items()}
 
 
-def require_storable(profitability: DataFrame) -> int:
-    """Raise unless the exact fact has rows, no NULL account and no overflow.
+def require_storable(profitability: DataFrame, may_be_empty: bool = False) -> int:
+    """Raise unless the exact fact has rows (or may be empty), no NULL account and no overflow.
 
     One aggregate pass counts the rows and every broken rule; returns the row count.
     """
@@ -73,7 +73,7 @@ def require_storable(profitability: DataFrame) -> int:
         F.count(F.lit(1)).alias("_rows"), *[F.count_if(broken).alias(rule) for rule, broken in rules]
     ).first()
     violations = [f"{FACT_TABLE}.{rule}: {counts[rule]}" for rule, _ in rules if counts[rule]]
-    if counts["_rows"] == 0:
+    if counts["_rows"] == 0 and not may_be_empty:
         violations.append(f"{FACT_TABLE}.empty: 0 rows")
     if violations:
         raise ValidationFailed("storing the profitability fact", violations)
@@ -201,33 +201,26 @@ def merge_invoice_batch(
     ``invoices`` holds every invoice, the batch included (for example the
     stored table after :func:`append_invoices`).  Each account-month of the
     batch is recomputed from all its invoices; new ones are inserted; rows of
-    other account-months are untouched.  Only the month partitions holding a
-    touched account-month are rewritten, so rerunning the merge gives the same
-    table.  Returns the stored fact.
+    other account-months are untouched.  The months holding a touched
+    account-month are written anew and published in one commit, so a stopped merge
+    changes nothing and a repeated one gives the same table.  An empty batch
+    changes nothing.  Returns the stored fact.
     """
     batch = materialize(batch)
+    within = range_filter(batch, "billing_month")
     touched = batch.select("account_id", F.col("billing_month").alias("month")).distinct()
-    keys = [F.col("i.account_id").eqNullSafe(F.col("t.account_id")), F.col("i.billing_month") == F.col("t.month")]
-    dates = bounded_values(batch, "billing_month")
-    touched_invoices = (
-        invoices.where(values_filter(dates, "billing_month")).alias("i").join(touched.alias("t"), keys, "left_semi")
-    )
-    revenue = fact_ops.monthly_revenue(touched_invoices)
-    exact = materialize(fact_ops.profitability_from_revenue(revenue, support_costs, subscriptions, plans))
-    require_storable(exact)
-    fresh = fact_ops.stored_fact(exact)
-
-    _, manifest = store.manifest()
-    current = store.read(FACT_TABLE).where(values_filter(dates, "month"))
-    months = fresh.select("month").distinct()
-    touched_before = current.join(months, "month", "left_semi")
-    kept = touched_before.join(fresh.select("account_id", "month"), ["account_id", "month"], "left_anti")
-    replacement = kept.unionByName(fresh)
-    # The new row count follows from the touched months alone, before they are replaced.
-    rows = manifest[FACT_TABLE]["rows"] - touched_before.count() + replacement.count()
-    # Partitions are swapped at job commit, after the old files have been read.
-    replace_partitions(replacement, store.partitioned_path(FACT_TABLE))
-    store.set_count(FACT_TABLE, rows)
+    # Invoices are summed before anything is joined, so an account's many invoices never meet in one task.
+    sums = fact_ops.monthly_revenue(invoices.where(within("billing_month"))).alias("i")
+    same = F.col("i.account_id").eqNullSafe(F.col("t.account_id")) & (F.col("i.month") == F.col("t.month"))
+    revenue = sums.join(touched.alias("t"), same, "left_semi")
+    support = support_costs.where(within("support_month"))
+    exact = materialize(fact_ops.profitability_from_revenue(revenue, support, subscriptions, plans))
+    if require_storable(exact, may_be_empty=True):
+        fresh = fact_ops.stored_fact(exact)
+        months = fresh.select("month").distinct()
+        before = store.read(FACT_TABLE).where(within("month")).join(months, "month", "left_semi")
+        kept = before.join(fresh.select("account_id", "month"), ["account_id", "month"], "left_anti")
+        store.replace_months(FACT_TABLE, kept.unionByName(fresh))
     return store.read(FACT_TABLE)
 
 

@@ -2,7 +2,7 @@
 
 Layout under ``root``::
 
-    data/<table>/<version>/          Parquet files of one table version
+    data/<table>/version=<id>/       Parquet files of one table version
     _commits/commit=<n>/part-*.json  one row per stored table: table_name, paths, rows
 
 A write puts new table versions in fresh folders that nobody reads yet, and
@@ -13,9 +13,9 @@ stopped at any point leaves readers on either the previous commit or the new
 one, never a mix.  Old versions stay on disk for rollback.  A store has one
 writer at a time.
 
-The stored fact is partitioned by ``month``; merges and streaming upserts
-replace only the touched month partitions of its current version in place
-(see :func:`replace_partitions`), which is idempotent and safe to rerun.
+The stored fact is partitioned by ``month``.  A merge writes the months it
+touches to a new version folder, and the commit lists the month folders that are
+current, old and new, with the new row count (see :meth:`TableStore.replace_months`).
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ class TableStore:
         paths = current[table]["paths"]
         reader = self.spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else self.spark.read
         if table in PARTITIONING:
-            return reader.option("basePath", paths[0]).parquet(paths[0]).select(
+            return reader.option("basePath", f"{self.root}/data/{table}").parquet(*paths).select(
                 *[f.name for f in SCHEMAS[table].fields]
             )
         return reader.parquet(*paths)
@@ -110,7 +110,7 @@ class TableStore:
         self._publish(number + 1, {**current, **staged})
 
     def _write_version(self, table: str, df: DataFrame, rows: int | None = None) -> tuple[str, int]:
-        path = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
+        path = f"{self.root}/data/{table}/version={uuid.uuid4().hex}"
         if table in PARTITIONING:
             clustered(df, PARTITIONING[table]).write.mode("errorifexists").partitionBy(
                 *PARTITIONING[table]
@@ -161,14 +161,28 @@ class TableStore:
         )
         return rows
 
-    def set_count(self, table: str, rows: int) -> None:
-        """Record the row count of ``table`` after an in-place partition replace."""
-        number, current = self.manifest()
-        self._publish(number + 1, {**current, table: {**current[table], "rows": rows}})
+    def replace_months(self, table: str, df: DataFrame) -> None:
+        """Make ``df`` the content of the months it has rows for, in one commit.
 
-    def partitioned_path(self, table: str) -> str:
-        _, current = self.manifest()
-        return current[table]["paths"][0]
+        ``df`` may read the months it replaces; they stay on disk, and a run that
+        stops before the commit leaves the table as it was.
+        """
+        number, current = self.manifest()
+        entry = current[table]
+        path, added = self._write_version(table, df)
+        fresh = self._month_folders(path)
+        folders = {month: folder for old in entry["paths"] for month, folder in self._month_folders(old).items()}
+        replaced = [folders[month] for month in fresh if month in folders]
+        gone = self.spark.read.parquet(*replaced).count() if replaced else 0
+        paths = [folder for _, folder in sorted({**folders, **fresh}.items())]
+        self._publish(number + 1, {**current, table: {"paths": paths, "rows": entry["rows"] - gone + added}})
+
+    def _month_folders(self, path: str) -> dict[str, str]:
+        """The month folders of a version, or the one folder that ``path`` already is."""
+        if (name := path.rsplit("/", 1)[1]).startswith("month="):
+            return {name: path}
+        months = self.spark.read.parquet(path).select(F.col("month").cast("string")).distinct().collect()
+        return {f"month={r[0]}": f"{path}/month={r[0]}" for r in months}
 
 
 def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
@@ -179,19 +193,3 @@ def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     partition gets a few well-sized files instead of one per task.
     """
     return df.hint("rebalance", *partition_by)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("month",)) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
-
-    ``df`` may read the partitions it replaces: new files go to a staging
-    folder and each partition is swapped in at job commit, after all reads.
-    Rerunning with the same rows gives the same table.
-    """
-    (
-        clustered(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )

@@ -7,20 +7,40 @@ declared types.  Unknown columns are refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginlens.schemas import INPUT_SCHEMAS, INPUT_TABLES, SCHEMAS
 
 
+def _fitted(df: DataFrame, field: T.StructField) -> Column:
+    """The column in its declared type; a value lost on the way raises."""
+    raw, given, wanted = F.col(field.name), df.schema[field.name].dataType, field.dataType
+    if given == wanted:
+        return raw
+    parsed = raw.try_cast(wanted)
+    fits = parsed.isNotNull()
+    if isinstance(given, T.StringType):
+        pattern = {
+            T.DateType: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+            T.DecimalType: rf"^[+-]?[0-9]+(\.[0-9]{{1,{max(1, getattr(wanted, 'scale', 1))}}})?$",
+            T.IntegerType: r"^[+-]?[0-9]+$",
+            T.LongType: r"^[+-]?[0-9]+$",
+        }.get(type(wanted))
+        fits = fits & raw.rlike(pattern) if pattern else fits
+    message = F.concat(F.lit(f"{field.name}: not a {wanted.simpleString()}: "), raw.cast("string"))
+    return F.when(raw.isNull() | fits, parsed).otherwise(F.raise_error(message).cast(wanted))
+
+
 def conform(df: DataFrame, table: str | T.StructType) -> DataFrame:
     """Cast ``df`` by column name to a declared schema.
 
     A declared column missing from ``df`` becomes NULL; a column of ``df`` that
-    the schema does not declare raises ``ValueError``.  Casts run under ANSI
-    rules, so a value that does not parse or fit its type fails the job, and
-    decimals round half away from zero.
+    the schema does not declare raises ``ValueError``.  A value that does not
+    parse or fit its type fails the job, whatever the session's ANSI mode: dates
+    in text must be ``yyyy-mm-dd``, and decimals in text may not have more places
+    than their type.  Numbers of another type round half away from zero.
     """
     schema = SCHEMAS[table] if isinstance(table, str) else table
     declared = {f.name for f in schema.fields}
@@ -31,7 +51,7 @@ def conform(df: DataFrame, table: str | T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(_fitted(df, field).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -286,3 +286,20 @@ def test_merge_keeps_the_recorded_row_count(spark, scratch):
     merged = pipeline.merge_invoice_batch(store, everything, batch, *rest)
     recorded = {r["table_name"]: r["rows"] for r in store.row_counts().collect()}[FACT_TABLE]
     assert recorded == merged.count() == 3
+
+
+def test_empty_and_stopped_merges_change_nothing(spark, scratch, monkeypatch):
+    tables = clean_tables(spark)
+    rest = (tables["support_costs"], tables["subscriptions"], tables["plans"])
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    before = pipeline.store_profitability_fact(store, tables["invoices"], *rest)
+    _same(pipeline.merge_invoice_batch(store, tables["invoices"], spark.createDataFrame([], INVOICES), *rest), before)
+    batch = spark.createDataFrame([(300, 1, JAN, D("5.00"))], INVOICES)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(TableStore, "_publish", stop)
+        pipeline.merge_invoice_batch(store, tables["invoices"].unionByName(batch), batch, *rest)
+    _same(store.read(FACT_TABLE), before)
