@@ -37,6 +37,8 @@ PAIRS = np.array(list(combinations(range(PARTS), 2)))
 GROUPS = 9
 #: Hubs of a signature that its other members are compared with in a round.
 HUBS = 6
+#: Pairs whose documents are broadcast at most: two 8-byte numbers each.
+BROADCAST_PAIRS = 1 << 20
 #: Bits of a set's sketch.  Two sets agree in a share (1 + similarity) / 2 of them.
 BITS = 128
 #: Standard deviations below the expected agreement at which a pair is not compared in full.
@@ -178,7 +180,11 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
         )
         met = named.join(hubs.where("open").select("key", F.explode(F.array_distinct("hubs")).alias("hub")), "key").where(F.col("group") != F.col("hub.group"))
         pairs = met.select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct()
-        new = materialize(_similar(_hopeful(pairs, sets, percent), sets, percent))
+        hopeful = materialize(_hopeful(pairs, sets, percent))
+        # Only the sets of these pairs are moved; what tells them is broadcast while it is small.
+        needed = hopeful.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        needed = F.broadcast(needed) if hopeful.count() <= BROADCAST_PAIRS else needed
+        new = materialize(_similar(hopeful, sets.join(needed, "key", "left_semi"), percent))
         turn += 1
         if new.isEmpty():
             break
