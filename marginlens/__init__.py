@@ -3,7 +3,7 @@
 Subpackages:
 
 - ``sources``: reading the billing inputs (Parquet, header CSV) and the table store.
-- ``functions``: exact-decimal column helpers and join helpers.
+- ``functions``: exact-decimal column helpers and scan filters.
 - ``operators``: DataFrame → DataFrame building blocks (fact, reports, checks, models).
 - ``plans``: jobs over a folder of inputs, and the load / refresh / merge pipelines.
 - ``streaming``: Structured Streaming jobs that keep revenue and the fact current.
