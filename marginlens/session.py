@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +64,25 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries planned inside delete their shuffle files as they end, not when the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the shared checkpoint folder.
 
     Used before iterative work (model fitting) and before overwriting a table
-    that ``df`` was read from.  The files survive executor loss.
+    that ``df`` was read from.  The files survive executor loss, so what was
+    shuffled for them is deleted at once.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _shuffles_freed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
