@@ -40,7 +40,7 @@ HUBS = 6
 #: Pairs whose documents are broadcast at most: two 8-byte numbers each.
 BROADCAST_PAIRS = 1 << 20
 #: Bits of a set's sketch.  Two sets agree in a share (1 + similarity) / 2 of them.
-BITS = 128
+BITS = 512
 #: Standard deviations below the expected agreement at which a pair is not compared in full.
 DEVIATIONS = 5.5
 
