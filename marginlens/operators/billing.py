@@ -5,6 +5,7 @@
   discount, with an optional normal noise and a floor.
 - :func:`billing_leakage` compares billed invoices per calendar month with the
   expected bills of the subscriptions in force.
+- :func:`bill_overage` prices the users beyond those that the plans include.
 - :func:`billing_drift` finds runs of consecutive months billed away from the
   price list.
 
@@ -154,6 +155,45 @@ def billing_leakage(
     )
 
 
+def bill_overage(usage: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """What each account owes per month for users beyond those its plans include.
+
+    Repeated and corrected usage rows of a month count once, at the most active
+    users.  The seats of all subscriptions in force that month add up; one plan
+    without a seat limit makes them unlimited.  Extra users cost the lowest
+    overage price among these plans, NULL if none has one.
+    """
+    active = usage.groupBy("account_id", F.trunc("usage_month", "month").alias("month")).agg(
+        F.max("active_users").alias("active_users")
+    )
+    seats = subscriptions.join(plans, "plan_id").select(
+        "account_id", "start_date", "end_date", "included_users", "overage_price"
+    )
+    in_force = (F.col("start_date").isNull() | (F.col("start_date") <= F.last_day("month"))) & (
+        F.col("end_date").isNull() | (F.col("end_date") >= F.col("month"))
+    )
+    covered = (
+        active.where(F.col("active_users").isNotNull())
+        .join(seats, "account_id")
+        .where(in_force)
+        .groupBy("account_id", "month", "active_users")
+        .agg(
+            F.sum("included_users").alias("included_users"),
+            F.count_if(F.col("included_users").isNull()).alias("unlimited"),
+            F.min("overage_price").alias("price"),
+        )
+    )
+    extra = F.col("active_users") - F.col("included_users")
+    return covered.where((F.col("unlimited") == 0) & (extra > 0)).select(
+        "account_id",
+        "month",
+        "active_users",
+        "included_users",
+        extra.alias("extra_users"),
+        (extra * F.col("price")).cast("decimal(22,2)").alias("overage_amount"),
+    )
+
+
 DRIFT_TOLERANCE = "0.10"
 DRIFT_MIN_MONTHS = 3
 

@@ -52,6 +52,26 @@ joined AS (
 SELECT account_id, month, expected, billed, CAST(billed - expected AS DECIMAL(23,2)) AS gap FROM joined
 """
 
+BILL_OVERAGE_SQL = """
+WITH used AS (
+  SELECT account_id, CAST(date_trunc('month', usage_month) AS DATE) AS month, max(active_users) AS active_users
+  FROM usage_metrics GROUP BY ALL
+),
+seats AS (
+  SELECT u.account_id, u.month, u.active_users,
+         CASE WHEN count(*) = count(p.included_users) THEN CAST(sum(p.included_users) AS BIGINT) END AS included_users,
+         min(p.overage_price) AS price
+  FROM used u, subscriptions s, plans p
+  WHERE s.account_id = u.account_id AND p.plan_id = s.plan_id
+    AND coalesce(s.start_date, DATE '0001-01-01') <= last_day(u.month)
+    AND coalesce(s.end_date, DATE '9999-12-31') >= u.month
+  GROUP BY ALL
+)
+SELECT account_id, month, active_users, included_users, active_users - included_users AS extra_users,
+       CAST((active_users - included_users) * price AS DECIMAL(22,2)) AS overage_amount
+FROM seats WHERE active_users > included_users
+"""
+
 BILLING_DRIFT_SQL = f"""
 WITH l AS ({BILLING_LEAKAGE_SQL}),
 d AS (

@@ -83,6 +83,24 @@ SELECT account_id, month,
 FROM ({ACCOUNT_PROFITABILITY_SQL}) p
 """
 
+# The same fact over valid rows only: with a parent and an amount, each key once, discounts in range.
+CLEAN_FACT_SQL = f"""
+WITH invoices AS (
+  SELECT DISTINCT * FROM invoices
+  WHERE amount_billed IS NOT NULL AND account_id IN (SELECT account_id FROM accounts)
+),
+support_costs AS (
+  SELECT DISTINCT * FROM support_costs WHERE account_id IN (SELECT account_id FROM accounts)
+),
+subscriptions AS (
+  SELECT DISTINCT * REPLACE (CASE WHEN discount_pct BETWEEN 0 AND 100 THEN discount_pct END AS discount_pct)
+  FROM subscriptions
+  WHERE (account_id IS NULL OR account_id IN (SELECT account_id FROM accounts))
+    AND (plan_id IS NULL OR plan_id IN (SELECT plan_id FROM plans))
+)
+SELECT * FROM ({STORED_FACT_SQL}) f
+"""
+
 FACT_CONFORMANCE_SQL = f"""
 WITH p AS ({ACCOUNT_PROFITABILITY_SQL}),
 rules AS (

@@ -242,6 +242,33 @@ def margin_trend(fact: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
     )
 
 
+def deterioration_causes(fact: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
+    """For each account with a falling margin, what support and discounts did to it.
+
+    An effect is the historical less the recent share of a cost in revenue, so
+    a cost that grew has a negative one.  The cost with the lower effect is the main cause.
+    """
+    recent = F.col("_recent")
+    costs = {"profit": "margin", "support_cost": "support", "discount_amount": "discount"}
+    sums = [
+        F.sum(F.when(recent == now, F.col(c))).alias(f"{period}_{c}")
+        for period, now in (("recent", True), ("historical", False))
+        for c in ("revenue", *costs)
+    ]
+    periods = fact.withColumn("_recent", F.col("month") >= recent_cutoff(fact, lookback)).groupBy("account_id").agg(*sums)
+    shares = periods.select(
+        "account_id",
+        *(ratio(f"{p}_{c}", f"{p}_revenue").alias(f"{p}_{name}") for p in ("recent", "historical") for c, name in costs.items()),
+    )
+    effect = lambda cost: (F.col(f"historical_{cost}") - F.col(f"recent_{cost}")).cast("decimal(18,4)")
+    falling = shares.where(F.col("recent_margin") < F.col("historical_margin")).select(
+        "account_id", "historical_margin", "recent_margin", effect("support").alias("support_effect"), effect("discount").alias("discount_effect")
+    )
+    support, discount = F.col("support_effect"), F.col("discount_effect")
+    cause = F.when(support < discount, "support").when(discount < support, "discount").when(support == discount, "both")
+    return falling.withColumn("main_cause", cause)
+
+
 def recent_status(fact: DataFrame, watch_margin=WATCH_MARGIN, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
     """Urgent Risk, Watch Closely or Healthy by recent margin, per recently active account."""
     return (

@@ -8,7 +8,7 @@ The historical report pins its reference date to 2024-12-01.
 
 from __future__ import annotations
 
-from marginlens.operators.fact_sql import STORED_FACT_SQL, ratio_sql
+from marginlens.operators.fact_sql import CLEAN_FACT_SQL, STORED_FACT_SQL, ratio_sql
 
 _F = f"({STORED_FACT_SQL})"
 
@@ -267,3 +267,26 @@ SELECT plan_id, accounts, total_revenue, total_profit,
        {ratio_sql('total_profit', 'total_revenue')} AS profit_margin
 FROM t
 """
+
+DETERIORATION_CAUSES_SQL = f"""
+WITH f AS ({CLEAN_FACT_SQL}),
+s AS (
+  SELECT account_id, month >= (SELECT max(month) - INTERVAL 3 MONTH FROM f) AS recent, sum(revenue) AS revenue,
+         sum(profit) AS profit, sum(support_cost) AS support, sum(discount_amount) AS discount
+  FROM f GROUP BY ALL
+),
+m AS (
+  SELECT account_id, recent,
+         round(CAST(profit AS DECIMAL(38,10)) / nullif(revenue, 0), 4) AS margin,
+         round(CAST(support AS DECIMAL(38,10)) / nullif(revenue, 0), 4) AS support,
+         round(CAST(discount AS DECIMAL(38,10)) / nullif(revenue, 0), 4) AS discount
+  FROM s
+)
+SELECT n.account_id, CAST(h.margin AS DECIMAL(18,4)) AS historical_margin, CAST(n.margin AS DECIMAL(18,4)) AS recent_margin,
+       CAST(h.support - n.support AS DECIMAL(18,4)) AS support_effect,
+       CAST(h.discount - n.discount AS DECIMAL(18,4)) AS discount_effect,
+       CASE WHEN support_effect < discount_effect THEN 'support'
+            WHEN discount_effect < support_effect THEN 'discount' ELSE 'both' END AS main_cause
+FROM m n JOIN m h ON n.account_id = h.account_id AND n.recent AND NOT h.recent
+WHERE n.margin < h.margin
+"""

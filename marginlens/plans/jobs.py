@@ -255,6 +255,16 @@ def store_profitability_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _store_fact(spark, folder, scratch_store(spark))
 
 
+def clean_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the valid rows of every input, set the others aside and return the fact of the valid ones."""
+    return pipeline.clean_refresh(scratch_store(spark), read_inputs(spark, folder))
+
+
+def deterioration_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether support or discounts eat the falling margin of an account, over valid rows."""
+    return reports.deterioration_causes(clean_refresh(spark, folder))
+
+
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact, export it as header CSV and return it read back from the files."""
     store = scratch_store(spark)
@@ -385,6 +395,12 @@ def billing_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return billing.billing_leakage(invoices, subs, plans)
 
 
+def bill_overage(spark: SparkSession, folder: str) -> DataFrame:
+    """What accounts owe for users beyond those that their plans include."""
+    usage, subs, plans = _inputs(spark, folder, "usage_metrics", "subscriptions", "plans")
+    return billing.bill_overage(usage, subs, plans)
+
+
 def billing_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive months billed away from the price list."""
     invoices, subs, plans = _inputs(spark, folder, "invoices", "subscriptions", "plans")

@@ -6,6 +6,8 @@ stopped run leaves the previously stored tables exactly as they were:
 - :func:`store_profitability_fact` rebuilds and stores the two-place fact.
 - :func:`full_refresh` reloads the six inputs from header CSV files, checks
   every declared rule, and only then replaces all tables and the fact at once.
+- :func:`clean_refresh` reloads the inputs, sets invalid rows aside in a
+  quarantine table and stores the rest and its fact at once.
 - :func:`append_invoices` appends a batch only if keys, references and
   required columns still hold over old and new rows together.
 - :func:`merge_invoice_batch` recomputes just the account-months a late batch
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.pruning import range_filter
 from marginlens.operators import fact as fact_ops
-from marginlens.operators import quality, reports
+from marginlens.operators import cleaning, quality, reports
 from marginlens.schemas import (
     DOMAINS,
     FACT_TABLE,
@@ -120,14 +122,36 @@ def full_refresh(spark: SparkSession, csv_paths: dict[str, str], store: TableSto
     ``(table_name, rows)`` of the stored tables.
     """
     staged = stage_all(store, {t: read_csv(spark, t, csv_paths[t]) for t in INPUT_TABLES})
-    loaded = {t: spark.read.schema(INPUT_SCHEMAS[t]).parquet(*staged[t]["paths"]) for t in INPUT_TABLES}
-    validate(loaded, "full refresh")
+    _commit_inputs(store, staged, "full refresh")
+    return store.row_counts().where(F.col("table_name").isin(*INPUT_TABLES, FACT_TABLE))
+
+
+def _commit_inputs(store: TableStore, staged: dict[str, dict], what: str) -> None:
+    """Check the staged inputs, build the fact from them and make all of it current together."""
+    loaded = {t: store.spark.read.schema(INPUT_SCHEMAS[t]).parquet(*staged[t]["paths"]) for t in INPUT_TABLES}
+    validate(loaded, what)
     fact, rows = _storable_fact(
         loaded["invoices"], loaded["support_costs"], loaded["subscriptions"], loaded["plans"]
     )
-    staged[FACT_TABLE] = store.stage(FACT_TABLE, fact, rows)
-    store.commit(staged)
-    return store.row_counts().where(F.col("table_name").isin(*INPUT_TABLES, FACT_TABLE))
+    store.commit({**staged, FACT_TABLE: store.stage(FACT_TABLE, fact, rows)})
+
+
+QUARANTINE_TABLE = "quarantine"
+
+
+def clean_refresh(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Reload all six inputs without their invalid rows and rebuild the fact, all or nothing.
+
+    What is set aside goes to the ``quarantine`` table with its reason (see
+    :mod:`marginlens.operators.cleaning`).  The rest must pass every declared
+    rule before one commit replaces the inputs, the quarantine and the fact.
+    Returns the stored fact.
+    """
+    screened = {t: materialize(cleaning.screen(t, tables)) for t in INPUT_TABLES}
+    frames = {t: cleaning.kept(t, rows) for t, rows in screened.items()}
+    staged = stage_all(store, {**frames, QUARANTINE_TABLE: cleaning.set_aside(screened)})
+    _commit_inputs(store, staged, "clean refresh")
+    return store.read(FACT_TABLE)
 
 
 def append_table(

@@ -18,6 +18,7 @@ CASES = [
     ("bill_subscriptions", billing_sql.BILL_SUBSCRIPTIONS_SQL),
     ("billing_leakage", billing_sql.BILLING_LEAKAGE_SQL),
     ("billing_drift", billing_sql.BILLING_DRIFT_SQL),
+    ("bill_overage", billing_sql.BILL_OVERAGE_SQL),
 ]
 
 
