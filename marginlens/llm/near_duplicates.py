@@ -4,8 +4,9 @@ Sets are compared within bands of equal size.  The hashed shingle domain of a ba
 is cut into groups of six parts, so many that in two sets of the band that are
 similar enough some group differs in four parts at most.  A signature is what a set
 holds in two parts of a group; all pairs of parts are enumerated, so such sets share
-one.  Sets with a common signature are compared in full, first with a few hubs of
-each signature, and again while different groups of documents still meet there.
+one.  Sets with a common signature are first compared with a few hubs of it, again
+and again while that links any.  Where different groups of documents still meet in a
+signature, all its members are then compared with each other.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marginlens.llm.components import components
 from marginlens.llm.native import free_name
-from marginlens.llm.shared_keys import Entries, repeated
+from marginlens.llm.shared_keys import Entries, bucket_count, repeated
 from marginlens.llm.word_hashes import hashed_words, mixed, windows
 from marginlens.session import materialize
 
@@ -37,6 +38,8 @@ PAIRS = np.array(list(combinations(range(PARTS), 2)))
 GROUPS = 9
 #: Hubs of a signature that its other members are compared with in a round.
 HUBS = 6
+#: Members of a signature in a tile.  Larger signatures are compared tile by tile.
+TILE = 1024
 #: Pairs whose documents are broadcast at most: two 8-byte numbers each.
 BROADCAST_PAIRS = 1 << 20
 #: Bits of a set's sketch.  Two sets agree in a share (1 + similarity) / 2 of them.
@@ -94,15 +97,58 @@ def sketch(items: np.ndarray) -> np.ndarray:
     return np.packbits(mixed(least) >> np.uint64(63) > 0).view(np.int64)
 
 
+def _most_differing(percent: int) -> int:
+    """Bits in which the sketches of a pair may differ for the similarity to be credible."""
+    share = (1 + percent / 100) / 2
+    return int(BITS - BITS * share + DEVIATIONS * math.sqrt(BITS * share * (1 - share)))
+
+
 def _hopeful(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sizes allow the similarity and whose sketches make it credible."""
-    share = (1 + percent / 100) / 2
-    agreeing = BITS * share - DEVIATIONS * math.sqrt(BITS * share * (1 - share))
     side = lambda name: sketches.select(F.col("key").alias(name), F.struct("size", "sketch").alias(f"{name}_sketch"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
     sizes = F.col("a_sketch.size"), F.col("b_sketch.size")
     differing = sum(F.bit_count(F.col("a_sketch.sketch")[i].bitwiseXOR(F.col("b_sketch.sketch")[i])) for i in range(BITS // 64))
-    return joined.where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= int(BITS - agreeing))).select("a", "b")
+    return joined.where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= _most_differing(percent))).select("a", "b")
+
+
+def _all_hopeful(named: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """As ``_hopeful``, of all pairs that share a signature but no group.
+
+    ``named`` holds (key, owner, group).  The members of a signature are dealt to
+    tiles, and every two tiles meet in one place, so no task holds a whole large one.
+    """
+    limit, buckets = _most_differing(percent), bucket_count(named.sparkSession)
+    sizes = named.groupBy("key").agg(F.count("*").alias("n"), (F.min("group") != F.max("group")).alias("open"))
+    # Of two members, either is a hub that has met the other.
+    tiles = sizes.where("open and n > 2").select("key", F.ceil(F.col("n") / TILE).alias("tiles"))
+    members = named.join(tiles, "key").withColumn("tile", F.pmod(F.xxhash64("owner"), "tiles"))
+    members = members.join(sketches.select(F.col("key").alias("owner"), "size", "sketch"), "owner")
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    placed = met.select("key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "owner", "group", "size", "sketch")
+
+    def compare(table: pa.Table) -> pa.Table:
+        key, low, high, tile, owner, group, size = (table[name].to_numpy() for name in ("key", "low", "high", "tile", "owner", "group", "size"))
+        order = np.lexsort((tile, high, low, key))
+        key, low, high, tile, owner, group, size = (x[order] for x in (key, low, high, tile, owner, group, size))
+        bits = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, BITS // 64)[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
+        starts = np.flatnonzero(new)
+        found = [np.empty((2, 0), dtype=np.int64)]
+        for start, end in zip(starts.tolist(), np.append(starts[1:], len(key)).tolist(), strict=True):
+            same = low[start] == high[start]
+            middle = end if same else start + int(np.searchsorted(tile[start:end], high[start]))
+            for first in range(start, middle, 128):
+                x, y = slice(first, min(first + 128, middle)), slice(first if same else middle, end)
+                near = (group[x, None] != group[y]) & (100 * np.minimum(size[x, None], size[y]) >= percent * np.maximum(size[x, None], size[y]))
+                i, j = np.nonzero(near)
+                close = np.bitwise_count(bits[x][i] ^ bits[y][j]).sum(axis=1, dtype=np.int64) <= limit
+                found.append(np.sort([owner[x][i[close]], owner[y][j[close]]], axis=0))
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    bucket = F.pmod(F.xxhash64("key", "low", "high"), F.lit(buckets)).alias("bucket")
+    return placed.select(bucket, "*").groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -169,27 +215,34 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
     sets = materialize(rows.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).mapInArrow(collect_sets, "key long, size long, sketch array<long>, items binary"))
     links = grouped = None
     turn = 0
+    last = False
     while True:
         named = members.withColumn("group", F.col("owner"))
         if grouped is not None:
-            named = members.join(grouped, members["owner"] == grouped["node"], "left").withColumn("group", F.coalesce("component", "owner"))
-        order = lambda i: F.xxhash64("owner", F.lit(HUBS * turn + i))
-        hubs = named.groupBy("key").agg(
-            F.array(*(F.min_by(F.struct("owner", "group"), order(i)) for i in range(HUBS))).alias("hubs"),
-            (F.min("group") != F.max("group")).alias("open"),
-        )
-        met = named.join(hubs.where("open").select("key", F.explode(F.array_distinct("hubs")).alias("hub")), "key").where(F.col("group") != F.col("hub.group"))
-        pairs = met.select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct()
-        hopeful = materialize(_hopeful(pairs, sets, percent))
+            named = members.join(grouped, members["owner"] == grouped["node"], "left").select("key", "owner", F.coalesce("component", "owner").alias("group"))
+        if last:
+            hopeful = materialize(_all_hopeful(named, sets, percent))
+        else:
+            order = lambda i: F.xxhash64("owner", F.lit(HUBS * turn + i))
+            hubs = named.groupBy("key").agg(
+                F.array(*(F.min_by(F.struct("owner", "group"), order(i)) for i in range(HUBS))).alias("hubs"),
+                (F.min("group") != F.max("group")).alias("open"),
+            )
+            met = named.join(hubs.where("open").select("key", F.explode(F.array_distinct("hubs")).alias("hub")), "key").where(F.col("group") != F.col("hub.group"))
+            pairs = met.select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct()
+            hopeful = materialize(_hopeful(pairs, sets, percent))
         # Only the sets of these pairs are moved; what tells them is broadcast while it is small.
         needed = hopeful.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         needed = F.broadcast(needed) if hopeful.count() <= BROADCAST_PAIRS else needed
         new = materialize(_similar(hopeful, sets.join(needed, "key", "left_semi"), percent))
         turn += 1
-        if new.isEmpty():
+        found = not new.isEmpty()
+        if found:
+            links = new if links is None else links.union(new)
+            grouped = components(links)
+        if last:
             break
-        links = new if links is None else links.union(new)
-        grouped = components(links)
+        last = not found
     alike = signed.join(first, "content", "left").withColumn("node", F.coalesce("first", "key"))
     if grouped is not None:
         alike = alike.join(grouped, "node", "left").withColumn("node", F.coalesce("component", "node"))

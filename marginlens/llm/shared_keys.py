@@ -24,7 +24,8 @@ _FIELDS = {"keys": np.uint64, "owners": np.int64, "places": np.int32, "states":
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _buckets(spark: SparkSession) -> int:
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets into which keys are dealt."""
     return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -57,7 +58,7 @@ def repeated(df: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries
     places (int32) and whether each asks (bool) or only answers others.  ``first``
     is true for at most one entry of a key, and for one if all its entries ask.
     """
-    buckets = _buckets(df.sparkSession)
+    buckets = bucket_count(df.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -54,6 +54,22 @@ def test_whole_corpus_matches_all_pairs(spark, sf0001):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute(rows)
 
 
+def test_a_pair_is_found_among_many_texts_with_one_passage(spark):
+    passage = [f"shared{i}" for i in range(184)]
+    text = lambda i, own: " ".join([*passage, *(f"own{i}x{j}" for j in range(own))])
+    rows = [(i, text(i, 70)) for i in range(3000)] + [(5000, text(5000, 5)), (5001, text(5001, 5))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i for i, _ in rows} | {5001: 5000}
+
+
+def test_tiles_cover_every_pair_of_a_signature(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 3)
+    sketches = spark.createDataFrame([(i, 100, [0] * 8) for i in range(20)], "key long, size long, sketch array<long>")
+    named = spark.createDataFrame([(7, i, i // 2) for i in range(20)], "key long, owner long, group long")
+    got = {tuple(r) for r in near_duplicates._all_hopeful(named, sketches, 75).collect()}
+    assert got == {(i, j) for i, j in combinations(range(20), 2) if i // 2 != j // 2}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
