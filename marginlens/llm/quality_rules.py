@@ -6,11 +6,14 @@ cutoff must stay: it may reject at most ``k`` of the ``n`` good ones, ``k`` bein
 the largest count for which an exact binomial test still excludes, at the
 corrected level, a true loss above the rule's share of ``max_loss``.  Any higher
 cutoff keeps the guarantee, so the one that best parts bad from good is taken.
-A stratum with too few labels for a proof gets no cutoff and loses nothing.
+Strata with too few labels for a proof are pooled into one with its own bound; if
+all labels together are too few, there is no cutoff and nothing is lost.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,10 +103,23 @@ def allowed_rejections(n: Column, loss: float, level: float) -> Column:
     return F.aggregate(upto, start, step, lambda s: s["k"])
 
 
-def strata(labelled: DataFrame, by: str) -> DataFrame:
-    """The strata with most labels, at most MAX_STRATA rows; the rest share OTHERS."""
-    counts = labelled.where(F.col(by).isNotNull()).groupBy(F.col(by).alias("stratum")).count()
-    return counts.orderBy(F.desc("count"), "stratum").limit(MAX_STRATA).select("stratum")
+def strata(labelled: DataFrame, by: str, good: str, loss: float, error: float) -> tuple[list[str], int]:
+    """The strata with cutoffs of their own, and their number with the pooled rest.
+
+    As many as possible, those with most good labels, such that each of them and the
+    rest has enough for a proof of ``loss`` at an even part of ``error``.  Only
+    numbers of labels decide, no scores, so the proofs hold.
+    """
+    counts = labelled.where(F.col(good).isNotNull()).groupBy(F.col(by).cast("string").alias("stratum")).agg(F.count_if(good).alias("good"), F.count("*").alias("n"))
+    all_good, n = counts.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    top = counts.where("stratum is not null").orderBy(F.desc("good"), "stratum").limit(MAX_STRATA).collect()
+    for size in range(len(top), 0, -1):
+        own = top[:size]
+        pooled = n > sum(row["n"] for row in own)
+        least = min(own[-1]["good"], all_good - sum(row["good"] for row in own) if pooled else all_good)
+        if least * math.log(1 - loss) <= math.log(error / (size + pooled)):
+            return [row["stratum"] for row in own], size + pooled
+    return [], 1
 
 
 def fit_cutoffs(
@@ -114,16 +130,16 @@ def fit_cutoffs(
     ``labelled`` holds the rule scores, the stratum and a boolean ``good``.  With
     probability 1 - ``error``, for all strata at once, at most ``max_loss`` of the
     good documents of each are rejected: both are divided evenly among the rules,
-    and the error among the strata too.  Among the permitted cutoffs, the one with
+    and the error among the strata too.  Strata with too few good labels count as one,
+    OTHERS.  Among the permitted cutoffs, the one with
     the greatest (share of bad rejected) - ``cost`` * (share of good rejected)
     wins, then the highest.  Rows with a null label are ignored.
     """
-    known = strata(labelled, stratum)
+    known, n_strata = strata(labelled, stratum, good, max_loss / len(RULES), error / len(RULES))
     rows = (
         labelled.where(F.col(good).isNotNull())
-        .join(F.broadcast(known), F.col(stratum) == known["stratum"], "left")
         .select(
-            F.coalesce(known["stratum"], F.lit(OTHERS)).alias("stratum"),
+            F.when(F.col(stratum).isin(known), F.col(stratum)).otherwise(OTHERS).alias("stratum"),
             F.col(good).alias("good"),
             F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.ceil(F.col(r) * STEPS).alias("bin")) for r in RULES))).alias("x"),
         )
@@ -142,7 +158,7 @@ def fit_cutoffs(
         F.sum("good").over(cell).alias("n_good"),
         F.sum("bad").over(cell).alias("n_bad"),
     )
-    level = error / (len(RULES) * (MAX_STRATA + 1))
+    level = error / (len(RULES) * n_strata)
     limits = totals.groupBy("stratum", "rule").agg(F.first("n_good").alias("n")).select(
         "stratum", "rule", allowed_rejections(F.col("n"), max_loss / len(RULES), level).alias("allowed")
     )

@@ -61,6 +61,18 @@ def test_cutoffs_lose_few_good_documents_and_catch_bad_ones(spark):
         assert lost <= 0.01 / len(quality_rules.RULES) and caught > 0.8
 
 
+def test_languages_with_few_labels_are_pooled(spark):
+    def cutoffs(sizes: dict) -> dict:
+        rows = [(lang, i % 5 != 0, 0.01 if i % 5 else 0.5, 0.0, 0.0, 0.0) for lang, n in sizes.items() for i in range(n)]
+        schema = "lang string, good boolean, " + ", ".join(f"{rule} double" for rule in quality_rules.RULES)
+        return quality_rules.fit_cutoffs(spark.createDataFrame(rows, schema))
+
+    # 0.8 of the rows are good; a proof takes 1753 good labels for one stratum, 2030 each for two.
+    for sizes, names in (({"en": 2600, "de": 500, None: 50}, {"(others)"}), ({"en": 2600, "de": 1300, "fr": 1300}, {"en", "(others)"}), ({"en": 1000}, set())):
+        got = cutoffs(sizes)
+        assert set(got) == names and all(0.01 <= x["symbol_share"] < 0.5 for x in got.values())
+
+
 def test_without_labels_only_the_base_rule_decides(documents, nothing):
     measured = documents.select("lang", quality_rules.measures(F.col("text")).alias("m"))
     empty = measured.limit(0).select("lang", F.lit(True).alias("good"), "m.*")
