@@ -37,15 +37,18 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the order in which training reads them, sources at their target weights."""
+    """The documents with the slot and start by which training reads them, sources at their target weights."""
     weights = source_mix.tempered(source_mix.volumes(docs))
-    return source_mix.mix(docs, weights).orderBy("mix.slot", "mix.start").drop("mix")
+    return source_mix.mix(docs, weights).select(*docs.columns, "mix.slot", "mix.start")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document, in the order of slot and start."""
     ranks = byte_pairs.read_ranks(byte_pairs.default_rank_file())
-    return byte_pairs.encode(docs, ranks).withColumn("n_tokens", F.size("token_ids"))
+    # Files are not read back in the order in which they were written, so each row carries its place.
+    placed = docs.select(F.struct("doc_id", "slot", "start").alias("place"), "text")
+    encoded = byte_pairs.encode(placed, ranks, "place").select("place.*", "token_ids", F.size("token_ids").alias("n_tokens"))
+    return encoded.orderBy("slot", "start")
 
 
 STAGES = [
