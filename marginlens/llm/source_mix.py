@@ -4,22 +4,22 @@ Each source's documents, in a keyed random order, are cut into blocks of equal
 text volume.  Block ``j`` of a source of weight ``w`` may be served from slot
 ``floor(j / w)`` on and must be by slot ``ceil((j + 1) / w)``; serving the
 released block with the earliest deadline keeps every source less than one block
-from its weighted share.  Weights are whole shares of a period, so one period's
-timetable says where every block of any later period goes.
+from its weighted share.  Weights are taken exactly, however long the corpus.  The
+timetable is drawn up block by block; of a block it holds numbers only, no text.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots of a timetable; weights are rounded to whole shares of it.
-PERIOD = 1000
-#: Sources scheduled on their own at most, by volume; the rest are served as one.
-MAX_SOURCES = 200
+#: Under this name go documents without a source, and those of sources without a weight.
 OTHERS = "(others)"
 #: Characters of text in a block.
 BLOCK_CHARS = 1 << 16
@@ -27,55 +27,43 @@ BLOCK_CHARS = 1 << 16
 PARTS = 4096
 
 
-def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Positive weights as whole numbers of slots that add up to ``period``.
+def timetable(weights: dict[str, float], blocks: dict[str, int]) -> pa.Table:
+    """(source, block, release, deadline, slot) of every block, earliest deadline first.
 
-    Largest remainders are rounded up, and every source gets one slot at least.
+    A source has ``blocks`` many; the slots it would need after those are free for
+    others, but none of them is served before its release.
     """
-    total = sum(weights.values())
-    exact = {name: weight / total * period for name, weight in weights.items()}
-    shares = {name: max(1, int(x)) for name, x in exact.items()}
-    order = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], name))
-    while (left := period - sum(shares.values())) > 0:
-        for name in order[:left]:
-            shares[name] += 1
-    while sum(shares.values()) > period:
-        shares[max(shares, key=lambda name: (shares[name] - exact[name] if shares[name] > 1 else -1.0, name))] -= 1
-    return shares
-
-
-def timetable(shares: dict[str, int]) -> dict[str, list[int]]:
-    """For each source, the slots of one period that serve its blocks, earliest deadline first."""
-    period = sum(shares.values())
-    slots: dict[str, list[int]] = {name: [] for name in shares}
-    waiting = [(0, name) for name in sorted(shares)]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str]] = []
-
-    def times(name: str) -> tuple[int, int]:
-        j, weight = len(slots[name]), Fraction(shares[name], period)
-        return int(j / weight), -int(-(j + 1) // weight)
-
-    for slot in range(period):
+    names = sorted(weights)
+    exact = [Fraction(weights[name]) for name in names]
+    scale = math.lcm(*(x.denominator for x in exact))
+    shares = [int(x * scale) for x in exact]
+    total = sum(shares)
+    left = [blocks.get(name, 0) for name in names]
+    served = [0] * len(names)
+    out = np.empty((5, sum(left)), dtype=np.int64)
+    waiting = [(0, i) for i in range(len(names)) if left[i]]
+    ready: list[tuple[int, int, int]] = []
+    slot = 0
+    for n in range(out.shape[1]):
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            name = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (times(name)[1], name))
-        name = heapq.heappop(ready)[1]
-        slots[name].append(slot)
-        if len(slots[name]) < shares[name]:
-            heapq.heappush(waiting, (times(name)[0], name))
-    return slots
+            release, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(served[i] + 1) * total // shares[i]), i, release))
+        deadline, i, release = heapq.heappop(ready)
+        out[:, n] = i, served[i], release, deadline, slot
+        served[i] += 1
+        if served[i] < left[i]:
+            heapq.heappush(waiting, (served[i] * total // shares[i], i))
+        slot += 1
+    source = pa.array(names, pa.string()).take(pa.array(out[0]))
+    return pa.table({"source": source, **dict(zip(("block", "release", "deadline", "slot"), out[1:], strict=True))})
 
 
 def volumes(df: DataFrame, source_col: str = "source", text_col: str = "text") -> dict[str, int]:
-    """Characters of the MAX_SOURCES largest sources, and of all others together."""
+    """Characters of every source; one row a source is collected."""
     chars = F.sum(F.length(F.coalesce(text_col, F.lit(""))) + 1)
-    sizes = df.groupBy(F.coalesce(source_col, F.lit(OTHERS)).alias("source")).agg(chars.alias("chars"))
-    top = {r["source"]: r["chars"] for r in sizes.orderBy(F.desc("chars"), "source").limit(MAX_SOURCES).collect()}
-    rest = sizes.where(~F.col("source").isin(list(top))).agg(F.sum("chars")).first()[0] if len(top) == MAX_SOURCES else 0
-    if rest:
-        top[OTHERS] = top.get(OTHERS, 0) + rest
-    return top
+    return dict(df.groupBy(F.coalesce(source_col, F.lit(OTHERS)).alias("source")).agg(chars.alias("chars")).collect())
 
 
 def tempered(sizes: dict[str, int], power: float = 0.5) -> dict[str, float]:
@@ -84,10 +72,6 @@ def tempered(sizes: dict[str, int], power: float = 0.5) -> dict[str, float]:
     return {name: x / sum(raised.values()) for name, x in raised.items()}
 
 
-def _named(values: dict[str, object]) -> Column:
-    return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
-
-
 def mix(
     df: DataFrame,
     weights: dict[str, float],
@@ -102,46 +86,39 @@ def mix(
     Ordered by ``mix.slot``, then ``mix.start``, the sources come at ``weights``.
     Sources not named there, null among them, are served together as one, which
     needs a weight under OTHERS; without one they get the smallest weight given.
-    A document belongs to the block in which it starts.  Slots of a source that has
-    run out stay empty, so the others go on at the same ratio to each other.  No
+    A document belongs to the block in which it starts.  Once a source has run out,
+    slots may stay empty, so the others go on at the same ratio to each other.  No
     row is dropped or repeated; equal rows keep separate places.
     """
-    if not weights:
-        weights = {OTHERS: 1.0}
-    shares = whole_shares(weights if OTHERS in weights else {**weights, OTHERS: min(weights.values())})
-    slots = timetable(shares)
-    period = sum(shares.values())
+    spark = df.sparkSession
     row = F.struct(*(F.col(f"`{name}`") for name in df.columns)).alias("row")
-    group = F.when(F.col(source_col).isin(list(shares)), F.col(source_col)).otherwise(OTHERS)
+    named = F.broadcast(spark.createDataFrame(pa.table({"named": pa.array(list(weights), pa.string())})))
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     placed = df.select(
         row,
-        group.alias("source"),
+        F.col(source_col).cast("string").alias("own"),
         key.alias("key"),
         F.shiftrightunsigned(key, 52).cast("int").alias("part"),
         (F.length(F.coalesce(text_col, F.lit(""))) + 1).cast("long").alias("chars"),
     )
+    placed = placed.join(named, placed["own"] == named["named"], "left").withColumn("source", F.coalesce("named", F.lit(OTHERS))).drop("own", "named")
     parts = placed.groupBy("source", "part").agg(F.sum("chars").alias("chars"))
+    blocks = {name: -(-chars // block_chars) for name, chars in parts.groupBy("source").agg(F.sum("chars")).collect()}
+    if OTHERS in blocks and OTHERS not in weights:
+        weights = {**weights, OTHERS: min(weights.values(), default=1.0)}
+    slots = spark.createDataFrame(timetable(weights, blocks))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # At most (MAX_SOURCES + 1) * PARTS rows of three numbers, whatever the corpus.
-    offsets = parts.select("source", "part", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset"))
+    # At most PARTS rows a source, whatever the corpus, each with the places of the blocks that it touches.
+    offsets = parts.select("source", "part", "chars", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset"))
+    at = lambda x: F.floor(x / block_chars)
+    touched = offsets.withColumn("block", F.explode(F.sequence(at(F.col("offset")), at(F.col("offset") + F.col("chars") - 1))))
+    place = F.struct("block", "release", "deadline", "slot")
+    offsets = touched.join(slots, ["source", "block"]).groupBy("source", "part", "offset").agg(F.sort_array(F.collect_list(place)).alias("places"))
     inside = Window.partitionBy("source", "part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     started = (
         placed.withColumn("inside", F.coalesce(F.sum("chars").over(inside), F.lit(0)))
         .join(offsets, ["source", "part"])
         .withColumn("start", F.col("offset") + F.col("inside"))
-        .withColumn("block", F.floor(F.col("start") / block_chars))
+        .withColumn("place", F.get("places", (at(F.col("start")) - at(F.col("offset"))).cast("int")))
     )
-    share = F.element_at(_named(shares), F.col("source")).cast("long")
-    in_period = F.element_at(F.from_json(F.lit(_json(slots)), "map<string,array<int>>"), F.col("source"))
-    j = F.col("block")
-    slot = F.floor(j / share) * period + F.get(in_period, (j % share).cast("int"))
-    release, deadline = F.floor(j * period / share), F.ceil((j + 1) * period / share)
-    place = F.struct("source", j.alias("block"), release.alias("release"), deadline.alias("deadline"), slot.alias("slot"), "start")
-    return started.select("row", place.alias("mix")).select("row.*", "mix")
-
-
-def _json(slots: dict[str, list[int]]) -> str:
-    import json
-
-    return json.dumps(slots)
+    return started.select("row", F.struct("source", "place.*", "start").alias("mix")).select("row.*", "mix")
