@@ -219,10 +219,15 @@ def score(
     sent = spark.sparkContext.broadcast(pieces)
 
     def shares(counts: list[np.ndarray], spelled: np.ndarray) -> list[np.ndarray]:
-        """A word's probability in each part: its own discounted share, then that of all, then the lattice."""
-        levels = [np.maximum(c - d, 0) / max(size, 1) for c, d, size in zip(counts, discounts, tokens, strict=True)]
-        every = levels[0] + freed[0] * spelled
-        return [level + f * every for level, f in zip(levels[1:], freed[1:], strict=True)] or [every]
+        """Log10 of a word's probability in each part: its own discounted share, then that of all, then the lattice.
+
+        ``spelled`` is a natural log, as long words have likelihoods below any float.
+        """
+        with np.errstate(divide="ignore"):
+            levels = [np.log(np.maximum(c - d, 0) / max(size, 1)) for c, d, size in zip(counts, discounts, tokens, strict=True)]
+            backed_off = np.log(freed)
+        every = np.logaddexp(levels[0], backed_off[0] + spelled)
+        return [x / math.log(10) for x in [np.logaddexp(level, f + every) for level, f in zip(levels[1:], backed_off[1:], strict=True)] or [every]]
 
     parts_n = max(1, len(parts))
     logs = [f"log_{k}" for k in range(parts_n)]
@@ -232,8 +237,8 @@ def score(
             held, counts = batch.column(0).to_pylist(), [c.to_numpy().astype(float) for c in batch.columns[1:]]
             stops = np.cumsum([len(w) for w in held])
             hashes = span_hashes(np.frombuffer(b"".join(held), dtype=np.uint8), np.append(0, stops[:-1]), stops) if held else np.empty(0, np.uint64)
-            spelled = np.exp(np.maximum(lattice(held, sent.value)[0], -600)) * (1 - END_SHARE)
-            found = [pa.array(np.log10(share).astype(np.float32)) for share in shares(counts, spelled)]
+            spelled = lattice(held, sent.value)[0] + math.log(1 - END_SHARE)
+            found = [pa.array(share.astype(np.float32)) for share in shares(counts, spelled)]
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(1), *found], names=["hash", "count", *logs])
 
     weighed = materialize(words.mapInArrow(weigh, "hash long, count long, " + ", ".join(f"{name} float" for name in logs)))
@@ -241,7 +246,7 @@ def score(
     limit = max(1.0, n * FREQUENT)
     top = weighed.where(F.col("count") >= limit).toArrow().sort_by("hash")
     frequent = spark.sparkContext.broadcast([top[name].to_numpy() for name in ("hash", "count", *logs)])
-    end_logs = [math.log10(x[0]) for x in shares([np.array([end + d]) for end, d in zip(ends, discounts, strict=True)], np.array([END_SHARE]))]
+    end_logs = [float(x[0]) for x in shares([np.array([end + d]) for end, d in zip(ends, discounts, strict=True)], np.log([END_SHARE]))]
     end_base = math.log10(texts + ADDED)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

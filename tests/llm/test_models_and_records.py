@@ -27,6 +27,14 @@ def test_likelihood_takes_odd_rows(documents, nothing):
     assert subword_lm.score(nothing.selectExpr("*", "true AS trains"), ranks, "trains").count() == 0
 
 
+def test_longer_unseen_words_are_less_likely(spark):
+    rng = random.Random(2)
+    junk = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=4000))
+    rows = spark.createDataFrame([(n, junk[:n], False) for n in (1000, 2000, 4000)] + [(0, "some plain words to learn from", True)], "doc_id long, text string, trains boolean")
+    got = {r["doc_id"]: r["score"] for r in subword_lm.score(rows, byte_pairs.read_ranks(byte_pairs.default_rank_file()), "trains").collect()}
+    assert 1.8 < got[2000] / got[1000] < 2.2 and 1.8 < got[4000] / got[2000] < 2.2
+
+
 def test_records_refer_to_their_page(spark):
     page = '<html lang="en"><title>T &amp; U</title><script>var t="</p>";</script><p>One <b>two</b><br>three &lt;4&gt;</p><a href="/x">go</a>'
     rows = spark.createDataFrame([(1, "http://a.test/", page), (2, None, None), (3, "http://b.test/", "")], "page_id long, url string, html string")
