@@ -5,6 +5,9 @@ the same one everywhere, without a lookup table or a shuffle of texts.  Numbers
 are permuted: different numbers of one format can never meet.  Addresses, secrets
 and names are drawn from keyed digests, where two could meet; ``settle`` looks for
 that over the whole corpus and redraws, from a wider range, until none do.
+
+A person is known by a title.  Given name and surname have surrogates of their own,
+which also replace them where the same text repeats them without the title.
 """
 
 from __future__ import annotations
@@ -36,16 +39,17 @@ SYLLABLES = {
 }
 
 _TITLES = "|".join((*MALE_TITLES, *FEMALE_TITLES))
+_NAME = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
 #: What each kind of entity looks like; where several fit at one place, the first does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+'-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?:(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}|AKIA[0-9A-Z]{16}|[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?![\p{L}\p{N}])",
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4} ?[0-9][A-Z0-9][0-9]{2} ?[0-9]{3}[A-Z0-9]?(?: ?[A-Z0-9]{4}){0,5}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+)?",
+    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})(?![\p{L}\p{N}])",
+    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME}(?: {_NAME})?",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: Texts without any of these hold no entity, which is quick to see.
@@ -150,21 +154,41 @@ def _secret(entity: Column, key: str, attempt: int) -> Column:
     return F.concat(head, F.when(entity.rlike("[a-z]{2}|[0-9a-f]{32}"), body).otherwise(F.upper(body)))
 
 
-def _name(entity: Column, key: str, attempt: int) -> Column:
-    """The title stays; given name by its gender and script, surname from keyed syllables."""
-    title = F.regexp_extract(entity, rf"^(?:{_TITLES})\.? ", 0)
+def _person(entity: Column) -> Column:
+    """Struct of title, whether it is a man's, given name (null if there is none) and surname."""
+    title = F.regexp_extract(entity, rf"^((?:{_TITLES})\.? )", 1)
+    names = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
     male = entity.rlike(rf"^(?:{'|'.join(MALE_TITLES)})\.? ")
-    drawn = _digest(key, attempt, "name", entity)
-    digit = lambda i: F.conv(F.substring(drawn, i, 1), 16, 10).cast("int")
+    given = F.when(F.size(names) > 1, F.get(names, F.lit(0)))
+    return F.struct(title.alias("title"), male.alias("male"), given.alias("given"), F.get(names, F.size(names) - 1).alias("surname"))
+
+
+def _drawn_name(name: Column, key: str, attempt: int, label: Column | str, start: Callable[[str, Column], Column], syllables: int) -> Column:
+    """``start`` and so many keyed syllables, in the script of ``name``."""
+    digit = lambda drawn, i: F.conv(F.substring(drawn, i, 1), 16, 10).cast("int")
+
+    def spelled(drawn: Column) -> Column:
+        tail = lambda script: [F.get(F.array(*map(F.lit, SYLLABLES[script])), digit(drawn, i)) for i in range(2, 2 + syllables)]
+        whole = lambda script: F.concat(start(script, digit(drawn, 1)), *tail(script))
+        return F.initcap(F.when(name.rlike(r"\p{IsCyrillic}"), whole("cyrillic")).otherwise(whole("latin")))
 
-    def spelled(script: str) -> Column:
-        pick = lambda gender: F.get(F.array(*map(F.lit, GIVEN_NAMES[script, gender])), digit(1))
-        surname = F.initcap(F.concat(*(F.get(F.array(*map(F.lit, SYLLABLES[script])), digit(i)) for i in range(2, 6 + attempt))))
-        two = F.size(F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), "[ -]")) > 1
-        return F.when(two, F.concat(F.when(male, pick("male")).otherwise(pick("female")), F.lit(" "), surname)).otherwise(surname)
+    return bind(_digest(key, attempt, label, F.lower(name)), spelled)
 
-    cyrillic = F.substring(entity, F.length(title) + 1, F.length(entity)).rlike(r"\p{IsCyrillic}")
-    return F.concat(title, F.when(cyrillic, spelled("cyrillic")).otherwise(spelled("latin")))
+
+def _surname(name: Column, key: str, attempt: int) -> Column:
+    return _drawn_name(name, key, attempt, "surname", lambda script, i: F.lit(""), 4 + attempt)
+
+
+def _given(name: Column, male: Column, key: str, attempt: int) -> Column:
+    """A given name of the same gender and script; later attempts lengthen it."""
+    pick = lambda script, gender, i: F.get(F.array(*map(F.lit, GIVEN_NAMES[script, gender])), i)
+    return _drawn_name(name, key, attempt, "given", lambda script, i: F.when(male, pick(script, "male", i)).otherwise(pick(script, "female", i)), attempt)
+
+
+def _name(entity: Column, key: str, attempt: int) -> Column:
+    """The title stays; given name and surname have each its own surrogate."""
+    given = lambda p: F.when(p["given"].isNull(), "").otherwise(F.concat(_given(p["given"], p["male"], key, attempt), F.lit(" ")))
+    return bind(_person(entity), lambda p: F.concat(p["title"], given(p), _surname(p["surname"], key, attempt)))
 
 
 def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
@@ -184,26 +208,61 @@ def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
     return bind(kind_of(entity), by_kind)
 
 
+def _is_name(entity: Column) -> Column:
+    return entity.rlike(f"^(?:{PATTERNS['name']})$")
+
+
+def _normal(entity: Column) -> Column:
+    """One spelling for all ways to write an entity that have one surrogate."""
+    untitled = F.lower(F.regexp_replace(entity, rf"^(?:{_TITLES})\.? ", ""))
+    octets = F.regexp_replace(entity, r"(?<![0-9])0+(?=[0-9])", "")
+    return F.when(entity.contains("@"), F.lower(entity)).when(_is_name(entity), untitled).when(kind_of(entity) == "ip", octets).otherwise(entity)
+
+
 def settle(df: DataFrame, key: str, text_col: str = "text", attempts: int = 8) -> int:
     """The first attempt under which no two different entities of the corpus share a surrogate.
 
-    Only entities are shuffled, each once a task.  Raises if no attempt will do.
+    Surnames are compared on their own too, as texts repeat them alone.  Only
+    entities are shuffled, each once a task.  Raises if no attempt will do.
     """
-    found = materialize(df.select(F.explode(entities(F.col(text_col))).alias("entity")).distinct())
+    found = df.select(F.explode(entities(F.col(text_col))).alias("entity")).distinct()
+    # A surname alone is looked at as that of a man; its surrogate is the same for all.
+    alone = F.concat(F.lit(f"{MALE_TITLES[0]} "), _person(F.col("entity"))["surname"])
+    found = materialize(found.select(F.explode(F.when(_is_name(F.col("entity")), F.array("entity", alone)).otherwise(F.array("entity"))).alias("entity")).distinct())
     for attempt in range(attempts):
-        spelled = F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity"))
-        pairs = found.select(spelled.alias("entity"), surrogate(F.col("entity"), key, attempt).alias("surrogate")).distinct()
+        made = F.regexp_replace(surrogate(F.col("entity"), key, attempt), rf"^(?:{_TITLES})\.? ", "")
+        pairs = found.select(_normal(F.col("entity")).alias("entity"), made.alias("surrogate")).distinct()
         if pairs.groupBy("surrogate").count().where("count > 1").isEmpty():
             return attempt
     raise ValueError(f"different entities still share surrogates after {attempts} attempts; use another key")
 
 
+def _known_names(found: Column, key: str, attempt: int) -> Column:
+    """(word, surrogate) of the surnames and given names among a text's entities."""
+    pair = lambda word, made: F.struct(word.alias("word"), made.alias("surrogate"))
+    people = F.transform(F.array_distinct(F.filter(found, _is_name)), _person)
+    surnames = F.transform(people, lambda p: pair(p["surname"], _surname(p["surname"], key, attempt)))
+    given = F.transform(F.filter(people, lambda p: p["given"].isNotNull()), lambda p: pair(p["given"], _given(p["given"], p["male"], key, attempt)))
+    return F.concat(surnames, given)
+
+
 def replace(text: Column, key: str, attempt: int = 0) -> Column:
     """The text with every entity replaced; null stays null, other text stays as it is."""
 
-    def joined(found: Column) -> Column:
-        gaps = F.split(text, ANY, -1)
-        pieces = F.transform(gaps, lambda gap, i: F.concat(gap, F.when(i < F.size(found), surrogate(F.get(found, i), key, attempt)).otherwise("")))
-        return F.when(F.size(found) == 0, text).otherwise(F.array_join(pieces, ""))
+    def joined(found: Column, known: Column, pattern: Column) -> Column:
+        gaps = F.split(text, pattern, -1)
+        again = lambda entity: F.get(F.filter(known, lambda k: k["word"] == entity), F.lit(0))["surrogate"]
+        put = lambda entity: F.coalesce(again(entity), surrogate(entity, key, attempt))
+        pieces = F.transform(gaps, lambda gap, i: F.concat(gap, F.when(i < F.size(found), put(F.get(found, i))).otherwise("")))
+        return F.array_join(pieces, "")
+
+    def with_names(x: Column) -> Column:
+        words = F.array_join(F.transform(x["known"], lambda k: k["word"]), "|")
+        pattern = F.when(F.size(x["known"]) == 0, F.lit(ANY)).otherwise(F.concat(F.lit(ANY + r"|(?<!\p{L})(?:"), words, F.lit(r")(?!\p{L})")))
+        every = lambda p: F.when(F.size(x["known"]) == 0, x["found"]).otherwise(F.regexp_extract_all(text, p, F.lit(0)))
+        return bind(F.struct(pattern.alias("pattern"), every(pattern).alias("found")), lambda y: joined(y["found"], x["known"], y["pattern"]))
+
+    def replaced(found: Column) -> Column:
+        return F.when(F.size(found) == 0, text).otherwise(bind(F.struct(found.alias("found"), _known_names(found, key, attempt).alias("known")), with_names))
 
-    return F.when(text.isNotNull(), bind(entities(text), joined))
+    return F.when(text.isNotNull(), bind(entities(text), replaced))

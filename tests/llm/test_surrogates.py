@@ -28,6 +28,27 @@ def test_formats_stay_and_values_go(spark):
     assert found and luhn(found[1])
 
 
+def test_people_keep_one_surrogate_in_every_mention(spark):
+    # Made-up people.
+    texts = ["Mr. John Smith met Mr John Smith. Mr. Smith left; John Smith's car and Smith stayed.", "Mr. Smith and Mr. Bob Jones", "Smithson, John"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    attempt = surrogates.settle(rows, "key")
+    out = dict(rows.select("doc_id", surrogates.replace(F.col("text"), "key", attempt)).collect())
+    found = re.fullmatch(r"Mr\. (\w+) (\w+) met Mr \1 \2\. Mr\. \2 left; \1 \2's car and \2 stayed\.", out[0])
+    assert found and found[1] != "John" and found[2] != "Smith"
+    assert out[1].startswith(f"Mr. {found[2]} and Mr. ") and "Jones" not in out[1] and out[2] == texts[2]
+
+
+def test_common_spellings_of_numbers_are_found(spark):
+    # Made-up numbers.
+    texts = ["NL91 ABNA 0417 1643 00", "GB29NWBK60161331926819", "NO93 8601 1117 947", "555 123 4567", "1.2.3.4", "01.2.3.4"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    attempt = surrogates.settle(rows, "key")
+    for text, kind, made in rows.select("text", surrogates.kind_of(F.col("text")), surrogates.replace(F.col("text"), "key", attempt)).collect():
+        assert made != text and kind == ("ip" if "." in text else "phone" if text[0] == "5" else "iban")
+        assert kind == "ip" or re.sub("[0-9]", "0", made) == re.sub("[0-9]", "0", text)
+
+
 def test_digit_strings_are_permuted(spark):
     for digits in (2, 3):
         every = spark.range(10**digits).select(F.lpad(F.col("id").cast("string"), digits, "0").alias("d"))
