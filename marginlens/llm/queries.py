@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginlens.llm import (
     byte_pairs,
+    merkle,
     near_duplicates,
     quality_rules,
     repeated_passages,
@@ -132,3 +133,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
     cutoffs = quality_rules.fit_cutoffs(documents.join(labels, "doc_id").select("lang", "good", "measured.*"))
     return documents.select("doc_id", "measured.*", quality_rules.verdict(F.col("measured"), F.col("lang"), cutoffs).alias("kept"))
+
+
+def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a tree over all, tried on a copy in which every third text lost its capitals."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = [*columns[:-1], F.translate("text", capitals, capitals.lower())]
+    leaves = _table(spark, folder, "documents").select(
+        "doc_id", "lang", merkle.leaf(columns).alias("leaf"), F.when(_remainder(3) == 0, merkle.leaf(altered)).alias("altered")
+    )
+    proved = merkle.prove(leaves, "leaf", "lang", "doc_id").select("row.*", "subroot", "root", "path")
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
