@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, return.
@@ -27,3 +27,9 @@ def free_name(taken: list[str], wanted: str) -> str:
     while wanted.lower() in lower:
         wanted = f"_{wanted}"
     return wanted
+
+
+def shards(df: DataFrame, text_col: str, each: int) -> int:
+    """Groups into which to deal what tasks gather from the texts: one for every ``each`` bytes, and for each shuffle partition."""
+    size = df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // each))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from marginlens.llm import (
     byte_pairs,
+    collocations,
     merkle,
     near_duplicates,
     quality_rules,
+    repeated_lines,
     repeated_passages,
     source_mix,
     subword_lm,
@@ -148,3 +150,14 @@ def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once lines that others share are gone."""
+    rest = repeated_lines.remove_shared_lines(_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.mine(_table(spark, folder, "documents"))
