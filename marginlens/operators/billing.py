@@ -2,30 +2,26 @@
 
 - :func:`expand_months` gives one row per subscription and month start.
 - :func:`bill_subscriptions` prices each subscription-month at list price less
-  discount, with an optional normal noise and a floor.
+  discount, with a floor.
 - :func:`billing_leakage` compares billed invoices per calendar month with the
   expected bills of the subscriptions in force.
 - :func:`bill_overage` prices the users beyond those that the plans include.
 - :func:`billing_drift` finds runs of consecutive months billed away from the
   price list.
-
-Random draws come from a hash of (seed, column tag, subscription, month), so
-they do not change with partitioning or row order.
+- :func:`uncovered_billing` finds what was billed while no subscription was in force.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import dec
 
 PERIOD_START = dt.date(2022, 1, 1)
 PERIOD_END = dt.date(2024, 12, 1)
-NOISE_SD = 0
 FLOOR = 100
 
 
@@ -43,33 +39,18 @@ def expand_months(subscriptions: DataFrame, start: dt.date = PERIOD_START, end:
     return _with_months(subscriptions, start, end, "subscription_id", "account_id")
 
 
-def _uniform(seed: int, tag: str, *keys: Column) -> Column:
-    """A uniform draw in (0, 1) from a hash of the seed, a tag and the row keys."""
-    h = F.xxhash64(F.lit(seed), F.lit(tag), *keys)
-    return (F.pmod(h, F.lit(2**53)).cast("double") + F.lit(0.5)) / F.lit(float(2**53))
-
-
-def normal_draw(seed: int, tag: str, *keys: Column) -> Column:
-    """A standard normal draw (Box–Muller) keyed by the row, independent of layout."""
-    u1 = _uniform(seed, f"{tag}:u1", *keys)
-    u2 = _uniform(seed, f"{tag}:u2", *keys)
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-
-
 def bill_subscriptions(
     subscriptions: DataFrame,
     plans: DataFrame,
     start: dt.date = PERIOD_START,
     end: dt.date = PERIOD_END,
-    noise_sd: float = NOISE_SD,
     floor=FLOOR,
-    seed: int = 42,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One invoice per priced subscription and month at the discounted list price.
 
-    amount = max(base_price × (1 − discount_pct / 100) + N(0, noise_sd), floor),
-    rounded half away from zero to cents; exact when ``noise_sd`` is 0.  A NULL
+    amount = max(base_price × (1 − discount_pct / 100), floor), rounded half away
+    from zero to cents.  A NULL
     discount gives a NULL amount; NULL or unknown plans give no invoice.
     ``invoice_id`` is subscription_id × months + month index, unique and stable.
     Columns named in ``keep`` are carried from the subscriptions.
@@ -86,9 +67,6 @@ def bill_subscriptions(
         *keep,
     )
     price = F.col("base_price") * (F.lit(1) - F.col("discount_pct") * dec("0.01"))
-    if noise_sd:
-        noise = (normal_draw(seed, "invoice", F.col("subscription_id"), F.col("month")) * F.lit(float(noise_sd)))
-        price = price + noise.cast("decimal(20,6)")
     amount = F.when(F.col("discount_pct").isNull(), F.lit(None)).otherwise(
         F.round(F.greatest(price, dec(floor)), 2)
     )
@@ -234,3 +212,36 @@ def billing_drift(
         .where(F.col("months") >= min_months)
         .drop("_run")
     )
+
+
+def uncovered_billing(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Every longest run of months that no subscription of an account covers, if an invoice is dated in it.
+
+    A subscription covers the months it touches; a NULL start or end leaves that side
+    open, and one that ends before it starts covers nothing.  The first or last month
+    of a run without beginning or end is NULL.  Invoices are counted by account and
+    month before they meet the runs.
+    """
+    first, last = F.trunc("start_date", "month"), F.trunc("end_date", "month")
+    ever, never = F.lit("0001-01-01").cast("date"), F.lit("9999-12-01").cast("date")
+    covers = F.coalesce(F.col("end_date") >= F.col("start_date"), F.lit(True)) & F.col("account_id").isNotNull()
+    spans = subscriptions.where(covers).select("account_id", F.coalesce(first, ever).alias("first"), F.coalesce(last, never).alias("last"))
+    by_start = Window.partitionBy("account_id").orderBy("first", "last")
+    reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    # A gap lies before each span that starts later than the month after all before it, and one after the last.
+    before = spans.select("account_id", F.add_months(reached, 1).alias("gap_first"), F.add_months("first", -1).alias("gap_last"), (F.col("first") == ever).alias("open"))
+    before = before.where(~F.col("open")).drop("open")
+    after = spans.groupBy("account_id").agg(F.max("last").alias("last")).where(F.col("last") < never)
+    after = after.select("account_id", F.add_months("last", 1).alias("gap_first"), F.lit(None).cast("date").alias("gap_last"))
+    gaps = before.union(after).where(F.coalesce(F.col("gap_first") <= F.col("gap_last"), F.lit(True)))
+    months = invoices.groupBy("account_id", F.trunc("billing_month", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("amount_billed").alias("billed")
+    )
+    bare = spans.select("account_id").distinct()
+    within = (F.col("month") >= F.coalesce("gap_first", ever)) & (F.col("month") <= F.coalesce("gap_last", never))
+    found = months.join(gaps, "account_id").where(within)
+    none = F.lit(None).cast("date")
+    found = found.unionByName(months.join(bare, "account_id", "left_anti").withColumns({"gap_first": none, "gap_last": none}))
+    return found.groupBy("account_id", F.col("gap_first").alias("first_month"), F.col("gap_last").alias("last_month")).agg(
+        F.sum("invoices").alias("invoices"), F.sum("billed").cast("decimal(22,2)").alias("billed")
+    )

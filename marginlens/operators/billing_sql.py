@@ -1,7 +1,7 @@
 """Independent SQL statements of the billing queries, for DuckDB over the inputs.
 
 The test oracle of :mod:`marginlens.operators.billing` over the 36 months
-2022-01 to 2024-12 with no noise and a floor of 100.
+2022-01 to 2024-12 with a floor of 100.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ stopped run leaves the previously stored tables exactly as they were:
 - :func:`append_invoices` appends a batch only if keys, references and
   required columns still hold over old and new rows together.
 - :func:`merge_invoice_batch` recomputes just the account-months a late batch
-  touches and replaces their month partitions of the stored fact.
+  touches and replaces them in the stored fact.
 - :func:`export_fact_csv` writes the stored fact as header CSV files.
 - :func:`run_profitability_reports` refreshes every report from one read of
   the stored fact and commits them together.
@@ -212,6 +212,24 @@ def append_invoices(store: TableStore, batch: DataFrame, accounts: DataFrame | N
     return append_table(store, "invoices", batch, None if accounts is None else {"accounts": accounts})
 
 
+def restated(
+    touched: DataFrame, invoices: DataFrame, support_costs: DataFrame, subscriptions: DataFrame, plans: DataFrame
+) -> DataFrame:
+    """Stored-type fact rows of the account-months ``touched`` (account_id, month), from all their invoices.
+
+    Fails if one of them cannot be stored.  Only the span of the touched dates is read.
+    """
+    within = range_filter(touched, "month")
+    # Invoices are summed before anything is joined, so an account's many invoices never meet in one task.
+    sums = fact_ops.monthly_revenue(invoices.where(within("billing_month"))).alias("i")
+    same = F.col("i.account_id").eqNullSafe(F.col("t.account_id")) & (F.col("i.month") == F.col("t.month"))
+    revenue = sums.join(touched.alias("t"), same, "left_semi")
+    support = support_costs.where(within("support_month"))
+    exact = materialize(fact_ops.profitability_from_revenue(revenue, support, subscriptions, plans))
+    require_storable(exact, may_be_empty=True)
+    return fact_ops.stored_fact(exact)
+
+
 def merge_invoice_batch(
     store: TableStore,
     invoices: DataFrame,
@@ -225,26 +243,15 @@ def merge_invoice_batch(
     ``invoices`` holds every invoice, the batch included (for example the
     stored table after :func:`append_invoices`).  Each account-month of the
     batch is recomputed from all its invoices; new ones are inserted; rows of
-    other account-months are untouched.  The months holding a touched
-    account-month are written anew and published in one commit, so a stopped merge
-    changes nothing and a repeated one gives the same table.  An empty batch
-    changes nothing.  Returns the stored fact.
+    other account-months are carried over.  The merged fact is one new version,
+    published in one commit, so a stopped merge changes nothing and a repeated one
+    gives the same table.  An empty batch changes nothing.  Returns the stored fact.
     """
-    batch = materialize(batch)
-    within = range_filter(batch, "billing_month")
-    touched = batch.select("account_id", F.col("billing_month").alias("month")).distinct()
-    # Invoices are summed before anything is joined, so an account's many invoices never meet in one task.
-    sums = fact_ops.monthly_revenue(invoices.where(within("billing_month"))).alias("i")
-    same = F.col("i.account_id").eqNullSafe(F.col("t.account_id")) & (F.col("i.month") == F.col("t.month"))
-    revenue = sums.join(touched.alias("t"), same, "left_semi")
-    support = support_costs.where(within("support_month"))
-    exact = materialize(fact_ops.profitability_from_revenue(revenue, support, subscriptions, plans))
-    if require_storable(exact, may_be_empty=True):
-        fresh = fact_ops.stored_fact(exact)
-        months = fresh.select("month").distinct()
-        before = store.read(FACT_TABLE).where(within("month")).join(months, "month", "left_semi")
-        kept = before.join(fresh.select("account_id", "month"), ["account_id", "month"], "left_anti")
-        store.replace_months(FACT_TABLE, kept.unionByName(fresh))
+    touched = materialize(batch.select("account_id", F.col("billing_month").alias("month")).distinct())
+    if not touched.isEmpty():
+        fresh = restated(touched, invoices, support_costs, subscriptions, plans)
+        kept = store.read(FACT_TABLE).join(touched, ["account_id", "month"], "left_anti")
+        store.replace({FACT_TABLE: kept.unionByName(fresh)})
     return store.read(FACT_TABLE)
 
 

@@ -13,9 +13,8 @@ stopped at any point leaves readers on either the previous commit or the new
 one, never a mix.  Old versions stay on disk for rollback.  A store has one
 writer at a time.
 
-The stored fact is partitioned by ``month``.  A merge writes the months it
-touches to a new version folder, and the commit lists the month folders that are
-current, old and new, with the new row count (see :meth:`TableStore.replace_months`).
+The stored fact lies in one folder a calendar month, so a filter on ``month`` skips the
+files of other months by the ranges that Parquet keeps of every column.
 """
 
 from __future__ import annotations
@@ -28,7 +27,9 @@ from pyspark.sql import types as T
 
 from marginlens.schemas import FACT_TABLE, SCHEMAS
 
-PARTITIONING = {FACT_TABLE: ("month",)}
+#: Tables in folders by calendar month, and the date column that places a row.
+BY_MONTH = {FACT_TABLE: "month"}
+MONTH_FOLDER = "in_month"
 
 _COMMIT_FIELDS = [
     T.StructField("table_name", T.StringType()),
@@ -80,13 +81,14 @@ class TableStore:
         _, current = self.manifest()
         if table not in current:
             raise KeyError(f"no stored table {table!r} in {self.root}")
-        paths = current[table]["paths"]
-        reader = self.spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else self.spark.read
-        if table in PARTITIONING:
-            return reader.option("basePath", f"{self.root}/data/{table}").parquet(*paths).select(
-                *[f.name for f in SCHEMAS[table].fields]
-            )
-        return reader.parquet(*paths)
+        return self.open(table, current[table])
+
+    def open(self, table: str, entry: dict) -> DataFrame:
+        """The rows of a staged or committed version of ``table``."""
+        if table not in SCHEMAS:
+            return self.spark.read.parquet(*entry["paths"])
+        reader = self.spark.read.schema(SCHEMAS[table]).option("basePath", f"{self.root}/data/{table}")
+        return reader.parquet(*entry["paths"]).select(*SCHEMAS[table].fieldNames())
 
     def row_counts(self) -> DataFrame:
         """``(table_name, rows)`` of the committed tables."""
@@ -111,10 +113,9 @@ class TableStore:
 
     def _write_version(self, table: str, df: DataFrame, rows: int | None = None) -> tuple[str, int]:
         path = f"{self.root}/data/{table}/version={uuid.uuid4().hex}"
-        if table in PARTITIONING:
-            clustered(df, PARTITIONING[table]).write.mode("errorifexists").partitionBy(
-                *PARTITIONING[table]
-            ).parquet(path)
+        if table in BY_MONTH:
+            placed = df.withColumn(MONTH_FOLDER, F.date_format(BY_MONTH[table], "yyyy-MM"))
+            clustered(placed, MONTH_FOLDER).write.mode("errorifexists").partitionBy(MONTH_FOLDER).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
         if rows is None:
@@ -148,48 +149,24 @@ class TableStore:
         self._publish(number + 1, {**current, **written})
         return {t: v["rows"] for t, v in written.items()}
 
-    def append(self, table: str, df: DataFrame) -> int:
-        """Add ``df`` as a new segment of ``table`` and commit; returns rows added."""
-        number, current = self.manifest()
+    def stage_more(self, table: str, df: DataFrame) -> dict:
+        """Write ``df`` as a further segment of ``table``, not yet committed; returns the table's new entry."""
+        _, current = self.manifest()
         if table not in current:
             raise KeyError(f"no stored table {table!r} in {self.root}")
         path, rows = self._write_version(table, df)
-        entry = current[table]
-        self._publish(
-            number + 1,
-            {**current, table: {"paths": entry["paths"] + [path], "rows": entry["rows"] + rows}},
-        )
-        return rows
+        return {"paths": [*current[table]["paths"], path], "rows": current[table]["rows"] + rows}
 
-    def replace_months(self, table: str, df: DataFrame) -> None:
-        """Make ``df`` the content of the months it has rows for, in one commit.
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add ``df`` as a new segment of ``table`` and commit."""
+        self.commit({table: self.stage_more(table, df)})
 
-        ``df`` may read the months it replaces; they stay on disk, and a run that
-        stops before the commit leaves the table as it was.
-        """
-        number, current = self.manifest()
-        entry = current[table]
-        path, added = self._write_version(table, df)
-        fresh = self._month_folders(path)
-        folders = {month: folder for old in entry["paths"] for month, folder in self._month_folders(old).items()}
-        replaced = [folders[month] for month in fresh if month in folders]
-        gone = self.spark.read.parquet(*replaced).count() if replaced else 0
-        paths = [folder for _, folder in sorted({**folders, **fresh}.items())]
-        self._publish(number + 1, {**current, table: {"paths": paths, "rows": entry["rows"] - gone + added}})
-
-    def _month_folders(self, path: str) -> dict[str, str]:
-        """The month folders of a version, or the one folder that ``path`` already is."""
-        if (name := path.rsplit("/", 1)[1]).startswith("month="):
-            return {name: path}
-        months = self.spark.read.parquet(path).select(F.col("month").cast("string")).distinct().collect()
-        return {f"month={r[0]}": f"{path}/month={r[0]}" for r in months}
-
-
-def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Group rows by the partition columns before a partitioned write.
-
-    The REBALANCE hint hash-partitions by those columns and lets adaptive
-    execution split oversized partitions and merge small ones, so each table
-    partition gets a few well-sized files instead of one per task.
+
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Group rows by the partition column before a partitioned write.
+
+    The REBALANCE hint hash-partitions by it and lets adaptive execution split
+    oversized partitions and merge small ones, so each folder gets a few well-sized
+    files instead of one per task.
     """
-    return df.hint("rebalance", *partition_by)
+    return df.hint("rebalance", partition_by)

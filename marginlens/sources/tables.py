@@ -68,9 +68,9 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(folder, table)), table)
 
 
-def read_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All six inputs, keyed by table name."""
-    return {t: read_input(spark, folder, t) for t in INPUT_TABLES}
+def read_inputs(spark: SparkSession, source) -> dict[str, DataFrame]:
+    """All six inputs of a folder or store, keyed by table name."""
+    return {t: read_table(spark, t, source) for t in INPUT_TABLES}
 
 
 def read_table(

@@ -1,4 +1,4 @@
-"""Expected bills and billing leakage against independent SQL; noise properties."""
+"""Expected bills and billing leakage against independent SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from marginlens.operators import billing, billing_sql
 from marginlens.plans import jobs
@@ -49,15 +48,3 @@ def test_bill_edge_cases(spark):
     assert got[(3, dt.date(2024, 2, 1))] is None
     assert bills.select("invoice_id").distinct().count() == 9
 
-
-def test_noise_is_layout_independent_and_centred(spark):
-    plans = spark.createDataFrame([(1, "Basic", Decimal("500.00"), 10, None)], PLANS)
-    subs = spark.createDataFrame(
-        [(i, i, 1, Decimal("0.00"), None, None, "active") for i in range(1, 301)], SUBSCRIPTIONS
-    )
-    first = billing.bill_subscriptions(subs, plans, noise_sd=50)
-    second = billing.bill_subscriptions(subs.repartition(7), plans, noise_sd=50)
-    assert first.exceptAll(second).count() == 0
-    stats = first.agg(F.avg("amount_billed").alias("m"), F.stddev("amount_billed").alias("s")).first()
-    assert float(stats["m"]) == pytest.approx(500, abs=2)
-    assert float(stats["s"]) == pytest.approx(50, rel=0.05)

@@ -60,11 +60,11 @@ def test_no_python_and_no_unpartitioned_window(spark, sf0001, name):
         assert keys.strip(), "window without partition keys"
 
 
-def test_recent_report_prunes_stored_partitions(spark, sf0001, scratch):
+def test_recent_report_skips_older_months(spark, sf0001, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     jobs._store_fact(spark, sf0001, store)
     df = reports.recent_performance(store.read("account_profitability"))
-    assert re.search(r"PartitionFilters: \[[^\]]*month[^\]]*>= Subquery", formatted(spark, df))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(month,ScalarSubquery", formatted(spark, df))
 
 
 def test_filters_reach_the_scan(spark, sf0001):
