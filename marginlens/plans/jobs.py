@@ -260,16 +260,22 @@ def validation_summary(spark: SparkSession, folder: Source) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, folder: Source) -> DataFrame:
-    """Every input row that breaks a rule, with the rule."""
-    return quality.quarantine_invalid_rows(read_inputs(spark, folder))
+    """Every input row that breaks a rule, with the rule, written to the store's table ``invalid_rows``."""
+    store = folder if isinstance(folder, TableStore) else scratch_store(spark)
+    return pipeline.quarantine_invalid_rows(store, read_inputs(spark, folder))
 
 
 # Reconciliation
 
 
 def reconcile_fact_revenue(spark: SparkSession, folder: Source) -> DataFrame:
-    """Fact revenue against invoiced revenue per billing date."""
-    return reconcile.reconcile_fact_revenue(read_table(spark, "invoices", folder), fact(spark, folder))
+    """Revenue of the stored fact against invoices per billing date; a folder's fact is stored first."""
+    invoices = read_table(spark, "invoices", folder)
+    if isinstance(folder, TableStore):
+        return reconcile.reconcile_fact_revenue(invoices, fact(spark, folder))
+    store = scratch_store(spark)
+    store.replace({FACT_TABLE: fact(spark, folder)})
+    return reconcile.reconcile_fact_revenue(invoices, fact(spark, store))
 
 
 def unbilled_support_months(spark: SparkSession, folder: Source) -> DataFrame:

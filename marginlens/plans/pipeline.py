@@ -154,6 +154,15 @@ def clean_refresh(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
     return store.read(FACT_TABLE)
 
 
+INVALID_ROWS_TABLE = "invalid_rows"
+
+
+def quarantine_invalid_rows(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write every row that breaks a declared rule, with the rule, to a table of its own; returns it."""
+    store.replace({INVALID_ROWS_TABLE: quality.quarantine_invalid_rows(tables)})
+    return store.read(INVALID_ROWS_TABLE)
+
+
 def append_table(
     store: TableStore, table: str, batch: DataFrame, parents: dict[str, DataFrame] | None = None
 ) -> DataFrame:
