@@ -6,7 +6,9 @@ similar enough some group differs in four parts at most.  A signature is what a
 holds in two parts of a group; all pairs of parts are enumerated, so such sets share
 one.  Sets with a common signature are first compared with a few hubs of it, again
 and again while that links any.  Where different groups of documents still meet in a
-signature, all its members are then compared with each other.
+signature, sketches tell which of its members may be alike.  Those who hang together
+that way are then compared with each other, tile by tile, where their sets are.  No step
+writes more rows than a few for every member of a signature.
 """
 
 from __future__ import annotations
@@ -40,8 +42,6 @@ GROUPS = 9
 HUBS = 6
 #: Members of a signature in a tile.  Larger signatures are compared tile by tile.
 TILE = 1024
-#: Pairs whose documents are broadcast at most: two 8-byte numbers each.
-BROADCAST_PAIRS = 1 << 20
 #: Bits of a set's sketch.  Two sets agree in a share (1 + similarity) / 2 of them.
 BITS = 512
 #: Standard deviations below the expected agreement at which a pair is not compared in full.
@@ -103,38 +103,84 @@ def _most_differing(percent: int) -> int:
     return int(BITS - BITS * share + DEVIATIONS * math.sqrt(BITS * share * (1 - share)))
 
 
-def _hopeful(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sizes allow the similarity and whose sketches make it credible."""
-    side = lambda name: sketches.select(F.col("key").alias(name), F.struct("size", "sketch").alias(f"{name}_sketch"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    sizes = F.col("a_sketch.size"), F.col("b_sketch.size")
-    differing = sum(F.bit_count(F.col("a_sketch.sketch")[i].bitwiseXOR(F.col("b_sketch.sketch")[i])) for i in range(BITS // 64))
-    return joined.where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= _most_differing(percent))).select("a", "b")
+def _forest(a: np.ndarray, b: np.ndarray, roots: dict[int, int]) -> list[tuple[int, int]]:
+    """Those of the pairs that join two trees of ``roots``, which they then link."""
 
+    def root(x: int) -> int:
+        while (up := roots.setdefault(x, x)) != x:
+            roots[x] = x = roots[up]
+        return x
 
-def _all_hopeful(named: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """As ``_hopeful``, of all pairs that share a signature but no group.
+    kept = []
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        if (rx := root(x)) != (ry := root(y)):
+            roots[rx] = ry
+            kept.append((x, y))
+    return kept
 
-    ``named`` holds (key, owner, group).  The members of a signature are dealt to
-    tiles, and every two tiles meet in one place, so no task holds a whole large one.
+
+def _apart(a: int, b: int, roots: dict[int, int]) -> bool:
+    """Whether two nodes are in different trees."""
+    while (up := roots.get(a, a)) != a:
+        a = up
+    while (up := roots.get(b, b)) != b:
+        b = up
+    return a != b
+
+
+def _nearest(named: DataFrame, turn: int, percent: int) -> DataFrame:
+    """(a, b): every member of an open signature with the hub of another group that its sketch is closest to, if credibly alike.
+
+    ``named`` holds (key, owner, group, size, sketch).  Hubs and members are compared
+    where they meet, so only one pair a member leaves.
     """
-    limit, buckets = _most_differing(percent), bucket_count(named.sparkSession)
-    sizes = named.groupBy("key").agg(F.count("*").alias("n"), (F.min("group") != F.max("group")).alias("open"))
-    # Of two members, either is a hub that has met the other.
-    tiles = sizes.where("open and n > 2").select("key", F.ceil(F.col("n") / TILE).alias("tiles"))
-    members = named.join(tiles, "key").withColumn("tile", F.pmod(F.xxhash64("owner"), "tiles"))
-    members = members.join(sketches.select(F.col("key").alias("owner"), "size", "sketch"), "owner")
-    met = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    placed = met.select("key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "owner", "group", "size", "sketch")
+    order = lambda i: F.xxhash64("owner", F.lit(HUBS * turn + i))
+    hubs = named.groupBy("key").agg(
+        F.array(*(F.min_by(F.struct("owner", "group", "size", "sketch"), order(i)) for i in range(HUBS))).alias("hubs"),
+        (F.min("group") != F.max("group")).alias("open"),
+    )
+    met = named.join(hubs.where("open").select("key", "hubs"), "key")
+
+    def differing(hub):
+        bits = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(hub["sketch"][i])) for i in range(BITS // 64))
+        alike = (hub["group"] != F.col("group")) & (100 * F.least(hub["size"], "size") >= percent * F.greatest(hub["size"], "size"))
+        return F.when(alike & (bits <= _most_differing(percent)), F.struct(bits.alias("bits"), hub["owner"].alias("hub")))
+
+    near = met.select("owner", F.array_min(F.transform("hubs", differing)).alias("near")).where("near IS NOT NULL")
+    best = near.groupBy("owner").agg(F.min("near")["hub"].alias("hub"))
+    return best.select(F.least("owner", "hub").alias("a"), F.greatest("owner", "hub").alias("b")).distinct()
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """``members`` (key, owner, ...) of every key dealt to tiles, so that any two of a key meet in one (key, low, high)."""
+    tiles = members.groupBy("key").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    dealt = members.join(tiles, "key").withColumn("tile", F.pmod(F.xxhash64("owner"), "tiles"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    return met.select("*", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")).drop("tiles", "other")
+
+
+def _linked(members: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """(a, b) that connect what the pairs of different groups with a common key connect, credible or ``exact`` ones.
+
+    ``members`` holds (key, owner, group, size, sketch) and, for exact pairs, ``items``.
+    Every tile returns a forest, fewer pairs than it has members.
+    """
+    limit, buckets = _most_differing(percent), bucket_count(members.sparkSession)
+
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        common = len(x) + len(y) - len(np.union1d(x, y))
+        return 100 * common >= percent * (len(x) + len(y) - common)
 
     def compare(table: pa.Table) -> pa.Table:
-        key, low, high, tile, owner, group, size = (table[name].to_numpy() for name in ("key", "low", "high", "tile", "owner", "group", "size"))
-        order = np.lexsort((tile, high, low, key))
-        key, low, high, tile, owner, group, size = (x[order] for x in (key, low, high, tile, owner, group, size))
-        bits = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, BITS // 64)[order]
+        names = ("key", "low", "high", "tile", "owner", "group", "size")
+        order = np.lexsort(tuple(table[name].to_numpy() for name in ("tile", "high", "low", "key")))
+        key, low, high, tile, owner, group, size = (table[name].to_numpy()[order] for name in names)
+        # Bits are counted in unsigned numbers; of signed ones numpy takes the absolute value.
+        bits = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITS // 64)[order]
+        sets = [np.frombuffer(v, dtype=np.uint64) for v in table["items"].take(pa.array(order)).to_pylist()] if exact else []
         new = np.append(True, (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))
         starts = np.flatnonzero(new)
-        found = [np.empty((2, 0), dtype=np.int64)]
+        found, roots = [], {}
         for start, end in zip(starts.tolist(), np.append(starts[1:], len(key)).tolist(), strict=True):
             same = low[start] == high[start]
             middle = end if same else start + int(np.searchsorted(tile[start:end], high[start]))
@@ -143,12 +189,21 @@ def _all_hopeful(named: DataFrame, sketches: DataFrame, percent: int) -> DataFra
                 near = (group[x, None] != group[y]) & (100 * np.minimum(size[x, None], size[y]) >= percent * np.maximum(size[x, None], size[y]))
                 i, j = np.nonzero(near)
                 close = np.bitwise_count(bits[x][i] ^ bits[y][j]).sum(axis=1, dtype=np.int64) <= limit
-                found.append(np.sort([owner[x][i[close]], owner[y][j[close]]], axis=0))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
+                i, j = i[close] + x.start, j[close] + y.start
+                if not exact:
+                    found += _forest(owner[i], owner[j], roots)
+                    continue
+                for p, q in zip(i.tolist(), j.tolist(), strict=True):
+                    # Documents that are already connected need not be compared.
+                    a, b = int(group[p]), int(group[q])
+                    if _apart(a, b, roots) and similar(sets[p], sets[q]):
+                        _forest(np.array([a]), np.array([b]), roots)
+                        found.append((int(owner[p]), int(owner[q])))
+        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs.min(axis=1, initial=np.iinfo(np.int64).max), "b": pairs.max(axis=1, initial=np.iinfo(np.int64).min)})
 
     bucket = F.pmod(F.xxhash64("key", "low", "high"), F.lit(buckets)).alias("bucket")
-    return placed.select(bucket, "*").groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+    return _tiles(members).select(bucket, "*").groupBy("bucket").applyInArrow(compare, "a long, b long")
 
 
 def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -213,36 +268,31 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "size", "sketch", "items"])
 
     sets = materialize(rows.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).mapInArrow(collect_sets, "key long, size long, sketch array<long>, items binary"))
+    marks = sets.select(F.col("key").alias("owner"), "size", "sketch")
+    members = materialize(members.join(marks, "owner").select("key", "owner", "size", "sketch"))
     links = grouped = None
+
+    def named(df: DataFrame) -> DataFrame:
+        """``df`` with the group that each owner belongs to so far."""
+        if grouped is None:
+            return df.withColumn("group", F.col("owner"))
+        return df.join(grouped.withColumnRenamed("node", "owner"), "owner", "left").withColumn("group", F.coalesce("component", "owner")).drop("component")
+
     turn = 0
-    last = False
-    while True:
-        named = members.withColumn("group", F.col("owner"))
-        if grouped is not None:
-            named = members.join(grouped, members["owner"] == grouped["node"], "left").select("key", "owner", F.coalesce("component", "owner").alias("group"))
-        if last:
-            hopeful = materialize(_all_hopeful(named, sets, percent))
-        else:
-            order = lambda i: F.xxhash64("owner", F.lit(HUBS * turn + i))
-            hubs = named.groupBy("key").agg(
-                F.array(*(F.min_by(F.struct("owner", "group"), order(i)) for i in range(HUBS))).alias("hubs"),
-                (F.min("group") != F.max("group")).alias("open"),
-            )
-            met = named.join(hubs.where("open").select("key", F.explode(F.array_distinct("hubs")).alias("hub")), "key").where(F.col("group") != F.col("hub.group"))
-            pairs = met.select(F.least("owner", "hub.owner").alias("a"), F.greatest("owner", "hub.owner").alias("b")).distinct()
-            hopeful = materialize(_hopeful(pairs, sets, percent))
-        # Only the sets of these pairs are moved; what tells them is broadcast while it is small.
-        needed = hopeful.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        needed = F.broadcast(needed) if hopeful.count() <= BROADCAST_PAIRS else needed
-        new = materialize(_similar(hopeful, sets.join(needed, "key", "left_semi"), percent))
+    while not (new := materialize(_similar(_nearest(named(members), turn, percent), sets, percent))).isEmpty():
+        links = new if links is None else links.union(new)
+        grouped = components(links)
         turn += 1
-        found = not new.isEmpty()
-        if found:
-            links = new if links is None else links.union(new)
-            grouped = components(links)
-        if last:
-            break
-        last = not found
+
+    open_ = named(members).groupBy("key").agg((F.min("group") != F.max("group")).alias("open")).where("open").select("key")
+    credible = materialize(_linked(named(members.join(open_, "key")), percent, exact=False))
+    if not credible.isEmpty():
+        # Whoever may be alike hangs together here, so no link is missed.
+        around = components(credible).select(F.col("component").alias("key"), F.col("node").alias("owner"))
+        held = named(around.join(sets.withColumnRenamed("key", "owner"), "owner"))
+        new = materialize(_linked(held, percent, exact=True))
+        if not new.isEmpty():
+            grouped = components(new if links is None else links.union(new))
     alike = signed.join(first, "content", "left").withColumn("node", F.coalesce("first", "key"))
     if grouped is not None:
         alike = alike.join(grouped, "node", "left").withColumn("node", F.coalesce("component", "node"))

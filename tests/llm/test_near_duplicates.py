@@ -54,6 +54,23 @@ def test_whole_corpus_matches_all_pairs(spark, sf0001):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute(rows)
 
 
+def test_copies_that_differ_more_from_each_other_than_from_one(spark):
+    """Made-up copies of one text, each with other edits: pairs of copies are below the threshold, the text links them all."""
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(220)]
+
+    def copy(i: int) -> str:
+        words = list(base)
+        for at in rng.sample(range(220), 6):
+            words[at] = f"edit{i}x{at}"
+        return " ".join(words)
+
+    rows = [(0, " ".join(base))] + [(i, copy(i)) for i in range(1, 200)]
+    for some in (rows, rows[1:]):
+        got = near_duplicates.near_duplicates(spark.createDataFrame(some, "doc_id long, text string").repartition(6)).collect()
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute(some)
+
+
 def test_a_pair_is_found_among_many_texts_with_one_passage(spark):
     passage = [f"shared{i}" for i in range(184)]
     text = lambda i, own: " ".join([*passage, *(f"own{i}x{j}" for j in range(own))])
@@ -62,12 +79,20 @@ def test_a_pair_is_found_among_many_texts_with_one_passage(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i for i, _ in rows} | {5001: 5000}
 
 
-def test_tiles_cover_every_pair_of_a_signature(spark, monkeypatch):
+def test_tiles_connect_all_members_of_a_signature(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE", 3)
-    sketches = spark.createDataFrame([(i, 100, [0] * 8) for i in range(20)], "key long, size long, sketch array<long>")
-    named = spark.createDataFrame([(7, i, i // 2) for i in range(20)], "key long, owner long, group long")
-    got = {tuple(r) for r in near_duplicates._all_hopeful(named, sketches, 75).collect()}
-    assert got == {(i, j) for i, j in combinations(range(20), 2) if i // 2 != j // 2}
+    rows = [(7, i, i // 2, 100, [0] * 8, bytes(range(200))) for i in range(20)]
+    members = spark.createDataFrame(rows, "key long, owner long, group long, size long, sketch array<long>, items binary")
+    placed = near_duplicates._tiles(members).collect()
+    met = {}
+    for r in placed:
+        met.setdefault((r["low"], r["high"]), set()).add(r["owner"])
+    assert all(any({i, j} <= tile for tile in met.values()) for i, j in combinations(range(20), 2))
+    for exact in (False, True):
+        found = near_duplicates._linked(members, 75, exact).collect()
+        assert len(found) <= len(placed) and all(a // 2 != b // 2 for a, b in found)
+        groups = components(spark.createDataFrame([(a // 2, b // 2) for a, b in found], "a long, b long"))
+        assert {r["component"] for r in groups.collect()} == {0} and groups.count() == 10
 
 
 def test_components_of_chains_and_stars(spark):
