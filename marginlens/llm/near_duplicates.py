@@ -135,6 +135,8 @@ def _nearest(named: DataFrame, turn: int, percent: int) -> DataFrame:
     where they meet, so only one pair a member leaves.
     """
     order = lambda i: F.xxhash64("owner", F.lit(HUBS * turn + i))
+    # Dealt out once by signature; to find the hubs and to meet them needs no other shuffle.
+    named = named.select("key", "owner", "group", "size", "sketch").repartition("key")
     hubs = named.groupBy("key").agg(
         F.array(*(F.min_by(F.struct("owner", "group", "size", "sketch"), order(i)) for i in range(HUBS))).alias("hubs"),
         (F.min("group") != F.max("group")).alias("open"),
@@ -283,9 +285,11 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
         links = new if links is None else links.union(new)
         grouped = components(links)
         turn += 1
+        # A signature whose members are all in one group has nothing left to link.
+        held = named(members.select("key", "owner")).groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+        members = materialize(members.join(held.where("least <> most").select("key"), "key"))
 
-    open_ = named(members).groupBy("key").agg((F.min("group") != F.max("group")).alias("open")).where("open").select("key")
-    credible = materialize(_linked(named(members.join(open_, "key")), percent, exact=False))
+    credible = materialize(_linked(named(members), percent, exact=False))
     if not credible.isEmpty():
         # Whoever may be alike hangs together here, so no link is missed.
         around = components(credible).select(F.col("component").alias("key"), F.col("node").alias("owner"))
