@@ -2,6 +2,7 @@
 
     python -m marginlens top_accounts /data/billing --show 10
     python -m marginlens account_scorecard /data/billing --out /data/reports/scorecard
+    python -m marginlens margin_trend /data/store --store
     python -m marginlens --list
 
 Jobs are the functions of :mod:`marginlens.plans.jobs` that take
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marginlens", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet for the six inputs")
+    parser.add_argument("--store", action="store_true", help="the folder is the root of a lasting store: read its tables")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
@@ -52,10 +54,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from marginlens.session import build_session
     from marginlens.sources.csv import write_csv
+    from marginlens.sources.store import TableStore
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"marginlens-{args.job}", **conf)
-    result = registry[args.job](spark, args.folder)
+    result = registry[args.job](spark, TableStore(spark, args.folder) if args.store else args.folder)
     if args.out:
         if args.format == "csv":
             write_csv(result, args.out)

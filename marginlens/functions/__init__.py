@@ -1,5 +1,5 @@
 """Column-level helpers: exact money arithmetic and ratios."""
 
-from marginlens.functions.money import dec, percent_of, ratio
+from marginlens.functions.money import dec, ratio
 
-__all__ = ["dec", "percent_of", "ratio"]
+__all__ = ["dec", "ratio"]

@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RATIO_TYPE = "decimal(18,4)"
-ONE_HUNDREDTH = Decimal("0.01")
 
 
 def dec(x) -> Column:
@@ -26,8 +25,3 @@ def ratio(numerator, denominator) -> Column:
     num = F.col(numerator) if isinstance(numerator, str) else numerator
     den = F.col(denominator) if isinstance(denominator, str) else denominator
     return F.round(F.try_divide(num, den), 4).cast(RATIO_TYPE)
-
-
-def percent_of(amount: Column, pct: Column) -> Column:
-    """amount × pct / 100, exact."""
-    return amount * pct * F.lit(ONE_HUNDREDTH)
