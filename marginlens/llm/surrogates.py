@@ -6,12 +6,17 @@ are permuted: different numbers of one format can never meet.  Addresses, secret
 and names are drawn from keyed digests, where two could meet; ``settle`` looks for
 that over the whole corpus and redraws, from a wider range, until none do.
 
-A person is known by a title.  Given name and surname have surrogates of their own,
-which also replace them where the same text repeats them without the title.
+A person is known by a title.  Given names and surname have surrogates of their own,
+which also replace them where the same text repeats them without the title.  Initials
+are exchanged letter by letter; particles such as "von" stay.
+
+Equal rows get equal texts, null stays null, and a table without rows gives none.  A
+text is worked on as a whole in one task, so it has to fit there a few times over.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import reduce
 
@@ -22,8 +27,12 @@ from marginlens.llm.native import bind
 from marginlens.session import materialize
 
 #: Honorifics that tell a name's gender.
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "г-н")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "г-жа")
+MALE_TITLES = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "г-н")
+FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "госпожа", "г-жа")
+#: Titles of either gender, alone or after one of the others; the given name's ending decides.
+OTHER_TITLES = ("Dr", "Dra", "Doctor", "Doktor", "Docteur", "Doctora", "Prof", "Professor", "Professeur", "Profesor", "Profesora", "Mx", "доктор", "профессор")
+#: Words within a surname that are no names themselves.
+PARTICLES = ("von", "van", "zu", "zum", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "le")
 
 #: Given names for surrogates, by script and gender.
 GIVEN_NAMES = {
@@ -38,22 +47,31 @@ SYLLABLES = {
     "cyrillic": ("ба", "ве", "ги", "до", "жа", "зе", "ки", "ло", "ма", "не", "пи", "ро", "са", "те", "фи", "хо"),
 }
 
-_TITLES = "|".join((*MALE_TITLES, *FEMALE_TITLES))
-_NAME = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
+#: Letters of initials, by script; each is exchanged for another of its row.
+LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ")
+
+_TITLE = rf"(?:{'|'.join((*MALE_TITLES, *FEMALE_TITLES, *OTHER_TITLES))})\.?(?: (?:{'|'.join(OTHER_TITLES)})\.?)* "
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)*"
+_INITIALS = r"(?:\p{Lu}\.-?)+"
+_PARTICLE = rf"(?:{'|'.join(PARTICLES)})"
+_HEX = "[0-9A-Fa-f]{1,4}"
 #: What each kind of entity looks like; where several fit at one place, the first does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+'-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?:(?:sk|pk|ghp|gho|xox[abp])[-_][A-Za-z0-9_-]{16,}|AKIA[0-9A-Z]{16}|[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4} ?[0-9][A-Z0-9][0-9]{2} ?[0-9]{3}[A-Z0-9]?(?: ?[A-Z0-9]{4}){0,5}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[\p{L}\p{N}])",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}|(?:{_HEX}:){{2,7}}:)(?!:?[\p{{L}}\p{{N}}])",
     "card": r"(?<![\p{L}\p{N}])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![\p{L}\p{N}])",
     "ssn": r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.? {_NAME}(?: {_NAME})?",
+    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
+    # National numbers: a leading zero, then the area, in eight digits or more.
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|(?=\(?(?:[0-9][ /)-]{0,2}){8})(?:\(0[0-9]{1,4}\) ?[0-9]{3,8}|0[0-9]{1,4}(?:/ ?[0-9]{5,8}|[ -][0-9]{3,8}))(?:[ -][0-9]{2,5}){0,2})(?![\p{L}\p{N}])",
+    "name": rf"(?<!\p{{L}}){_TITLE}(?:(?:{_INITIALS}|{_NAME}) ){{0,2}}(?:{_PARTICLE} ){{0,2}}{_NAME}",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: Texts without any of these hold no entity, which is quick to see.
-HINT = rf"[0-9@]|(?:{_TITLES})\.? \p{{Lu}}|(?:sk|pk|ghp|gho|xox[abp])[-_]"
+HINT = rf"[0-9@]|{_TITLE}\p{{L}}|(?:sk|pk|ghp|gho|xox[abp])[-_]"
 
 
 def kind_of(entity: Column) -> Column:
@@ -124,8 +142,8 @@ def _card(entity: Column, key: str) -> Column:
 
 
 def _phone(entity: Column, key: str) -> Column:
-    """Country code and punctuation stay; the other digits are permuted."""
-    code = F.regexp_extract(entity, r"^(\+[0-9]{1,3}(?![0-9]))?", 0)
+    """Country code or leading zero and punctuation stay; the other digits are permuted."""
+    code = F.regexp_extract(entity, r"^(\+[0-9]{1,3}(?![0-9])|\(?0)?", 0)
     rest = F.substring(entity, F.length(code) + 1, F.length(entity))
     return F.concat(code, _fill(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
 
@@ -140,6 +158,17 @@ def _ip(entity: Column, key: str) -> Column:
     return bind(mixed, lambda x: F.concat_ws(".", *((F.floor(x[h] / 256) if i == 0 else x[h] % 256).cast("string") for h in "ab" for i in (0, 1))))
 
 
+def _short_ipv6(entity: Column) -> Column:
+    """Small letters, no leading zeros; which zeros ``::`` stands for is left open."""
+    return F.regexp_replace(F.lower(entity), "(?<![0-9a-f])0+(?=[0-9a-f])", "")
+
+
+def _ipv6(entity: Column, key: str, attempt: int) -> Column:
+    """An address in the range reserved for documentation."""
+    drawn = lambda hexed: F.concat_ws(":", F.lit("2001:db8"), *(F.substring(hexed, 1 + 4 * i, 4) for i in range(6)))
+    return bind(_digest(key, attempt, "ipv6", _short_ipv6(entity)), drawn)
+
+
 def _email(entity: Column, key: str, attempt: int) -> Column:
     """A name of letters and digits at a domain reserved for examples."""
     hexed = _digest(key, attempt, "email", F.lower(entity))
@@ -155,12 +184,24 @@ def _secret(entity: Column, key: str, attempt: int) -> Column:
 
 
 def _person(entity: Column) -> Column:
-    """Struct of title, whether it is a man's, given name (null if there is none) and surname."""
-    title = F.regexp_extract(entity, rf"^((?:{_TITLES})\.? )", 1)
-    names = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
-    male = entity.rlike(rf"^(?:{'|'.join(MALE_TITLES)})\.? ")
-    given = F.when(F.size(names) > 1, F.get(names, F.lit(0)))
-    return F.struct(title.alias("title"), male.alias("male"), given.alias("given"), F.get(names, F.size(names) - 1).alias("surname"))
+    """Struct of title, whether it is a man's, words of the name, given names among them, and surname."""
+    title = F.regexp_extract(entity, rf"^{_TITLE}", 0)
+    words = F.split(F.substring(entity, F.length(title) + 1, F.length(entity)), " ")
+
+    def described(words: Column) -> Column:
+        given = F.filter(F.slice(words, F.lit(1), F.size(words) - 1), lambda w: w.rlike(f"^{_NAME}$"))
+        titled = lambda titles: entity.rlike(rf"^(?:{'|'.join(titles)})\.? ")
+        male = F.when(titled(MALE_TITLES), True).when(titled(FEMALE_TITLES), False).otherwise(~F.coalesce(F.get(given, F.lit(0)), F.lit("")).rlike("[aая]$"))
+        return F.struct(title.alias("title"), male.alias("male"), words.alias("words"), given.alias("given"), F.get(words, F.size(words) - 1).alias("surname"))
+
+    return bind(words, described)
+
+
+def _initials(word: Column, key: str) -> Column:
+    """Other letters, by a keyed turn of the alphabet, so different initials stay different."""
+    draw = int(hashlib.sha256(f"{key}\x1finitials".encode()).hexdigest(), 16)
+    turned = (letters[n:] + letters[:n] for letters in LETTERS for n in [1 + draw % (len(letters) - 1)])
+    return F.translate(word, "".join(LETTERS), "".join(turned))
 
 
 def _drawn_name(name: Column, key: str, attempt: int, label: Column | str, start: Callable[[str, Column], Column], syllables: int) -> Column:
@@ -186,9 +227,14 @@ def _given(name: Column, male: Column, key: str, attempt: int) -> Column:
 
 
 def _name(entity: Column, key: str, attempt: int) -> Column:
-    """The title stays; given name and surname have each its own surrogate."""
-    given = lambda p: F.when(p["given"].isNull(), "").otherwise(F.concat(_given(p["given"], p["male"], key, attempt), F.lit(" ")))
-    return bind(_person(entity), lambda p: F.concat(p["title"], given(p), _surname(p["surname"], key, attempt)))
+    """Title and particles stay; given names, initials and surname have each its own surrogate."""
+
+    def renamed(p: Column) -> Column:
+        other = lambda w: F.when(w.rlike(f"^{_INITIALS}$"), _initials(w, key)).when(w.rlike(f"^{_PARTICLE}$"), w).otherwise(_given(w, p["male"], key, attempt))
+        before = F.transform(F.slice(p["words"], F.lit(1), F.size(p["words"]) - 1), other)
+        return F.concat(p["title"], F.array_join(F.concat(before, F.array(_surname(p["surname"], key, attempt))), " "))
+
+    return bind(_person(entity), renamed)
 
 
 def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
@@ -199,6 +245,7 @@ def surrogate(entity: Column, key: str, attempt: int = 0) -> Column:
         "secret": _secret(entity, key, attempt),
         "iban": permuted("iban"),
         "ip": _ip(entity, key),
+        "ipv6": _ipv6(entity, key, attempt),
         "card": _card(entity, key),
         "ssn": permuted("ssn"),
         "phone": _phone(entity, key),
@@ -214,9 +261,9 @@ def _is_name(entity: Column) -> Column:
 
 def _normal(entity: Column) -> Column:
     """One spelling for all ways to write an entity that have one surrogate."""
-    untitled = F.lower(F.regexp_replace(entity, rf"^(?:{_TITLES})\.? ", ""))
+    untitled = F.lower(F.regexp_replace(entity, rf"^{_TITLE}", ""))
     octets = F.regexp_replace(entity, r"(?<![0-9])0+(?=[0-9])", "")
-    return F.when(entity.contains("@"), F.lower(entity)).when(_is_name(entity), untitled).when(kind_of(entity) == "ip", octets).otherwise(entity)
+    return F.when(entity.contains("@"), F.lower(entity)).when(_is_name(entity), untitled).when(kind_of(entity) == "ip", octets).when(kind_of(entity) == "ipv6", _short_ipv6(entity)).otherwise(entity)
 
 
 def settle(df: DataFrame, key: str, text_col: str = "text", attempts: int = 8) -> int:
@@ -230,7 +277,7 @@ def settle(df: DataFrame, key: str, text_col: str = "text", attempts: int = 8) -
     alone = F.concat(F.lit(f"{MALE_TITLES[0]} "), _person(F.col("entity"))["surname"])
     found = materialize(found.select(F.explode(F.when(_is_name(F.col("entity")), F.array("entity", alone)).otherwise(F.array("entity"))).alias("entity")).distinct())
     for attempt in range(attempts):
-        made = F.regexp_replace(surrogate(F.col("entity"), key, attempt), rf"^(?:{_TITLES})\.? ", "")
+        made = F.regexp_replace(surrogate(F.col("entity"), key, attempt), rf"^{_TITLE}", "")
         pairs = found.select(_normal(F.col("entity")).alias("entity"), made.alias("surrogate")).distinct()
         if pairs.groupBy("surrogate").count().where("count > 1").isEmpty():
             return attempt
@@ -242,7 +289,7 @@ def _known_names(found: Column, key: str, attempt: int) -> Column:
     pair = lambda word, made: F.struct(word.alias("word"), made.alias("surrogate"))
     people = F.transform(F.array_distinct(F.filter(found, _is_name)), _person)
     surnames = F.transform(people, lambda p: pair(p["surname"], _surname(p["surname"], key, attempt)))
-    given = F.transform(F.filter(people, lambda p: p["given"].isNotNull()), lambda p: pair(p["given"], _given(p["given"], p["male"], key, attempt)))
+    given = F.flatten(F.transform(people, lambda p: F.transform(p["given"], lambda w: pair(w, _given(w, p["male"], key, attempt)))))
     return F.concat(surnames, given)
 
 

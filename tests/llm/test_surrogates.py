@@ -53,3 +53,47 @@ def test_digit_strings_are_permuted(spark):
     for digits in (2, 3):
         every = spark.range(10**digits).select(F.lpad(F.col("id").cast("string"), digits, "0").alias("d"))
         assert every.select(surrogates.permute_digits(F.col("d"), "key", "x").alias("p")).distinct().count() == 10**digits
+
+
+def test_names_in_all_their_forms_are_replaced(spark):
+    # Made-up people.
+    people = {
+        "Mr. John Paul Smith": r"Mr\. \w+ \w+ \w+",
+        "Mr. J. Smith": r"Mr\. [A-Z]\. \w+",
+        "Mr. J.R. Smith": r"Mr\. [A-Z]\.[A-Z]\. \w+",
+        "Mr. O'Brien": r"Mr\. \w+",
+        "Dr. Anna Lee": r"Dr\. \w+ \w+",
+        "Frau Dr. Weber-Klein": r"Frau Dr\. \w+",
+        "Herr Karl von der Heide": r"Herr \w+ von der \w+",
+        "доктор Анна Белова": r"доктор [А-я]+ [А-я]+",
+    }
+    rows = spark.createDataFrame([(name, f"then {name} left, 5 times") for name in people], "name string, text string")
+    attempt = surrogates.settle(rows, "key")
+    made = dict(rows.select("name", surrogates.replace(F.col("text"), "key", attempt)).collect())
+    for name, form in people.items():
+        assert re.fullmatch(f"then {form} left, 5 times", made[name]), made[name]
+        kept = {"Mr.", "Dr.", "Frau", "Herr", "von", "der", "доктор"}
+        assert not (set(name.split()) - kept) & set(made[name].split()), made[name]
+    female = surrogates.GIVEN_NAMES["latin", "female"]
+    assert made["Dr. Anna Lee"].split()[2].startswith(female)
+
+
+def test_national_numbers_and_long_addresses_are_replaced(spark):
+    # Made-up numbers and addresses.
+    phones = ["030 1234567", "0171-2345678", "(030) 1234567", "030/1234567", "01 23 45 67 89", "020 7946 0958"]
+    addresses = ["2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1ff:fe23:4567:890a", "2a02:8108::"]
+    plain = ["05/2023", "01-05-2023", "at 12:30:45", "std::add 1", "a::b", "0.5 1234"]
+    rows = spark.createDataFrame([(text,) for text in (*phones, *addresses, *plain)], "text string")
+    attempt = surrogates.settle(rows, "key")
+    made = dict(rows.select("text", surrogates.replace(F.concat(F.lit("x "), "text", F.lit(", y")), "key", attempt)).collect())
+    for text in phones:
+        assert made[text] != f"x {text}, y" and re.sub("[0-9]", "0", made[text]) == re.sub("[0-9]", "0", f"x {text}, y")
+    for text in addresses:
+        assert re.fullmatch("x 2001:db8(:[0-9a-f]{4}){6}, y", made[text]), made[text]
+    assert all(made[text] == f"x {text}, y" for text in plain)
+
+
+def test_no_rows_and_repeated_rows(spark, nothing):
+    assert surrogates.settle(nothing, "key") == 0
+    rows = spark.createDataFrame([(TEXT,)] * 3, "text string")
+    assert rows.select(surrogates.replace(F.col("text"), "key")).distinct().count() == 1
