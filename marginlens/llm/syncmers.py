@@ -69,16 +69,29 @@ def as_text(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
+def ranges(df: DataFrame, id_col: str) -> Column:
+    """The range in which an id lies, of BLOCKS that hold about equally many rows each; -1 for null."""
+    listed = lambda values, kind: F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    shares = listed((i / BLOCKS for i in range(1, BLOCKS)), "double")
+    found = df.agg(F.percentile_approx(id_col, shares, 4 * BLOCKS)).first()[0]
+    if not found:
+        return F.lit(-1)
+    cuts, value = listed(sorted(set(found)), df.schema[id_col].dataType.simpleString()), F.col(id_col)
+    # Binary search for the number of cuts below the id.
+    steps = F.array(*(F.lit(BLOCKS >> i) for i in range(1, BLOCKS.bit_length())))
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) < value, at + step).otherwise(at))
+    return F.when(value.isNull(), -1).otherwise(below)
+
+
 def with_next(df: DataFrame, id_col: str, value: Column, into: str) -> DataFrame:
     """``df`` with ``into``: ``value`` of the row next in ascending ``id_col``, the last taking the first's.
 
-    Ids are cut into BLOCKS ranges.  Each range also gets the first row of the next
-    one that has rows, so no task needs more than its own range.  Null ids come
-    first; equal ids follow each other in an order that depends on their values.
+    Ids, which must be numbers, are cut into BLOCKS ranges of about equally many rows,
+    however unevenly they lie.  Each range also gets the first row of the next one that
+    has rows, so no task needs more than its own range.  Null ids come first; equal ids
+    follow each other in an order that depends on their values.
     """
-    low, high = df.agg(F.min(id_col), F.max(id_col)).first()
-    width = max(1.0, (float(high or 0) - float(low or 0) + 1) / BLOCKS)
-    block = F.coalesce(F.floor((F.col(id_col).cast("double") - float(low or 0)) / width), F.lit(-1))
+    block = ranges(df, id_col)
     order = Window.orderBy("block")
     # At most BLOCKS + 2 rows, whatever the table.
     heads = df.groupBy(block.alias("block")).agg(F.min(id_col).alias("head"))

@@ -21,3 +21,11 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     rows = spark.createDataFrame([(inner,), (f"before it {inner} and after",)], "text string")
     alone, within = (r[0] for r in rows.select(syncmers.anchors(F.col("text"))).collect())
     assert [(a["at"] + 2, a["hash"]) for a in alone] == [(a["at"], a["hash"]) for a in within if 2 <= a["at"] <= 39]
+
+
+def test_a_far_id_leaves_the_others_spread_over_ranges(spark):
+    rows = spark.createDataFrame([(i,) for i in (*range(2000), 10**15)], "doc_id long")
+    followed = syncmers.with_next(rows, "doc_id", F.col("doc_id"), "next").withColumn("task", F.spark_partition_id()).collect()
+    assert {r["doc_id"]: r["next"] for r in followed} == {**{i: i + 1 for i in range(1999)}, 1999: 10**15, 10**15: 0}
+    blocks = syncmers.ranges(rows, "doc_id")
+    assert rows.groupBy(blocks).count().agg(F.max("count")).first()[0] < 20
