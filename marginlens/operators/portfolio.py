@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.money import ratio
 from marginlens.functions.ranking import running_totals
-from marginlens.operators.reports import LOOKBACK_MONTHS, account_periods, account_totals
+from marginlens.operators.reports import LOOKBACK_MONTHS, account_periods, account_totals, margin_status
 
 MONEY = "decimal(22,2)"
 
@@ -66,6 +66,29 @@ def revenue_movements(fact: DataFrame) -> DataFrame:
     return filled.withColumn("net_retention", ratio(kept, "opening_revenue"))
 
 
+def status_transitions(fact: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
+    """How many accounts went from one status to another, or kept theirs, in each calendar month.
+
+    A month's status comes from the margin over that month and the ``lookback`` before
+    it; without rows in them it is 'Not Billed', and NULL if their margin is.  Accounts
+    not billed in either month are left out.  Later rows change no earlier month.
+    """
+    monthly = fact.groupBy("account_id", calendar_month("month").alias("month")).agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("later")
+    seen = monthly.select("account_id", F.col("month").alias("billed"), "revenue", "profit", later)
+    sums = seen.groupBy("account_id", F.add_months("billed", F.col("later")).alias("month")).agg(*(F.sum(c).cast(MONEY).alias(c) for c in ("revenue", "profit")))
+    held = F.struct(margin_status(ratio("profit", "revenue")).alias("status"))
+    # Every status is where an account arrives in its month and leaves from in the next.
+    ends = F.inline(F.array(*(F.struct(F.add_months("month", i).alias("month"), F.lit(end).alias("end"), held.alias("held")) for i, end in enumerate(("to", "from")))))
+    status = lambda end: F.max(F.when(F.col("end") == end, F.col("held")))
+    named = lambda held: F.when(held.isNull(), "Not Billed").otherwise(held["status"]).alias
+    moves = sums.select("account_id", ends).groupBy("account_id", "month").agg(status("from").alias("from"), status("to").alias("to"))
+    span = fact.agg(calendar_month(F.min("month")).alias("first"), calendar_month(F.max("month")).alias("last"))
+    within = (F.col("month") > span.select("first").scalar()) & (F.col("month") <= span.select("last").scalar())
+    pairs = moves.where(within).groupBy("month", named(F.col("from"))("from_status"), named(F.col("to"))("to_status"))
+    return pairs.agg(F.count(F.lit(1)).alias("accounts"))
+
+
 def churn_survival(fact: DataFrame, accounts: DataFrame, lookback: int = LOOKBACK_MONTHS) -> DataFrame:
     """The share of customers who stay, by contract type and months since they signed up.
 

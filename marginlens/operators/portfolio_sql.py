@@ -37,6 +37,29 @@ t AS (
 SELECT *, {ratio_sql('opening_revenue + expansion + contraction + lost_revenue', 'opening_revenue')} AS net_retention FROM t
 """
 
+STATUS_TRANSITIONS_SQL = f"""
+WITH f AS ({CLEAN_FACT_SQL}),
+months AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM range((SELECT date_trunc('month', min(month)) FROM f), (SELECT max(month) + INTERVAL 1 DAY FROM f), INTERVAL 1 MONTH) r(m)
+),
+sums AS (
+  SELECT a.account_id, m.month, count(f.month) AS n, {ratio_sql('sum(f.profit)', 'sum(f.revenue)')} AS margin
+  FROM (SELECT DISTINCT account_id FROM f) a CROSS JOIN months m
+  LEFT JOIN f ON f.account_id = a.account_id AND f.month >= m.month - INTERVAL 3 MONTH AND f.month < m.month + INTERVAL 1 MONTH
+  GROUP BY ALL
+),
+states AS (
+  SELECT account_id, month,
+         CASE WHEN n = 0 THEN 'Not Billed' WHEN margin < 0 THEN 'Urgent Risk' WHEN margin <= 0.05 THEN 'Watch Closely' WHEN margin > 0.05 THEN 'Healthy' END AS status
+  FROM sums
+)
+SELECT b.month, a.status AS from_status, b.status AS to_status, count(*) AS accounts
+FROM states a JOIN states b ON a.account_id = b.account_id AND a.month = b.month - INTERVAL 1 MONTH
+WHERE a.status IS DISTINCT FROM 'Not Billed' OR b.status IS DISTINCT FROM 'Not Billed'
+GROUP BY ALL
+"""
+
 CHURN_SURVIVAL_SQL = f"""
 WITH f AS ({CLEAN_FACT_SQL}),
 spans AS (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.operators import fact as fact_ops
-from marginlens.operators import billing, cleaning, forecast, matching, models, portfolio, quality, reconcile, reports
+from marginlens.operators import backtest, billing, cleaning, forecast, matching, models, portfolio, quality, reconcile, reports
 from marginlens.plans import pipeline
 from marginlens.schemas import FACT_TABLE
 from marginlens.session import materialize, work_folder
@@ -209,6 +209,11 @@ def revenue_movements(spark: SparkSession, folder: Source) -> DataFrame:
     return portfolio.revenue_movements(materialize(valid_fact(spark, folder)))
 
 
+def status_transitions(spark: SparkSession, folder: Source) -> DataFrame:
+    """How customers move between Healthy, Watch Closely and Urgent Risk, month by month."""
+    return portfolio.status_transitions(materialize(valid_fact(spark, folder)))
+
+
 def churn_survival(spark: SparkSession, folder: Source) -> DataFrame:
     """How long customers on monthly and annual contracts stay."""
     (accounts,) = _valid_inputs(spark, folder, "accounts")
@@ -434,6 +439,8 @@ def train_evaluate_forest(spark: SparkSession, folder: Source) -> DataFrame:
 FIRST_CUTOFF, LAST_CUTOFF = dt.date(2022, 4, 1), dt.date(2025, 1, 1)
 #: The latest cutoff whose outcome is known, and the last one whose labels end before it.
 TEST_CUTOFF, TRAIN_UNTIL = dt.date(2024, 10, 1), dt.date(2024, 7, 1)
+#: First month start at which the forecast is replayed; the first outcomes are known by then.
+FIRST_REPLAY = dt.date(2022, 7, 1)
 FORECAST_QUALITY_VIEW = "forecast_quality"
 
 
@@ -451,6 +458,11 @@ def forecast_deterioration(spark: SparkSession, folder: Source) -> DataFrame:
     return predictions
 
 
+def forecast_backtest(spark: SparkSession, folder: Source) -> DataFrame:
+    """How well the forecast would have done at every past month, next to the margin alone."""
+    return backtest.forecast_backtest(forecast_training_data(spark, folder), FIRST_REPLAY, TEST_CUTOFF)
+
+
 # Billing expectations
 
 

@@ -14,7 +14,7 @@ from marginlens.schemas import ACCOUNTS, FACT, INVOICES, SUBSCRIPTIONS
 from marginlens.sources.tables import read_table
 from tests.oracle import assert_matches, rows_of
 
-CASES = ["revenue_movements", "churn_survival", "profit_concentration", "margin_rollup", "uncovered_billing", "forecast_training_data"]
+CASES = ["revenue_movements", "status_transitions", "churn_survival", "profit_concentration", "margin_rollup", "uncovered_billing", "forecast_training_data"]
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -44,6 +44,15 @@ def test_movements_explain_the_change_across_a_gap(spark):
     assert portfolio.revenue_movements(fact.limit(0)).count() == 0
 
 
+def test_statuses_are_handed_on_across_a_gap(spark):
+    """One customer pauses for five months and returns at a loss; the other earns nothing at all."""
+    fact = fact_of(spark, [(1, month(1), 100, 50), (1, month(7), 100, -50), (2, month(6), 0, 0)])
+    got = {(r["month"].month, r["from_status"], r["to_status"]): r["accounts"] for r in portfolio.status_transitions(fact).collect()}
+    stays = {(m, "Healthy", "Healthy"): 1 for m in (2, 3, 4)}
+    assert got == stays | {(5, "Healthy", "Not Billed"): 1, (6, "Not Billed", None): 1, (7, "Not Billed", "Urgent Risk"): 1, (7, None, None): 1}
+    assert portfolio.status_transitions(fact.limit(0)).count() == 0
+
+
 def test_survival_counts_those_who_have_not_left(spark):
     """A hand-worked curve: of four customers one leaves after two months and one after four; two still pay."""
     ends = {1: 2, 2: 4, 3: 12, 4: 12}
