@@ -39,6 +39,24 @@ def _screened(table: str, batch: DataFrame, stored: dict[str, DataFrame]) -> Dat
     return materialize(cleaning.screen(table, {**stored, table: both}))
 
 
+def take_in(store: TableStore, table: str, batch: DataFrame, stored: dict[str, DataFrame]) -> tuple[dict, DataFrame, DataFrame]:
+    """Stage a stored table with ``batch`` in it, under the rules of a clean refresh.
+
+    Returns the table's entry, the rows that came or went, and what is set aside.
+    ``stored`` holds the current inputs.
+    """
+    screened = _screened(table, batch, stored)
+    new = cleaning.kept(table, screened.where("NOT stored")).drop("stored")
+    gone = screened.where("stored AND reason IS NOT NULL").drop("stored")
+    aside = cleaning.set_aside({table: screened.where("NOT stored OR reason IS NOT NULL").drop("stored")})
+    if gone.isEmpty():
+        entry = store.stage_more(table, new)
+    else:
+        rest = stored[table].join(gone.select(*PRIMARY_KEYS[table]), list(PRIMARY_KEYS[table]), "left_anti")
+        entry = store.stage(table, rest.unionByName(new))
+    return entry, new.unionByName(gone.drop("reason")), aside
+
+
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """(account_id, month, change, old_ and new_ values) of every fact row that ``after`` adds or restates.
 
@@ -76,18 +94,10 @@ def close_month(store: TableStore, delivery: dict[str, DataFrame], as_of: dt.dat
 
     staged, aside, touched = {}, [], []
     for table, batch in delivery.items():
-        screened = _screened(table, batch, stored)
-        new = cleaning.kept(table, screened.where("NOT stored")).drop("stored")
-        gone = screened.where("stored AND reason IS NOT NULL").drop("stored")
-        aside.append(cleaning.set_aside({table: screened.where("NOT stored OR reason IS NOT NULL").drop("stored")}))
+        staged[table], changed, out = take_in(store, table, batch, stored)
+        aside.append(out)
         if table != "usage_metrics":
-            changed = new.unionByName(gone.drop("reason"))
             touched.append(changed.select("account_id", F.col(MONTH_COLUMNS[table]).alias("month")))
-        if gone.isEmpty():
-            staged[table] = store.stage_more(table, new)
-        else:
-            rest = stored[table].join(gone.select(*PRIMARY_KEYS[table]), list(PRIMARY_KEYS[table]), "left_anti")
-            staged[table] = store.stage(table, rest.unionByName(new))
         stored[table] = store.open(table, staged[table])
 
     staged[QUARANTINE_TABLE] = store.stage_more(QUARANTINE_TABLE, reduce(DataFrame.unionByName, aside))

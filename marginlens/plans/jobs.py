@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marginlens.operators import fact as fact_ops
 from marginlens.operators import backtest, billing, cleaning, forecast, matching, models, portfolio, quality, reconcile, reports
-from marginlens.plans import pipeline
+from marginlens.plans import accounts, pipeline
 from marginlens.schemas import FACT_TABLE
 from marginlens.session import materialize, work_folder
 from marginlens.sources.store import TableStore
@@ -320,6 +320,18 @@ def clean_refresh(spark: SparkSession, folder: Source) -> DataFrame:
     return pipeline.clean_refresh(scratch_store(spark), read_inputs(spark, folder))
 
 
+def merge_duplicate_accounts(spark: SparkSession, folder: Source) -> DataFrame:
+    """Make one account of those registered under one name, and judge each such company as a whole.
+
+    A given store is changed; from a folder a new store is filled first.
+    """
+    if isinstance(folder, TableStore):
+        return accounts.merge_duplicate_accounts(folder)
+    store = scratch_store(spark)
+    pipeline.clean_refresh(store, read_inputs(spark, folder))
+    return accounts.merge_duplicate_accounts(store)
+
+
 def deterioration_causes(spark: SparkSession, folder: Source) -> DataFrame:
     """Whether support or discounts eat the falling margin of an account, over valid rows."""
     return reports.deterioration_causes(materialize(valid_fact(spark, folder)))
