@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def test_split_subscriptions_cover_the_same_months(spark):
     assert [r[1:4] for r in sorted(found[0], key=lambda r: r[1] or dt.date.min)] == [(None, month(2), 2), (month(7), month(8), 2), (month(10), None, 3)]
 
 
-def brute_force(rows: list[tuple]) -> dict:
+def brute_force(rows: list[tuple], least: float = 0.7) -> dict:
     """Every account's closest earlier one, by comparing all pairs."""
     parts = {}
     for i, name in rows:
@@ -91,7 +92,7 @@ def brute_force(rows: list[tuple]) -> dict:
     out = {}
     for i in parts:
         scored = [(-len(parts[i] & parts[j]) / len(parts[i] | parts[j]), j) for j in parts if j < i and parts[i] and parts[j]]
-        if scored and min(scored)[0] <= -0.7:
+        if scored and min(scored)[0] <= -least:
             out[i] = (min(scored)[1], -min(scored)[0])
     return out
 
@@ -104,6 +105,28 @@ def test_no_duplicate_is_missed(spark, sf0001, odd):
         assert got == want
 
 
+def made_up_names(spark, words: int, count: int):
+    """Companies named by a few syllables, so that every part of a name is common."""
+    draw = np.random.default_rng(1)
+    names = [" ".join("".join(draw.choice(["ka", "lor", "min", "tes", "vu", "dran"], 3)) for _ in range(words)) for _ in range(count)]
+    return spark.createDataFrame([*enumerate(names)], "account_id long, account_name string")
+
+
+@pytest.mark.parametrize("words, least", [(2, "0.7"), (5, "0.7"), (6, "0.85"), (2, "0.5")])
+def test_no_duplicate_is_missed_among_long_or_common_names(spark, words, least):
+    accounts = made_up_names(spark, words, 400)
+    got = {r["account_id"]: (r["original_id"], r["similarity"]) for r in matching.duplicate_accounts(accounts, least).collect()}
+    assert got == brute_force([tuple(r) for r in accounts.collect()], float(least))
+
+
+def test_matched_names_are_not_searched_again(spark, monkeypatch):
+    """Names that found a close match take no part in the wider searches."""
+    accounts, searched = made_up_names(spark, 2, 400), []
+    monkeypatch.setattr(matching, "_keys", lambda *args, keys=matching._keys: searched.append(keys(*args)) or searched[-1])
+    close = {r["account_id"] for r in matching.duplicate_accounts(accounts).where("similarity >= 0.8").collect()}
+    assert close and close.isdisjoint(r["id"] for r in searched[-1].select("id").distinct().collect())
+
+
 def test_names_that_differ_in_spelling_only(spark):
     """Company names made up for the test."""
     names = ["Café Müller GmbH", "  CAFE  MULLER, GMBH", "Cafe Muller GmbH & Co", "---", "!!", "AB", "ab.", "Zebra Ltd", "Other Ltd"]
