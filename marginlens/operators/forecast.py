@@ -36,12 +36,13 @@ def training_rows(fact: DataFrame, usage_metrics: DataFrame, first: dt.date, las
     month = calendar_month("month").alias("month")
     monthly = fact.groupBy("account_id", month).agg(*(F.sum(c).alias(c) for c in MEASURES))
     so_far = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    history = F.struct(*(F.sum(c).over(so_far).cast(MONEY).alias(c) for c in ("revenue", "profit"))).alias("history")
+    history = (F.sum(c).over(so_far).cast(MONEY).alias(f"{c}_so_far") for c in ("revenue", "profit"))
     used = usage_metrics.groupBy("account_id", calendar_month("usage_month").alias("month")).agg(
         *(F.sum(c).alias(c) for c in USAGE), *(F.count(c).alias(f"{c}_n") for c in USAGE)
     )
-    billed = monthly.select("account_id", "month", F.lit(True).alias("billed"), *MEASURES, history)
-    rows = billed.unionByName(used, allowMissingColumns=True)
+    billed = monthly.select("account_id", "month", F.lit(True).alias("billed"), *MEASURES, *history)
+    # Dealt out by account before they are handed to several cutoffs, which then stay where they are.
+    rows = billed.unionByName(used, allowMissingColumns=True).repartition("account_id")
 
     # Cutoffs 1 to ``horizon`` months later see a month before them, the others see it ahead.
     ahead = F.explode(F.sequence(F.lit(1 - horizon), F.lit(horizon))).alias("ahead")
@@ -50,16 +51,18 @@ def training_rows(fact: DataFrame, usage_metrics: DataFrame, first: dt.date, las
     past, coming = F.col("ahead") > 0, F.col("ahead") <= 0
     seen = lambda when, c: F.sum(F.when(when, F.col(c)))
     money = lambda when, c: seen(when, c).cast(MONEY)
-    latest = F.max_by(F.when(past, F.col("history")), F.when(past & F.col("billed"), F.col("month")))
+    # One number at a time: with a struct of both, all rows would be sorted.
+    latest = lambda c: F.max_by(F.when(past, F.col(c)), F.when(past & F.col("billed"), F.col("month"))).alias(c)
     found = rows.groupBy("account_id", "cutoff").agg(
         F.bool_or(past & F.col("billed")).alias("known"),
         F.bool_or(coming & F.col("billed")).alias("labelled"),
         *(money(past, c).alias(c) for c in MEASURES),
         *(seen(past, c).alias(c) for c in (*USAGE, *(f"{c}_n" for c in USAGE))),
         ratio(money(coming, "profit"), money(coming, "revenue")).alias("margin_after"),
-        latest.alias("history"),
+        latest("revenue_so_far"),
+        latest("profit_so_far"),
     )
-    label = deterioration_label(F.col("margin_after"), ratio("history.profit", "history.revenue"))
+    label = deterioration_label(F.col("margin_after"), ratio("profit_so_far", "revenue_so_far"))
     return found.where("known").select(
         "account_id",
         "cutoff",

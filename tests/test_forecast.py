@@ -55,6 +55,12 @@ def test_later_rows_change_no_feature_and_no_model(spark, sf001, rows, scratch):
     assert score(early) == pytest.approx(score(rows), rel=1e-6)
 
 
+def test_cutoffs_share_one_shuffle(spark, sf0001):
+    """Rows are handed to several cutoffs after they were dealt out, and are not sorted to be added up."""
+    plan = jobs.forecast_training_data(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "Exchange" not in plan[: plan.index("Generate explode")]
+
+
 def test_one_class_is_refused(spark, rows):
     with pytest.raises(ValueError):
         forecast.forecast(rows.withColumn("deteriorating_label", F.lit(0)), dt.date(2024, 7, 1), [TEST])
