@@ -7,8 +7,10 @@ and curvatures for each, and only those few numbers a model reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def _with_models(rows: DataFrame, last: dt.date, first: dt.date, horizon: int) -
 
 def _score(df: DataFrame, weights: dict[dt.date, np.ndarray], spread: dict[dt.date, tuple], on: str) -> DataFrame:
     """``df`` with ``x``, its features as the model of month ``on`` scales them and a 1, and the model's ``score``."""
-    table = [(m, w.tolist(), *map(list, spread[m])) for m, w in weights.items()]
+    table = [(m, w.tolist(), *(values.tolist() for values in spread[m])) for m, w in weights.items()]
     fitted = df.sparkSession.createDataFrame(table, f"{on} date, w array<double>, mean array<double>, sd array<double>")
     # One row a month.
     joined = df.join(F.broadcast(fitted), on)
@@ -39,39 +41,93 @@ def _score(df: DataFrame, weights: dict[dt.date, np.ndarray], spread: dict[dt.da
     return x.withColumn("score", sum((F.col("w")[i] * F.col("x")[i] for i in range(len(scaled) + 1)), F.lit(0.0)))
 
 
-def fit_each(train: DataFrame) -> tuple[dict[dt.date, np.ndarray], dict[dt.date, tuple]]:
-    """Weights, intercept last, and (means, deviations) of the logistic model of every ``model`` in ``train``.
+def _month(dates: np.ndarray) -> np.ndarray:
+    """Dates as numbers of months."""
+    return dates.astype("datetime64[M]").astype(np.int64)
 
-    Each minimises half the squared weights plus the log-loss over its standardised
-    rows, by Newton steps that are halved where they overshoot.  Models whose labels
-    are all equal are left out.
+
+def _spreads(rows: DataFrame, months: list[dt.date], horizon: int) -> dict[dt.date, tuple[np.ndarray, np.ndarray]]:
+    """(means, deviations) of what the model of each month learns from, without months whose labels are all equal."""
+    moments = (f(c) for f in (F.mean, F.var_pop, F.min, F.max) for c in models.FEATURES)
+    found = rows.groupBy("cutoff").agg(F.count(F.lit(1)), F.min("label"), F.max("label"), F.array(*moments)).collect()
+    out = {}
+    for month in months:
+        known = [r for r in found if _month(np.datetime64(r[0])) + horizon <= _month(np.datetime64(month))]
+        if not known or min(r[2] for r in known) == max(r[3] for r in known):
+            continue
+        n = np.array([r[1] for r in known], dtype=float)[:, None]
+        mean, var, least, most = np.array([r[4] for r in known]).reshape(len(known), 4, -1).transpose(1, 0, 2)
+        middle = (n * mean).sum(axis=0) / n.sum()
+        deviation = np.sqrt((n * (var + (mean - middle) ** 2)).sum(axis=0) / n.sum())
+        out[month] = middle, np.where(least.min(axis=0) == most.max(axis=0), 0.0, deviation)
+    return out
+
+
+def _slopes(rows: DataFrame, tried: dict[dt.date, np.ndarray], spread: dict[dt.date, tuple], horizon: int) -> dict[dt.date, tuple]:
+    """(loss, slope, curvature) of every model in ``tried`` over the rows it learns from, by one pass over ``rows``."""
+    size = len(models.FEATURES) + 1
+    center, scale = spread[max(spread)]
+    scale = np.where(scale > 0, scale, 1.0)
+    # Rows are scaled alike for all models; ``own`` turns that into the scale of each.
+    own = {}
+    for month in tried:
+        mean, sd = spread[month]
+        own[month] = np.diag([*np.divide(scale, sd, out=np.zeros(size - 1), where=sd > 0), 1.0])
+        own[month][:-1, -1] = np.divide(center - mean, sd, out=np.zeros(size - 1), where=sd > 0)
+    months = [*tried]
+    weights = [own[m].T @ tried[m] for m in months]
+    until = [int(_month(np.datetime64(m))) - horizon for m in months]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(months), 1 + size + size * size))
+        for batch in batches:
+            cutoff = _month(batch.column(0).to_numpy(zero_copy_only=False).astype("datetime64[D]"))
+            order = np.argsort(cutoff, kind="stable")
+            label = batch.column(1).to_numpy()[order].astype(float)
+            x = np.column_stack([*(batch.column(i + 2).to_numpy() for i in range(size - 1)), np.ones(len(order))])[order]
+            x[:, :-1] = (x[:, :-1] - center) / scale
+            for i, end in enumerate(np.searchsorted(cutoff[order], until, side="right").tolist()):
+                score, known = x[:end] @ weights[i], x[:end]
+                small = np.exp(-np.abs(score))
+                p = np.where(score >= 0, 1.0, small) / (1 + small)
+                sums[i, 0] += (np.maximum(score, 0) + np.log1p(small) - label[:end] * score).sum()
+                sums[i, 1 : 1 + size] += (p - label[:end]) @ known
+                sums[i, 1 + size :] += ((known * (p * (1 - p))[:, None]).T @ known).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(months)), pa.int32()), pa.array(list(sums), pa.list_(pa.float64()))], names=["model", "sums"])
+
+    parts = rows.select("cutoff", "label", *models.FEATURES).mapInArrow(run, "model int, sums array<double>")
+    added = parts.groupBy("model").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(1 + size + size * size)))).collect()
+    out = {}
+    for i, total in added:
+        turn, total = own[months[i]], np.array(total)
+        out[months[i]] = total[0], turn @ total[1 : 1 + size], turn @ total[1 + size :].reshape(size, size) @ turn.T
+    return out
+
+
+def fit_each(rows: DataFrame, first: dt.date, last: dt.date, horizon: int) -> tuple[dict[dt.date, np.ndarray], dict[dt.date, tuple]]:
+    """Weights, intercept last, and (means, deviations) of the logistic model of every month start from ``first`` to ``last``.
+
+    Each minimises half the squared weights plus the log-loss over the standardised
+    rows of cutoffs at least ``horizon`` months earlier, by Newton steps that are
+    halved where they overshoot.  Models whose labels are all equal are left out.
     """
-    spreads = train.groupBy("model").agg(
-        F.array(*(F.mean(c) for c in models.FEATURES)), F.array(*(F.stddev_pop(c) for c in models.FEATURES)), F.min("label"), F.max("label")
-    ).collect()
-    spread = {r[0]: (r[1], r[2]) for r in spreads if r[3] != r[4]}
+    start = first.year * 12 + first.month - 1
+    months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(start, last.year * 12 + last.month)]
+    spread = _spreads(rows, months, horizon)
     size = len(models.FEATURES) + 1
     penalty = np.diag([1.0] * (size - 1) + [0.0])
     done, best = {}, {m: (np.inf, np.zeros(size)) for m in spread}
     tried = {m: np.zeros(size) for m in spread}
-    pairs = [(i, j) for i in range(size) for j in range(i, size)]
-    x, s = F.col("x"), F.col("score")
-    p = 1 / (1 + F.exp(-s))
-    loss = F.greatest(s, F.lit(0.0)) + F.log1p(F.exp(-F.abs(s))) - F.col("label") * s
-    sums = [F.sum(loss), *(F.sum((p - F.col("label")) * x[i]) for i in range(size)), *(F.sum(p * (1 - p) * x[i] * x[j]) for i, j in pairs)]
     for _ in range(PASSES):
         if not tried:
             return done, spread
-        for month, *found in _score(train, tried, spread, "model").groupBy("model").agg(*sums).collect():
+        for month, (loss, slope, curve) in _slopes(rows, tried, spread, horizon).items():
             w = tried[month]
-            value = found[0] + w @ penalty @ w / 2
+            value = loss + w @ penalty @ w / 2
             if value > best[month][0] + 1e-9 * abs(value):
                 tried[month] = (w + best[month][1]) / 2
                 continue
-            curve = penalty.copy()
-            for (i, j), h in zip(pairs, found[1 + size :], strict=True):
-                curve[i, j] = curve[j, i] = penalty[i, j] + h
-            step = np.linalg.lstsq(curve, np.array(found[1 : 1 + size]) + penalty @ w, rcond=None)[0]
+            step = np.linalg.lstsq(curve + penalty, slope + penalty @ w, rcond=None)[0]
             best[month], tried[month] = (value, w), w - step
             if np.abs(step).max() < 1e-7:
                 done[month] = tried.pop(month)
@@ -98,8 +154,7 @@ def forecast_backtest(rows: DataFrame, first: dt.date, last: dt.date, horizon: i
     are NULL.
     """
     rows = materialize(rows.select("cutoff", *models.feature_columns(rows), F.col("deteriorating_label").cast("int").alias("label")))
-    train = _with_models(rows, last, first, horizon)
-    weights, spread = fit_each(train)
+    weights, spread = fit_each(rows.where(F.col("label").isNotNull()), first, last, horizon)
     tests = rows.where(F.col("label").isNotNull() & F.col("cutoff").between(F.lit(first), F.lit(last)))
     score = lambda kind, value: ("cutoff", "label", F.lit(kind).alias("kind"), value.alias("value"))
     forecasts = _score(tests, weights, spread, "cutoff").select(*score("auc", 1 / (1 + F.exp(-F.col("score")))))

@@ -51,6 +51,23 @@ def test_later_rows_change_no_earlier_model(rows):
         assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:], abs=1e-6)
 
 
+def test_one_pass_serves_all_models(spark):
+    """Made-up rows: each model learns from its own months though every row is read once, and a constant says nothing."""
+    draw, months = np.random.default_rng(5), [dt.date(2023, m, 1) for m in range(1, 7)]
+    x, cutoff = draw.normal(1e6, 3, (300, 6)), draw.integers(0, 6, 300)
+    x[:, 5] = 0.1
+    y = (x[:, 0] + draw.normal(0, 3, 300) > 1e6).astype(int)
+    data = [(months[c], *map(float, v), int(k)) for c, v, k in zip(cutoff, x, y)]
+    rows = spark.createDataFrame(data, "cutoff date, " + ", ".join(f"{c} double" for c in models.FEATURES) + ", label int")
+    weights, _ = backtest.fit_each(rows, dt.date(2023, 4, 1), dt.date(2023, 9, 1), 3)
+    assert len(weights) == 6
+    for month, w in weights.items():
+        known = cutoff <= month.month - 4
+        scaled = (x[known] - x[known].mean(axis=0)) / np.where(np.arange(6) == 5, 1, x[known].std(axis=0))
+        scaled[:, 5] = 0
+        assert w == pytest.approx(newton(scaled, y[known]), abs=1e-5)
+
+
 def test_nothing_to_learn_from(rows):
     """Without rows, or with one outcome only, every month is still listed."""
     for df in (rows.limit(0), rows.withColumn("deteriorating_label", F.lit(0))):
