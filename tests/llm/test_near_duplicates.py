@@ -99,3 +99,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_of_signatures_with_the_same_owners_one_stays(spark):
+    held = {1: (5, 6), 2: (5, 6), 3: (5, 6, 7), 4: (6, 7), 5: (7,)}
+    members = spark.createDataFrame([(key, owner) for key, owners in held.items() for owner in owners], "key long, owner long")
+    left = {(r["key"], r["owner"]) for r in near_duplicates._telling(members).collect()}
+    assert left == {(1, 5), (1, 6), (3, 5), (3, 6), (3, 7), (4, 6), (4, 7)}
