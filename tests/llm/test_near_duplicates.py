@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from marginlens.llm import components as linking
 from marginlens.llm import near_duplicates
 from marginlens.llm.components import components
 
@@ -101,6 +102,20 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_components_span_the_links_of_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linking, "LINKS", 7)
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == 71 and dict(found) == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_components_need_one_table_where_a_task_can_hold_the_links(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(linking, "materialize", lambda df: written.append(df) or df)
+    assert components(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")).count() == 41
+    assert len(written) == 1
+
+
 def test_of_signatures_with_the_same_owners_one_stays(spark):
     held = {1: (5, 6), 2: (5, 6), 3: (5, 6, 7), 4: (6, 7), 5: (7,)}
     members = spark.createDataFrame([(key, owner) for key, owners in held.items() for owner in owners], "key long, owner long")
