@@ -5,8 +5,8 @@ than five points against its history.  One label is copied to all of an
 account's months, the split is by row, and the features include the recent
 months that define the label, so held-out scores overstate forecast skill.
 
-Models are MLlib estimators fitted on executors; the driver holds only the
-fitted coefficients or trees.  Scoring with the logistic model is a plain
+Models are fitted on executors, the logistic one by MLlib; the driver holds only
+the fitted coefficients or trees.  Scoring with the logistic model is a plain
 column expression, so it stays inside whole-stage code generation.
 """
 
@@ -14,19 +14,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import ratio
 from marginlens.session import materialize
+from marginlens.operators import forest
 from marginlens.operators.reports import deterioration_labels
 
 FEATURES = ("revenue", "profit", "support_cost", "margin", "active_users", "api_calls")
@@ -39,12 +34,10 @@ SPLIT_BUCKET_BITS = 12
 # Identical rows are ranked once and expand in chunks of this many copies.
 SPLIT_CHUNK = 100_000
 
-# Random forest defaults and its input layout (partition count and row order
-# are part of what makes the bootstrap draws reproducible).
+# Random forest defaults.
 FOREST_TREES = 200
 FOREST_DEPTH = 6
-FOREST_FEATURES_PER_SPLIT = "2"
-FOREST_PARTITIONS = 16
+FOREST_PARTITIONS = 48
 
 
 def training_data(fact: DataFrame, usage_metrics: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -246,50 +239,24 @@ def predict_deterioration(model: LogisticRegressionModel, training: DataFrame) -
     return predict_logistic(model, features, keep=TRACE + ("deteriorating_label",))
 
 
-def forest_layout(df: DataFrame, partitions: int = FOREST_PARTITIONS) -> DataFrame:
-    """Fix partitioning and row order so the forest's draws do not depend on the input layout.
-
-    The same rows always get the same layout under one partition count.
-    """
-    return df.repartition(partitions, *TRACE).sortWithinPartitions(*df.columns)
-
-
-def fit_forest(train: DataFrame, seed: int = 42, partitions: int = FOREST_PARTITIONS) -> RandomForestClassificationModel:
+def fit_forest(train: DataFrame, seed: int = 42, partitions: int = FOREST_PARTITIONS) -> forest.Forest:
     """200 Gini trees of depth ≤ 6 on bootstrap samples, 2 candidate features per split.
 
-    The bootstrap draws depend on ``seed`` and ``partitions``; raise the latter for
-    training sets that need more tasks, and keep it to repeat a model.
+    The same rows and ``seed`` give the same trees in any order and partitioning.
     """
     require_two_classes(train)
-    rf = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label",
-        numTrees=FOREST_TREES,
-        maxDepth=FOREST_DEPTH,
-        impurity="gini",
-        featureSubsetStrategy=FOREST_FEATURES_PER_SPLIT,
-        bootstrap=True,
-        subsamplingRate=1.0,
-        seed=seed,
-    )
-    return rf.fit(_assembled(forest_layout(train, partitions)))
+    return forest.fit(train, FEATURES, "label", FOREST_TREES, FOREST_DEPTH, seed, partitions)
 
 
-def predict_forest(model: RandomForestClassificationModel, features: DataFrame) -> DataFrame:
+def predict_forest(model: forest.Forest, features: DataFrame) -> DataFrame:
     """Mean class-1 share over the trees, and prediction 1 when it exceeds 0.5."""
-    scored = model.transform(_assembled(features))
-    p = vector_to_array(F.col("probability")).getItem(1)
-    return scored.select(
-        *TRACE,
-        "label",
-        p.alias("probability"),
-        F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
-    )
+    scored = forest.predict(model, features, FEATURES, (*TRACE, "label"))
+    return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int"))
 
 
-def feature_importance(model: RandomForestClassificationModel, spark) -> DataFrame:
+def feature_importance(model: forest.Forest, spark) -> DataFrame:
     """The six features ranked by the forest's normalised Gini importance."""
-    rows = [(f, float(v)) for f, v in zip(FEATURES, model.featureImportances.toArray())]
+    rows = [(f, float(v)) for f, v in zip(FEATURES, model.importances())]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(
         F.col("importance").desc(), F.col("feature")
     )
