@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marginlens.operators import models, models_sql
+from marginlens.operators import forest, models, models_sql
 from marginlens.plans import jobs
 from tests.oracle import assert_matches
 
@@ -161,6 +161,21 @@ def test_forest_recovers_a_planted_signal(spark):
     assert accuracy > 0.9
 
 
+def _planted(spark, n):
+    """Made-up rows whose label follows from two features."""
+    x = np.random.default_rng(5).normal(size=(n, 6))
+    rows = [(i, None, *map(float, x[i]), int(x[i, 1] + x[i, 3] > 0)) for i in range(n)]
+    return spark.createDataFrame(rows, "account_id long, month date, " + ", ".join(f"{f} double" for f in models.FEATURES) + ", label int")
+
+
+def test_forest_does_not_depend_on_its_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 100)
+    df = _planted(spark, 600)
+    few, many = (models.fit_forest(df.repartition(p), partitions=p) for p in (1, 5))
+    for name in ("feature", "cut", "share", "decrease"):
+        assert np.array_equal(getattr(few, name), getattr(many, name))
+
+
 def test_split_of_heavily_repeated_rows(spark, monkeypatch):
     """One row repeated many times is split exactly and expanded in chunks."""
     monkeypatch.setattr(models, "SPLIT_CHUNK", 7)
