@@ -176,6 +176,39 @@ def test_forest_does_not_depend_on_its_tasks(spark, monkeypatch):
         assert np.array_equal(getattr(few, name), getattr(many, name))
 
 
+def test_forest_takes_equal_rows_as_one_with_a_count(spark):
+    df = _planted(spark, 50)
+    copies = df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(40)))).drop("copy")
+    thresholds = forest._thresholds(copies, models.FEATURES)
+    rows = [r for block in forest._blocks(copies, models.FEATURES, "label", thresholds, 4).collect() for r in block["rows"]]
+    assert len(rows) <= 50 and sum(r["n"] for r in rows) == 2000
+
+
+def test_bootstrap_draws_follow_the_poisson_distribution():
+    counts = np.repeat([1, 3, 40], 100_000)
+    drawn = forest._poisson(np.random.default_rng(1), counts)
+    for n in (1, 3, 40):
+        assert drawn[counts == n].mean() == pytest.approx(n, rel=0.02)
+        assert drawn[counts == n].var() == pytest.approx(n, rel=0.03)
+
+
+def test_best_split_equals_brute_force():
+    counts = np.random.default_rng(2).integers(0, 9, (4, forest.CANDIDATES, forest.BINS, 2)).astype(float)
+    counts[:, 1] = counts[:, 0, ::-1]
+    found = forest._splits(counts, np.tile([3, 5], (4, 1)))
+    gini = lambda n: 1 - ((n / n.sum()) ** 2).sum()
+    for node in range(4):
+        gains = {}
+        for c, feature in enumerate((3, 5)):
+            for cut in range(forest.BINS - 1):
+                left, right = counts[node, c, : cut + 1].sum(0), counts[node, c, cut + 1 :].sum(0)
+                if left.sum() and right.sum():
+                    whole = left + right
+                    gains[feature, cut] = gini(whole) - (left.sum() * gini(left) + right.sum() * gini(right)) / whole.sum()
+        assert found["gain"][node] == pytest.approx(max(gains.values()))
+        assert gains[found["feature"][node], found["cut"][node]] == pytest.approx(max(gains.values()))
+
+
 def test_split_of_heavily_repeated_rows(spark, monkeypatch):
     """One row repeated many times is split exactly and expanded in chunks."""
     monkeypatch.setattr(models, "SPLIT_CHUNK", 7)
