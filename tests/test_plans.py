@@ -70,3 +70,15 @@ def test_recent_report_skips_older_months(spark, sf0001, scratch):
 def test_filters_reach_the_scan(spark, sf0001):
     text = formatted(spark, jobs.low_margin_months(spark, sf0001))
     assert "ReadSchema: struct<account_id:bigint,billing_month:date,amount_billed:decimal(12,2)>" in text
+
+
+def test_account_lifetime_holds_no_group_for_every_month(spark, sf0001):
+    assert not re.search(r"keys=\[account_id#\d+L?, trunc", plan_text(jobs.account_lifetime(spark, sf0001)))
+
+
+def test_invoices_and_support_are_added_up_without_a_join(spark, sf0001):
+    assert "Join" not in plan_text(jobs.support_pressure(spark, sf0001))
+
+
+def test_unbilled_support_is_found_without_a_join(spark, sf0001):
+    assert "Join" not in plan_text(jobs.unbilled_support_months(spark, sf0001))
