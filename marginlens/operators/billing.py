@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.money import dec
+from marginlens.session import dealt
 
 PERIOD_START = dt.date(2022, 1, 1)
 PERIOD_END = dt.date(2024, 12, 1)
@@ -151,7 +152,7 @@ def bill_overage(usage: DataFrame, subscriptions: DataFrame, plans: DataFrame) -
         F.col("end_date").isNull() | (F.col("end_date") >= F.col("month"))
     )
     covered = (
-        active.where(F.col("active_users").isNotNull())
+        dealt(active.where(F.col("active_users").isNotNull()), "account_id")
         .join(seats, "account_id")
         .where(in_force)
         .groupBy("account_id", "month", "active_users")

@@ -82,3 +82,7 @@ def test_invoices_and_support_are_added_up_without_a_join(spark, sf0001):
 
 def test_unbilled_support_is_found_without_a_join(spark, sf0001):
     assert "Join" not in plan_text(jobs.unbilled_support_months(spark, sf0001))
+
+
+def test_overage_deals_account_months_to_every_task(spark, sf0001):
+    assert "REPARTITION_BY_NUM" in plan_text(jobs.bill_overage(spark, sf0001))
