@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marginlens.functions.money import ratio
 from marginlens.functions.ranking import running_totals
 from marginlens.operators.reports import LOOKBACK_MONTHS, account_periods, account_totals, margin_status
+from marginlens.session import dealt
 
 MONEY = "decimal(22,2)"
 
@@ -73,7 +74,9 @@ def status_transitions(fact: DataFrame, lookback: int = LOOKBACK_MONTHS) -> Data
     it; without rows in them it is 'Not Billed', and NULL if their margin is.  Accounts
     not billed in either month are left out.  Later rows change no earlier month.
     """
-    monthly = fact.groupBy("account_id", calendar_month("month").alias("month")).agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
+    # All sums up to the last are by account, so its rows stay in the task that they are dealt to.
+    rows = dealt(fact.select("account_id", "month", "revenue", "profit"), "account_id")
+    monthly = rows.groupBy("account_id", calendar_month("month").alias("month")).agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
     later = F.explode(F.sequence(F.lit(0), F.lit(lookback))).alias("later")
     seen = monthly.select("account_id", F.col("month").alias("billed"), "revenue", "profit", later)
     sums = seen.groupBy("account_id", F.add_months("billed", F.col("later")).alias("month")).agg(*(F.sum(c).cast(MONEY).alias(c) for c in ("revenue", "profit")))

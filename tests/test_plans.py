@@ -86,3 +86,9 @@ def test_unbilled_support_is_found_without_a_join(spark, sf0001):
 
 def test_overage_deals_account_months_to_every_task(spark, sf0001):
     assert "REPARTITION_BY_NUM" in plan_text(jobs.bill_overage(spark, sf0001))
+
+
+def test_status_moves_are_summed_where_accounts_are_dealt(spark, sf0001):
+    text = plan_text(jobs.status_transitions(spark, sf0001))
+    assert "REPARTITION_BY_NUM" in text
+    assert not re.search(r"Exchange hashpartitioning\(account_id#\d+L?, month", text)
