@@ -35,6 +35,10 @@ TASK_BLOCKS = 64
 DRAWN_SINGLY = 16
 #: 32-bit numbers from which on a Poisson(1) draw is at least 1, 2, and so on.
 POISSON_STEPS = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 13)])) * 2**32).astype(np.uint32)
+#: The draw by the upper half of a number, or UNSETTLED where the lower half matters too.
+UNSETTLED = 255
+POISSON_DRAWS = np.searchsorted(POISSON_STEPS, np.arange(1 << 16, dtype=np.uint32) << 16, side="right").astype(np.uint8)
+POISSON_DRAWS[POISSON_STEPS >> 16] = UNSETTLED
 
 
 @dataclass
@@ -93,19 +97,28 @@ def _reached(bins: list[np.ndarray], feature: np.ndarray, cut: np.ndarray, depth
 
 def _poisson(rng: np.random.Generator, counts: np.ndarray) -> np.ndarray:
     """A Poisson draw with each of ``counts`` as its mean."""
-    drawn = np.zeros(len(counts))
     few = counts <= DRAWN_SINGLY
+    if few.all():
+        return _drawn_singly(rng, counts)
+    drawn = np.zeros(len(counts))
     if few.any():
-        copies = counts[few]
-        numbers = np.frombuffer(rng.bytes(4 * int(copies.sum())), np.uint32)
-        single = np.zeros(len(numbers), np.uint8)
-        for step in POISSON_STEPS:
-            single += numbers >= step
-        drawn[few] = np.add.reduceat(single, np.cumsum(copies) - copies, dtype=np.int64) if len(single) > len(copies) else single
+        drawn[few] = _drawn_singly(rng, counts[few])
     drawn[~few] = rng.poisson(counts[~few])
     return drawn
 
 
+def _drawn_singly(rng: np.random.Generator, copies: np.ndarray) -> np.ndarray:
+    """The sums of ``copies`` Poisson(1) draws."""
+    ends = np.cumsum(copies)
+    numbers = rng.bit_generator.random_raw(-(-int(ends[-1]) // 2)).view(np.uint32)[: ends[-1]]
+    single = POISSON_DRAWS[numbers >> 16]
+    unsettled = np.flatnonzero(single == UNSETTLED)
+    single[unsettled] = np.searchsorted(POISSON_STEPS, numbers[unsettled], side="right")
+    if len(single) == len(copies):
+        return single.astype(float)
+    return np.diff(np.cumsum(single, dtype=np.int64)[ends - 1], prepend=0).astype(float)
+
+
 def _thresholds(train: DataFrame, features: tuple[str, ...]) -> list[np.ndarray]:
     """Up to BINS - 1 thresholds a feature, with about as many rows between any two.
 

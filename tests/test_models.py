@@ -192,6 +192,14 @@ def test_bootstrap_draws_follow_the_poisson_distribution():
         assert drawn[counts == n].var() == pytest.approx(n, rel=0.03)
 
 
+def test_drawing_by_table_equals_counting_the_steps():
+    copies = np.random.default_rng(3).integers(1, 5, 50_000)
+    for counts in (copies, np.ones(50_000, int)):
+        numbers = np.frombuffer(np.random.default_rng(4).bytes(4 * int(counts.sum())), np.uint32)
+        single = (numbers[:, None] >= forest.POISSON_STEPS).sum(axis=1)
+        assert np.array_equal(forest._drawn_singly(np.random.default_rng(4), counts), np.add.reduceat(single, np.cumsum(counts) - counts))
+
+
 def test_best_split_equals_brute_force():
     counts = np.random.default_rng(2).integers(0, 9, (4, forest.CANDIDATES, forest.BINS, 2)).astype(float)
     counts[:, 1] = counts[:, 0, ::-1]
