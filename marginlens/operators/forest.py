@@ -39,6 +39,8 @@ POISSON_STEPS = (np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 13)])) * 2**32)
 UNSETTLED = 255
 POISSON_DRAWS = np.searchsorted(POISSON_STEPS, np.arange(1 << 16, dtype=np.uint32) << 16, side="right").astype(np.uint8)
 POISSON_DRAWS[POISSON_STEPS >> 16] = UNSETTLED
+#: With so many nodes, each row's feature is looked up; with fewer, going through the nodes is faster.
+LOOKED_UP = 16
 
 
 @dataclass
@@ -77,14 +79,27 @@ class Forest:
         return total / len(self.share)
 
 
-def binned(values: list[np.ndarray], thresholds: list[np.ndarray]) -> list[np.ndarray]:
+def binned(values: list[np.ndarray], thresholds: list[np.ndarray]) -> np.ndarray:
     """For each feature how many of its thresholds lie below each value."""
-    return [np.searchsorted(t, v).astype(np.uint8) for v, t in zip(values, thresholds)]
+    return np.stack([np.searchsorted(t, v).astype(np.uint8) for v, t in zip(values, thresholds)])
 
 
-def _reached(bins: list[np.ndarray], feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
+def _asked(bins: np.ndarray, node: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """Each row's bin of the feature that ``feature`` names for its node."""
+    if len(feature) >= LOOKED_UP:
+        rows = bins.shape[1]
+        at = (feature.astype(np.intp) * rows)[node]
+        at += np.arange(rows)
+        return bins.ravel()[at]
+    asked = np.zeros(len(node), np.uint8)
+    for i, f in enumerate(feature):
+        asked |= bins[f] & np.negative((node == i).view(np.uint8))
+    return asked
+
+
+def _reached(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
     """The node, counted from the left, that each row reaches at ``depth``."""
-    node = np.zeros(len(bins[0]), np.uint8)
+    node = np.zeros(bins.shape[1], np.uint8)
     for level in range(depth):
         right = np.zeros(len(node), bool)
         for i in range(2**level):
@@ -187,19 +202,15 @@ def _grown(blocks: DataFrame, forest: Forest, candidates: np.ndarray, level: int
         for batch in batches:
             for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
                 code, n = (rows.values.field(c).to_numpy() for c in ("code", "n"))
-                bins = [(code >> 5 * (features - 1 - f) & BINS - 1).astype(np.uint8) for f in range(features)]
+                bins = np.stack([(code >> 5 * (features - 1 - f) & BINS - 1).astype(np.uint8) for f in range(features)])
                 y = (code >> 5 * features).astype(np.uint16)
                 for tree in range(trees):
                     drawn = _poisson(np.random.default_rng((seed, tree, block)), n)
                     node = _reached(bins, feature[tree], cut[tree], level)
-                    asked = np.zeros((CANDIDATES, len(n)), np.uint8)
-                    for i in range(nodes):
-                        here = np.negative((node == i).view(np.uint8))
-                        for c in range(CANDIDATES):
-                            asked[c] |= bins[candidates[tree, i, c]] & here
                     cell = node * np.uint16(BINS * 2) + y
                     for c in range(CANDIDATES):
-                        counts[tree, c] += np.bincount(cell + asked[c] * np.uint16(2), drawn, nodes * BINS * 2)
+                        asked = _asked(bins, node, candidates[tree, :, c])
+                        counts[tree, c] += np.bincount(cell + asked * np.uint16(2), drawn, nodes * BINS * 2)
         if counts.any():
             yield pa.record_batch({"tree": pa.array(range(trees), pa.int32()), "counts": [c.tobytes() for c in counts]})
 

@@ -200,6 +200,14 @@ def test_drawing_by_table_equals_counting_the_steps():
         assert np.array_equal(forest._drawn_singly(np.random.default_rng(4), counts), np.add.reduceat(single, np.cumsum(counts) - counts))
 
 
+@pytest.mark.parametrize("nodes", [1, 4, 32])
+def test_each_row_is_asked_for_the_feature_of_its_node(nodes):
+    rng = np.random.default_rng(5)
+    bins, node = rng.integers(0, forest.BINS, (6, 1000), np.uint8), rng.integers(0, nodes, 1000, np.uint8)
+    feature = rng.integers(0, 6, nodes)
+    assert forest._asked(bins, node, feature).tolist() == [bins[feature[n], row] for row, n in enumerate(node)]
+
+
 def test_best_split_equals_brute_force():
     counts = np.random.default_rng(2).integers(0, 9, (4, forest.CANDIDATES, forest.BINS, 2)).astype(float)
     counts[:, 1] = counts[:, 0, ::-1]
